@@ -11,12 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cloudspend import DEFAULT_AS_OF, DEFAULT_MONTHS
+from cloudspend.operators import aws_analytics, azure_analytics, daily_cost_analytics, identity, load_checks
 from cloudspend.operators import aws_daily_cost as daily_ops
 from cloudspend.operators import aws_line_items as aws_ops
 from cloudspend.operators import azure_usage as azure_ops
+from cloudspend.operators import line_audit as audit
 from cloudspend.operators import report as report_ops
+from cloudspend.operators import spend_analytics as spend
+from cloudspend.sources import price_sheets
 from cloudspend.sources.landed import Landing
 
+ALL = None  # every landed month open
+
 
 def _aws(spark: SparkSession, root: str, months: int | None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return aws_ops.load_aws_line_items(Landing(spark, root).aws_bill_lines, as_of, months)
@@ -76,3 +82,292 @@ def build_engagement_report(spark: SparkSession, root: str) -> DataFrame:
 def staging_rows(spark: SparkSession, root: str) -> DataFrame:
     """Conformed cost rows of the open months with their engagement."""
     return _staging(spark, root, DEFAULT_MONTHS)
+
+
+# Audits of the raw export lines, all months.
+
+
+def csv_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every malformed line of both CSV feeds."""
+    landing = Landing(spark, root)
+    return audit.csv_rejects(landing.aws_bill_lines, landing.azure_usage_lines)
+
+
+def count_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and malformed lines per landed file."""
+    landing = Landing(spark, root)
+    return audit.count_lines(landing.aws_bill_lines, landing.azure_usage_lines)
+
+
+def parse_export_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every well-formed line of both CSV feeds split into positional fields."""
+    landing = Landing(spark, root)
+    return audit.parse_export_lines(landing.aws_bill_lines, landing.azure_usage_lines)
+
+
+def duplicate_export_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Non-empty lines repeated within one file."""
+    landing = Landing(spark, root)
+    return audit.duplicate_export_lines(landing.aws_bill_lines, landing.azure_usage_lines)
+
+
+def export_layout_check(spark: SparkSession, root: str) -> DataFrame:
+    """Header and record widths of each file against its feed's layout."""
+    landing = Landing(spark, root)
+    return audit.export_layout_check(landing.aws_bill_lines, landing.azure_usage_lines)
+
+
+def azure_preamble_check(spark: SparkSession, root: str) -> DataFrame:
+    """Records the Azure loader skips as preamble, per file."""
+    return audit.azure_preamble_check(Landing(spark, root).azure_usage_lines)
+
+
+def aws_record_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Well-formed AWS records per month and raw record type."""
+    return audit.aws_record_type_counts(Landing(spark, root).aws_bill_lines)
+
+
+def reconcile_invoice_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Linked line items against the invoice total row, per AWS file."""
+    return audit.reconcile_invoice_totals(Landing(spark, root).aws_bill_lines)
+
+
+def azure_instance_names(spark: SparkSession, root: str) -> DataFrame:
+    """Instance name stored for each Azure resource path."""
+    return audit.azure_instance_names(Landing(spark, root).azure_usage_lines)
+
+
+# The price dimension.
+
+
+def price_sheet_entries(spark: SparkSession, root: str) -> DataFrame:
+    """One row per entry of every monthly price sheet."""
+    return price_sheets.price_sheet_entries(Landing(spark, root).azure_price_sheets)
+
+
+def part_number_index(spark: SparkSession, root: str) -> DataFrame:
+    """Part-number text per sheet and meter key, as the Azure loader attaches it."""
+    return price_sheets.part_number_index(price_sheet_entries(spark, root))
+
+
+def part_number_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a meter's part numbers or lowest price change."""
+    return azure_analytics.part_number_changes(price_sheet_entries(spark, root))
+
+
+# AWS line-item analytics, every landed month.
+
+
+def linked_account_monthly_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly spend per payer, linked account and currency."""
+    return aws_analytics.linked_account_monthly_cost(_aws(spark, root, ALL))
+
+
+def payer_cost_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each linked account's share of its payer's monthly total."""
+    return aws_analytics.payer_cost_share(linked_account_monthly_cost(spark, root))
+
+
+def credits_and_tax_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Cost before tax, credits, tax and total per payer, month and currency."""
+    return aws_analytics.credits_and_tax_summary(_aws(spark, root, ALL))
+
+
+def aws_usage_type_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly cost and quantity per product, usage type and operation."""
+    return aws_analytics.aws_usage_type_cost(_aws(spark, root, ALL))
+
+
+def invoice_status(spark: SparkSession, root: str) -> DataFrame:
+    """Invoiced or estimated, per payer and month."""
+    return aws_analytics.invoice_status(_aws(spark, root, ALL))
+
+
+def rate_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    """Line items whose cost disagrees with quantity times rate."""
+    return aws_analytics.rate_consistency_check(_aws(spark, root, ALL))
+
+
+def late_usage_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Line items used outside the month that billed them."""
+    return aws_analytics.late_usage_rows(_aws(spark, root, ALL))
+
+
+def repeated_record_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Record ids exported more than once in a month."""
+    return aws_analytics.repeated_record_ids(_aws(spark, root, ALL))
+
+
+def daily_cost_by_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Daily line-item cost per account, service and usage type over the open months."""
+    return aws_analytics.daily_cost_by_dimensions(_aws(spark, root, DEFAULT_MONTHS), DEFAULT_AS_OF, DEFAULT_MONTHS)
+
+
+def account_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """AWS account ids grouped through shared display names."""
+    return identity.account_identity_groups(
+        identity.identity_pairs(_aws(spark, root, ALL), Landing(spark, root).cost_accounts)
+    )
+
+
+# Azure usage analytics, every landed month.
+
+
+def azure_department_chargeback(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly spend per department and cost center."""
+    return azure_analytics.azure_department_chargeback(_azure(spark, root, ALL))
+
+
+def azure_region_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly spend per meter category and region."""
+    return azure_analytics.azure_region_cost(_azure(spark, root, ALL))
+
+
+def cost_per_resource_group(spark: SparkSession, root: str) -> DataFrame:
+    """Spend per subscription, resource group and month."""
+    return azure_analytics.cost_per_resource_group(_azure(spark, root, ALL))
+
+
+def approx_distinct_instances(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct instances per subscription and month."""
+    return azure_analytics.approx_distinct_instances(_azure(spark, root, ALL))
+
+
+def top_instances_per_subscription(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most expensive instances per subscription and month."""
+    return azure_analytics.top_instances_per_subscription(_azure(spark, root, ALL))
+
+
+def unpriced_azure_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Usage without a part number, per month, meter and product."""
+    return azure_analytics.unpriced_azure_usage(_azure(spark, root, ALL))
+
+
+def meter_usage_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity and cost per meter, unit and month."""
+    return azure_analytics.meter_usage_summary(_azure(spark, root, ALL))
+
+
+def subscription_activity(spark: SparkSession, root: str) -> DataFrame:
+    """First and last usage day, active months and spend per subscription."""
+    return azure_analytics.subscription_activity(_azure(spark, root, ALL))
+
+
+# Daily cost feed analytics, every landed month.
+
+
+def daily_cost_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly totals of the daily feed per account and unit."""
+    return daily_cost_analytics.daily_cost_monthly_totals(_daily(spark, root, ALL))
+
+
+def cost_by_instance_type(spark: SparkSession, root: str) -> DataFrame:
+    """Daily-feed spend per month, service and instance type."""
+    return daily_cost_analytics.cost_by_instance_type(_daily(spark, root, ALL))
+
+
+def page_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each account-month's landed pages form one complete set."""
+    landing = Landing(spark, root)
+    return daily_cost_analytics.page_completeness(landing.aws_cost_pages, landing.cost_accounts)
+
+
+def missing_cost_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days of landed months without any cost group."""
+    landing = Landing(spark, root)
+    return daily_cost_analytics.missing_cost_days(
+        _daily(spark, root, ALL), landing.aws_cost_pages, landing.cost_accounts, DEFAULT_AS_OF
+    )
+
+
+# Cross-feed spend analytics over the staging rows of every landed month.
+
+
+def cost_by_service_month(spark: SparkSession, root: str) -> DataFrame:
+    """Spend per month, provider, service and currency."""
+    return spend.cost_by_service_month(_staging(spark, root, ALL))
+
+
+def daily_spend_by_account(spark: SparkSession, root: str) -> DataFrame:
+    """Daily spend per provider, account and currency."""
+    return spend.daily_spend_by_account(_staging(spark, root, ALL))
+
+
+def unmapped_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Spend of accounts without an engagement."""
+    return spend.unmapped_spend(_staging(spark, root, ALL))
+
+
+def engagement_spend_by_account(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement spend by account with shares."""
+    return spend.engagement_spend_by_account(_staging(spark, root, ALL))
+
+
+def engagement_cumulative_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Running spend per engagement and currency."""
+    return spend.engagement_cumulative_spend(_staging(spark, root, ALL))
+
+
+def top_accounts_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest-spending accounts per month and currency."""
+    return spend.top_accounts_by_month(_staging(spark, root, ALL))
+
+
+def top_services_per_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """The five most expensive services per engagement, month and currency."""
+    return spend.top_services_per_engagement(_staging(spark, root, ALL))
+
+
+def month_to_date_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Running month-to-date spend per engagement by day."""
+    return spend.month_to_date_spend(_staging(spark, root, ALL))
+
+
+def engagement_month_over_month(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement spend against the previous month."""
+    return spend.engagement_month_over_month(_staging(spark, root, ALL))
+
+
+def new_and_dropped_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts appearing or disappearing between consecutive months."""
+    return spend.new_and_dropped_accounts(_staging(spark, root, ALL))
+
+
+def daily_spend_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Days far above an account's trailing 28-day level."""
+    return spend.daily_spend_anomalies(daily_spend_by_account(spark, root))
+
+
+def daily_cost_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate spread of daily per-account spend."""
+    return spend.daily_cost_quantiles(_staging(spark, root, ALL))
+
+
+def engagement_map_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Problems in the hand-kept engagement map."""
+    return spend.engagement_map_issues(Landing(spark, root).engagement_map, _staging(spark, root, ALL))
+
+
+def aws_feed_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Account names with spend in both AWS feeds in one month."""
+    return spend.aws_feed_overlap(_aws(spark, root, ALL), _daily(spark, root, ALL))
+
+
+def month_end_spend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end spend forecast for the open, partial month."""
+    return spend.month_end_spend_forecast(_staging(spark, root, ALL), DEFAULT_AS_OF)
+
+
+def load_control_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Rows loaded, lines rejected and cost per feed and open month."""
+    landing = Landing(spark, root)
+    return load_checks.load_control_totals(
+        spark,
+        _aws(spark, root, DEFAULT_MONTHS),
+        _daily(spark, root, DEFAULT_MONTHS),
+        _azure(spark, root, DEFAULT_MONTHS),
+        landing.aws_bill_lines,
+        landing.azure_usage_lines,
+        DEFAULT_AS_OF,
+        DEFAULT_MONTHS,
+    )
