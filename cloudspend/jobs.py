@@ -18,6 +18,7 @@ from cloudspend.operators import azure_usage as azure_ops
 from cloudspend.operators import line_audit as audit
 from cloudspend.operators import report as report_ops
 from cloudspend.operators import spend_analytics as spend
+from cloudspend.plans import cycle, tables
 from cloudspend.sources import price_sheets
 from cloudspend.sources.landed import Landing
 
@@ -371,3 +372,82 @@ def load_control_totals(spark: SparkSession, root: str) -> DataFrame:
         DEFAULT_AS_OF,
         DEFAULT_MONTHS,
     )
+
+
+# Jobs that write tables. Each run creates its own database of tables below the
+# session's shared checkpoint folder, fills the history as the job expects to find
+# it, runs the job, and returns what the job's tables hold afterwards.
+
+
+def _inputs(spark: SparkSession, root: str) -> cycle.Inputs:
+    landing = Landing(spark, root)
+    return cycle.Inputs(
+        bill_lines=landing.aws_bill_lines,
+        usage_lines=landing.azure_usage_lines,
+        price_sheets=landing.azure_price_sheets,
+        cost_pages=landing.aws_cost_pages,
+        cost_accounts=landing.cost_accounts,
+        engagement_map=landing.engagement_map,
+    )
+
+
+def _refresh(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    wh = cycle.create_warehouse(spark)
+    inputs = _inputs(spark, root)
+    tables.append_batch(cycle.feed_loads(inputs, DEFAULT_AS_OF, ALL)[feed], wh.feed(feed).history)
+    load = cycle.feed_loads(inputs, DEFAULT_AS_OF, DEFAULT_MONTHS)[feed]
+    return cycle.refresh_feed(wh, feed, load, DEFAULT_AS_OF, DEFAULT_MONTHS)
+
+
+def refresh_aws_line_items(spark: SparkSession, root: str) -> DataFrame:
+    """AWS line-item history after restating the open months over a full history."""
+    return _refresh(spark, root, "aws_line_items")
+
+
+def refresh_azure_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Azure usage history after restating the open months over a full history."""
+    return _refresh(spark, root, "azure_usage")
+
+
+def refresh_aws_daily_cost(spark: SparkSession, root: str) -> DataFrame:
+    """AWS daily cost history after restating the open months over a full history."""
+    return _refresh(spark, root, "aws_daily_cost")
+
+
+def backfill_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed month loaded into empty history tables; rows and cost per feed and month."""
+    wh = cycle.create_warehouse(spark)
+    return cycle.backfill_history(wh, _inputs(spark, root), DEFAULT_AS_OF)
+
+
+def clear_reload_window(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the tables cleared before a reload, from filled tables."""
+    wh = cycle.create_warehouse(spark)
+    inputs = _inputs(spark, root)
+    cycle.backfill_history(wh, inputs, DEFAULT_AS_OF)
+    loads = cycle.feed_loads(inputs, DEFAULT_AS_OF, DEFAULT_MONTHS)
+    for feed, df in loads.items():
+        tables.append_batch(df, wh.feed(feed).recent)
+    staging = report_ops.staging_rows(
+        loads["aws_line_items"], loads["aws_daily_cost"], loads["azure_usage"], inputs.engagement_map
+    )
+    tables.append_batch(staging, wh.staging)
+    return cycle.clear_reload_window(spark, wh, DEFAULT_AS_OF, DEFAULT_MONTHS)
+
+
+def monthly_refresh_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """The whole monthly cycle over a full history; the report rows of the open months."""
+    wh = cycle.create_warehouse(spark)
+    inputs = _inputs(spark, root)
+    cycle.backfill_history(wh, inputs, DEFAULT_AS_OF)
+    return cycle.monthly_refresh_cycle(wh, inputs, DEFAULT_AS_OF, DEFAULT_MONTHS)
+
+
+def recent_history_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Recent against history per feed and open month, after refreshing all three feeds."""
+    wh = cycle.create_warehouse(spark)
+    inputs = _inputs(spark, root)
+    cycle.backfill_history(wh, inputs, DEFAULT_AS_OF)
+    for feed, df in cycle.feed_loads(inputs, DEFAULT_AS_OF, DEFAULT_MONTHS).items():
+        cycle.refresh_feed(wh, feed, df, DEFAULT_AS_OF, DEFAULT_MONTHS)
+    return cycle.recent_history_consistency(spark, wh, DEFAULT_AS_OF, DEFAULT_MONTHS)
