@@ -19,6 +19,16 @@ from cloudspend.operators import line_audit as audit
 from cloudspend.operators import report as report_ops
 from cloudspend.operators import spend_analytics as spend
 from cloudspend.plans import cycle, tables
+from cloudspend.schemas import (
+    AWS_DAILY_COST_COLUMNS,
+    AWS_DAILY_COST_DDL,
+    AWS_LINE_ITEMS_COLUMNS,
+    AWS_LINE_ITEMS_DDL,
+    AZURE_USAGE_COLUMNS,
+    AZURE_USAGE_DDL,
+)
+from cloudspend.session import run_folder
+from cloudspend.streaming import ingest as streams
 from cloudspend.sources import price_sheets
 from cloudspend.sources.landed import Landing
 
@@ -451,3 +461,77 @@ def recent_history_consistency(spark: SparkSession, root: str) -> DataFrame:
     for feed, df in cycle.feed_loads(inputs, DEFAULT_AS_OF, DEFAULT_MONTHS).items():
         cycle.refresh_feed(wh, feed, df, DEFAULT_AS_OF, DEFAULT_MONTHS)
     return cycle.recent_history_consistency(spark, wh, DEFAULT_AS_OF, DEFAULT_MONTHS)
+
+
+# Streaming loads. Each run streams the landed table (as new files of a folder) with
+# an available-now trigger into sinks below a fresh folder of the shared checkpoint
+# folder, then returns what the sink holds.
+
+
+def _stream_source(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return streams.read_landed_stream(spark, root, table, f"{table}.parquet")
+
+
+def stream_ingest_aws_bill_lines(spark: SparkSession, root: str) -> DataFrame:
+    """AWS line items loaded continuously from landed export lines."""
+    out = run_folder(spark, "aws-line-items-stream")
+    streams.await_all(
+        streams.ingest_aws_bill_lines(
+            _stream_source(spark, root, "aws_bill_lines"), f"{out}/history", f"{out}/rejects", f"{out}/checkpoint"
+        )
+    )
+    return spark.read.schema(AWS_LINE_ITEMS_DDL).parquet(f"{out}/history").select(*AWS_LINE_ITEMS_COLUMNS)
+
+
+def stream_ingest_azure_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Azure usage loaded continuously from landed export lines, with part numbers."""
+    out = run_folder(spark, "azure-usage-stream")
+    streams.await_all(
+        streams.ingest_azure_usage(
+            _stream_source(spark, root, "azure_usage_lines"),
+            Landing(spark, root).azure_price_sheets,
+            f"{out}/history",
+            f"{out}/state",
+            f"{out}/rejects",
+            f"{out}/checkpoint",
+        )
+    )
+    return spark.read.schema(AZURE_USAGE_DDL).parquet(f"{out}/history").select(*AZURE_USAGE_COLUMNS)
+
+
+def stream_ingest_cost_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Daily cost rows flattened continuously from landed response pages."""
+    out = run_folder(spark, "cost-pages-stream")
+    streams.await_all(
+        streams.ingest_cost_pages(
+            _stream_source(spark, root, "aws_cost_pages"),
+            Landing(spark, root).cost_accounts,
+            f"{out}/history",
+            f"{out}/checkpoint",
+        )
+    )
+    return spark.read.schema(AWS_DAILY_COST_DDL).parquet(f"{out}/history").select(*AWS_DAILY_COST_COLUMNS)
+
+
+def stream_daily_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Per-account daily AWS spend kept current over streamed export lines."""
+    out = run_folder(spark, "daily-spend-stream")
+    streams.await_all(
+        streams.stream_daily_spend(_stream_source(spark, root, "aws_bill_lines"), f"{out}/totals", f"{out}/checkpoint")
+    )
+    return spark.read.parquet(f"{out}/totals")
+
+
+def stream_reject_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and malformed lines per file, counted over streamed export lines."""
+    out = run_folder(spark, "reject-monitor-stream")
+    streams.await_all(
+        streams.stream_reject_monitor(
+            _stream_source(spark, root, "aws_bill_lines"),
+            _stream_source(spark, root, "azure_usage_lines"),
+            f"{out}/counts",
+            f"{out}/rejects",
+            f"{out}/checkpoint",
+        )
+    )
+    return spark.read.parquet(f"{out}/counts")
