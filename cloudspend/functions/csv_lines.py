@@ -41,12 +41,7 @@ def raw_fields(line: Column) -> Column:
 
 def unquote_fields(fields: Column) -> Column:
     """Remove enclosing quotes and undouble inner quotes; unquoted empty becomes NULL."""
-    return F.transform(
-        fields,
-        lambda f: F.when(f.startswith('"'), F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"')))
-        .when(f == "", F.lit(None).cast("string"))
-        .otherwise(f),
-    )
+    return F.transform(fields, _unquote)
 
 
 def parsed_fields(line: Column) -> Column:
@@ -54,6 +49,25 @@ def parsed_fields(line: Column) -> Column:
     return unquote_fields(raw_fields(line))
 
 
+def _unquote(f: Column) -> Column:
+    return (
+        F.when(f.startswith('"'), F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"')))
+        .when(f == "", F.lit(None).cast("string"))
+        .otherwise(f)
+    )
+
+
+def leading_field(line: Column, position: int) -> Column:
+    """Value of one early field of a well-formed line, read without splitting the rest.
+
+    The pattern is anchored at the line start and stops after the wanted field, so
+    filters on a leading field (record type, owner) stay cheap on long lines.
+    NULL when the line has fewer fields.
+    """
+    pattern = r"\A(?:" + _FIELD + r",){" + str(position) + r"}(" + _FIELD + r")(?:,|\z)"
+    return _unquote(F.regexp_extract(line, pattern, 1))
+
+
 def field(fields: Column, position: int) -> Column:
     """Field at a zero-based position; NULL when the line is shorter."""
     return F.get(fields, position)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 MONEY = "decimal(28,10)"
 
 # 'yyyy/MM/dd HH:mm:ss', the timestamp layout of the AWS billing export.
-_SLASHED_TIMESTAMP = r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+_SLASHED_TIMESTAMP = r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def to_money(text: Column) -> Column:
@@ -21,9 +21,13 @@ def to_money(text: Column) -> Column:
 
 
 def slashed_timestamp(text: Column) -> Column:
-    """Wall-clock timestamp without time zone from 'yyyy/MM/dd HH:mm:ss' text."""
-    part = [F.regexp_extract(text, _SLASHED_TIMESTAMP, i).try_cast("int") for i in range(1, 7)]
-    return F.when(text.rlike(_SLASHED_TIMESTAMP), F.try_make_timestamp_ntz(*part))
+    """Wall-clock timestamp without time zone from 'yyyy/MM/dd HH:mm:ss' text.
+
+    The text is checked against the layout, then cast as ISO text; the cast to
+    timestamp_ntz involves no time zone, and impossible dates such as February
+    30th give NULL.
+    """
+    return F.when(text.rlike(_SLASHED_TIMESTAMP), F.translate(text, "/", "-").try_cast("timestamp_ntz"))
 
 
 def us_date(text: Column) -> Column:

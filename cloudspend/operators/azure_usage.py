@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cloudspend.functions.csv_lines import field
+from cloudspend.functions.csv_lines import field, leading_field
 from cloudspend.functions.paths import last_path_segment
 from cloudspend.functions.periods import month_key_to_date, month_keys, open_months
 from cloudspend.functions.values import to_money, us_date
@@ -49,7 +49,7 @@ def surviving_records(usage_lines: DataFrame, skip_lines: int = 1) -> DataFrame:
             "line",
         )
     )
-    return records.filter(field(F.col("fields"), 0).isNotNull())
+    return records.filter(leading_field(F.col("line"), 0).isNotNull())
 
 
 def first_records_per_file(records: DataFrame, n: int = 2) -> DataFrame:

@@ -24,14 +24,33 @@ SCHEMAS = {
 }
 
 
+# Tables of raw text whose parsing dominates the cost of every job reading them.
+LINE_TABLES = ("aws_bill_lines", "azure_usage_lines", "azure_price_sheets", "aws_cost_pages")
+
+
 def table_path(root: str, name: str) -> str:
     """Location of a landed table below a landing root."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that arrives in fewer splits than the session has cores.
+
+    Line parsing is CPU-bound and runs where the rows are read. A landed table
+    written as one large row group scans as a single task; spreading its rows
+    round-robin lets every core parse. A landing of many files already splits
+    across the cluster, and then this is a no-op that adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table by name from a landing root."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spread(df) if name in LINE_TABLES else df
 
 
 class Landing:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cloudspend.functions.csv_lines import field, is_well_formed
+from cloudspend.functions.csv_lines import is_well_formed, leading_field
 from cloudspend.operators.aws_daily_cost import project_aws_daily_cost
 from cloudspend.operators.aws_line_items import LINKED_LINE_ITEM, project_aws_line_items
 from cloudspend.operators.azure_usage import (
@@ -63,7 +63,7 @@ def ingest_aws_bill_lines(
     own progress under `checkpoint`.
     """
     shaped = aws_lines(lines)
-    records = well_formed_records(shaped).filter(field(F.col("fields"), 3) == LINKED_LINE_ITEM)
+    records = well_formed_records(shaped).filter(leading_field(F.col("line"), 3) == LINKED_LINE_ITEM)
     items = project_aws_line_items(records)
     bad = malformed_lines(shaped).select("feed", "line_id", "object_key", "line_no", F.col("line").alias("raw_line"))
     return [
@@ -101,7 +101,7 @@ def stream_daily_spend(lines: DataFrame, output: str, checkpoint: str, available
     earlier day still counts. Each trigger rewrites the whole result at `output`,
     which makes a replayed batch harmless.
     """
-    records = well_formed_records(aws_lines(lines)).filter(field(F.col("fields"), 3) == LINKED_LINE_ITEM)
+    records = well_formed_records(aws_lines(lines)).filter(leading_field(F.col("line"), 3) == LINKED_LINE_ITEM)
     items = project_aws_line_items(records).filter(F.col("usage_start_date").isNotNull())
     totals = items.groupBy(
         "linked_account_id", F.to_date("usage_start_date").alias("usage_date"), "currency_code"
@@ -181,7 +181,7 @@ def ingest_azure_usage(
         if not touched:
             return
         stored = spark.read.parquet(state).filter(F.col("month_key").isin(*touched)).dropDuplicates(["line_id"])
-        records = well_formed_records(stored).filter(field(F.col("fields"), 0).isNotNull())
+        records = well_formed_records(stored).filter(leading_field(F.col("line"), 0).isNotNull())
         usage = project_azure_usage(skip_leading_records(records, skip_records))
         periods = [dt.datetime.strptime(m, "%m-%Y").strftime("%Y%m") for m in touched]
         index = part_number_index(price_sheet_entries(price_sheets.filter(F.col("billing_period").isin(*periods))))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cloudspend.functions.csv_lines import fixed_width, is_well_formed, parsed_fields, raw_fields
+from cloudspend.functions.csv_lines import fixed_width, is_well_formed, leading_field, parsed_fields, raw_fields
 from cloudspend.functions.paths import last_path_segment
 
 
@@ -49,3 +49,14 @@ def test_last_path_segment(spark):
     df = spark.createDataFrame(cases, "p string, want string")
     for r in df.select("want", last_path_segment(F.col("p")).alias("got")).collect():
         assert r["got"] == r["want"]
+
+
+def test_leading_field_agrees_with_full_split(spark):
+    lines = ['a,"b,""c""",,d', '"x"', "", 'p,q', '"",second', 'one,two,"three",four,five']
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    for pos in range(5):
+        got = df.select(
+            leading_field(F.col("line"), pos).alias("lead"), F.get(parsed_fields(F.col("line")), pos).alias("full")
+        ).collect()
+        for r in got:
+            assert r["lead"] == r["full"], (pos, r)
