@@ -22,6 +22,37 @@ DATA_SOURCE = "COST_API_AWS"
 PROVIDER = "AWS"
 
 
+def daily_cost_sql(period_starts: list[str] | None) -> str:
+    """The daily cost load in DuckDB SQL, for the given period starts (None: all)."""
+    where = "" if period_starts is None else "WHERE period_start IN (" + ", ".join(f"'{p}'" for p in period_starts) + ")"
+    return f"""
+WITH pages AS (
+  SELECT DISTINCT ON (account_id, period_start, page_no) account_id, period_start, page_no, body
+  FROM aws_cost_pages {where}
+), buckets AS (
+  SELECT p.account_id, a.name AS linked_account_name, p.period_start,
+         unnest(json_extract(p.body, '$.results_by_time[*]')) AS b
+  FROM pages p JOIN cost_accounts a ON a.account_id = p.account_id
+), grp AS (
+  SELECT account_id, linked_account_name, period_start, b, unnest(json_extract(b, '$.groups[*]')) AS g
+  FROM buckets
+)
+SELECT account_id, linked_account_name, CAST(period_start AS DATE) AS report_date,
+       CAST(json_extract_string(b, '$.time_period.start') AS DATE) AS usage_start_date,
+       CAST(json_extract_string(b, '$.time_period.end') AS DATE) AS usage_end_date,
+       CAST(json_extract(g, '$.keys') AS VARCHAR[])[1] AS service,
+       CAST(json_extract(g, '$.keys') AS VARCHAR[])[-1] AS instance_type,
+       TRY_CAST(json_extract_string(g, '$.metrics.UnblendedCost.amount') AS DECIMAL(28,10)) AS amount,
+       json_extract_string(g, '$.metrics.UnblendedCost.unit') AS unit,
+       '{DATA_SOURCE}' AS data_source, '{PROVIDER}' AS provider, 1 AS auto_generated
+FROM grp
+"""
+
+
+# The open-month load of the default window (2024-11 and 2024-12) in DuckDB SQL.
+LOAD_AWS_DAILY_COST_SQL = daily_cost_sql(["2024-11-01", "2024-12-01"])
+
+
 def account_period_pages(pages: DataFrame, accounts: DataFrame, as_of: str | dt.date, months: int | None) -> DataFrame:
     """Distinct pages of configured accounts in the open months, with the account's name.
 

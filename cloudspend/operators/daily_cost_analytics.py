@@ -10,8 +10,48 @@ from pyspark.sql import functions as F
 from cloudspend.functions.periods import as_date
 from cloudspend.functions.values import iso_date
 
+from cloudspend.operators.aws_daily_cost import daily_cost_sql
+
 SUM = "decimal(38,10)"
 
+# Monthly totals of every landed month's daily cost rows, in DuckDB SQL.
+DAILY_COST_MONTHLY_TOTALS_SQL = f"""
+SELECT account_id, report_date, unit, max(linked_account_name) AS linked_account_name,
+       CAST(sum(amount) AS DECIMAL(38,10)) AS cost, count(DISTINCT usage_start_date) AS days, count(*) AS groups
+FROM ({daily_cost_sql(None)}) d
+GROUP BY account_id, report_date, unit
+"""
+
+# Spend per month, service, instance type and unit over every landed month, in DuckDB SQL.
+COST_BY_INSTANCE_TYPE_SQL = f"""
+SELECT report_date, service, instance_type, unit, CAST(sum(amount) AS DECIMAL(38,10)) AS cost,
+       count(DISTINCT account_id) AS accounts
+FROM ({daily_cost_sql(None)}) d
+GROUP BY report_date, service, instance_type, unit
+"""
+
+# Page completeness per configured account and month of the landed span, in DuckDB SQL.
+PAGE_COMPLETENESS_SQL = """
+WITH span AS (
+  SELECT min(CAST(period_start AS DATE)) AS lo, max(CAST(period_start AS DATE)) AS hi FROM aws_cost_pages
+), grid AS (
+  SELECT a.account_id, CAST(m AS DATE) AS period_start
+  FROM (SELECT DISTINCT account_id FROM cost_accounts) a,
+       span, unnest(generate_series(span.lo, span.hi, INTERVAL 1 MONTH)) AS t(m)
+), stats AS (
+  SELECT account_id, CAST(period_start AS DATE) AS period_start, count(*) AS n_rows,
+         count(DISTINCT page_no) AS pages, min(page_no) AS lo, max(page_no) AS hi,
+         count(DISTINCT page_no) FILTER (WHERE next_page_token IS NULL) AS null_pages,
+         max(page_no) FILTER (WHERE next_page_token IS NULL) AS null_page
+  FROM aws_cost_pages GROUP BY 1, 2
+)
+SELECT g.account_id, g.period_start, CAST(coalesce(s.pages, 0) AS INTEGER) AS pages,
+       CAST(coalesce(s.n_rows, 0) - coalesce(s.pages, 0) AS INTEGER) AS duplicates,
+       coalesce(s.pages > 0 AND s.lo = 1 AND s.hi = s.pages AND s.null_pages = 1 AND s.null_page = s.hi, false)
+         AS complete
+FROM grid g LEFT JOIN stats s ON s.account_id = g.account_id AND s.period_start = g.period_start
+"""
+
 
 def daily_cost_monthly_totals(daily: DataFrame) -> DataFrame:
     """Monthly totals per account and unit, with days that carry cost and group count."""

@@ -12,6 +12,31 @@ from pyspark.sql import functions as F
 
 from cloudspend.functions.values import to_money
 
+# The same flattening in DuckDB SQL, one row per array element with its position.
+PRICE_SHEET_ENTRIES_SQL = """
+WITH positions AS (
+  SELECT sheet_id, enrollment, billing_period, body,
+         unnest(range(0, CAST(json_array_length(body) AS BIGINT))) AS pos
+  FROM azure_price_sheets
+)
+SELECT sheet_id, enrollment, billing_period, CAST(pos AS INTEGER) AS pos,
+       json_extract_string(body, '$[' || pos || '].meterId') AS meter_id,
+       json_extract_string(body, '$[' || pos || '].meterName') AS meter_name,
+       json_extract_string(body, '$[' || pos || '].partNumber') AS part_number,
+       TRY_CAST(json_extract_string(body, '$[' || pos || '].unitPrice') AS DECIMAL(28,10)) AS unit_price,
+       json_extract_string(body, '$[' || pos || '].unitOfMeasure') AS unit_of_measure
+FROM positions
+"""
+
+# Part numbers per sheet and meter key, joined in sheet order, in DuckDB SQL.
+PART_NUMBER_INDEX_SQL = f"""
+SELECT enrollment, billing_period, meter_id, meter_name,
+       coalesce(string_agg(part_number, '' ORDER BY pos), '') AS part_number,
+       count(*) AS entries
+FROM ({PRICE_SHEET_ENTRIES_SQL}) e
+GROUP BY enrollment, billing_period, meter_id, meter_name
+"""
+
 _ENTRY = (
     "array<struct<meterId: string, meterName: string, partNumber: string, "
     "unitPrice: string, unitOfMeasure: string>>"
