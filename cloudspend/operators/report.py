@@ -7,7 +7,7 @@ decimals, so non-null cost is conserved per currency.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNMAPPED = "UNMAPPED"
@@ -141,18 +141,6 @@ def cost_by_engagement(staging: DataFrame) -> DataFrame:
     )
 
 
-def fail_if_rows(result: DataFrame, offending: DataFrame, message: str) -> DataFrame:
-    """`result`, with a guard branch that fails the job if `offending` has any row.
-
-    The guard is part of the same plan, so the check needs no extra action on the
-    driver and runs wherever the result is computed.
-    """
-    guard = offending.limit(1).select(
-        *[F.raise_error(F.lit(message)).cast(f.dataType).alias(f.name) for f in result.schema.fields]
-    )
-    return result.unionByName(guard)
-
-
 def build_engagement_report(
     aws_items: DataFrame | None,
     aws_daily: DataFrame | None,
@@ -160,12 +148,32 @@ def build_engagement_report(
     mapping: DataFrame,
     azure_currency: str = DEFAULT_AZURE_CURRENCY,
 ) -> DataFrame:
-    """The engagement cost report; fails when an account-month is in both AWS feeds."""
-    report = cost_by_engagement(staging_rows(aws_items, aws_daily, azure, mapping, azure_currency))
-    if aws_items is not None and aws_daily is not None:
-        report = fail_if_rows(
-            report,
-            aws_feed_overlap_keys(aws_items, aws_daily),
-            "an AWS account and month is present in both AWS feeds and would be counted twice",
-        )
-    return report
+    """The engagement cost report; fails when an account-month is in both AWS feeds.
+
+    Staging rows are first summed per account and data source. A window over each
+    account-month of that small aggregate (a few rows each) flags keys that both AWS
+    feeds carry, and the final totals raise if any flag is set, so the check rides
+    in the same plan and each feed is scanned and parsed once.
+    """
+    staging = staging_rows(aws_items, aws_daily, azure, mapping, azure_currency)
+    fine = staging.groupBy("report_date", "engagement", "provider", "currency", "account_key", "data_source").agg(
+        F.sum("cost").alias("cost")
+    )
+    aws_source = F.when((F.col("provider") == "AWS") & F.col("account_key").isNotNull(), F.col("data_source"))
+    account_month = Window.partitionBy("account_key", "report_date")
+    flagged = fine.withColumn(
+        "_both_feeds", F.coalesce(F.min(aws_source).over(account_month) != F.max(aws_source).over(account_month), F.lit(False))
+    )
+    totals = flagged.groupBy("report_date", "engagement", "provider", "currency").agg(
+        F.sum("cost").cast("decimal(38,10)").alias("total_cost"), F.max("_both_feeds").alias("_both_feeds")
+    )
+    message = F.lit("an AWS account and month is present in both AWS feeds and would be counted twice")
+    return totals.select(
+        "report_date",
+        "engagement",
+        "provider",
+        "currency",
+        F.when(F.col("_both_feeds"), F.raise_error(message).cast("decimal(38,10)"))
+        .otherwise(F.col("total_cost"))
+        .alias("total_cost"),
+    )
