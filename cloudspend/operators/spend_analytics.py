@@ -141,7 +141,8 @@ def engagement_month_over_month(staging: DataFrame) -> DataFrame:
     return (
         both.groupBy(*GROUP)
         .agg(_total("cost", "cost"), _total("previous_cost", "previous_cost"))
-        .withColumn("change", (F.col("cost") - F.col("previous_cost")).cast(SUM))
+        # operands narrowed to decimal(37,10) so the difference keeps all 10 decimals
+        .withColumn("change", (F.col("cost").cast("decimal(37,10)") - F.col("previous_cost").cast("decimal(37,10)")).cast(SUM))
     )
 
 
