@@ -47,8 +47,16 @@ def ensure_feed_tables(spark: SparkSession, tables: FeedTables) -> None:
 
 
 def _in_table_order(df: DataFrame, table: str) -> DataFrame:
-    """`insertInto` matches by position, so columns are put in the table's order."""
-    return df.select(*df.sparkSession.table(table).columns)
+    """Rows ready for `insertInto` into `table`.
+
+    `insertInto` matches by position, so columns are put in the table's order. Rows
+    of a partitioned table are rebalanced on report_date first: adaptive execution
+    then writes right-sized files per month and splits a month that is too large
+    for one task, instead of every task writing a small file into every month.
+    """
+    columns = df.sparkSession.table(table).columns
+    out = df.select(*columns)
+    return out.hint("rebalance", PARTITION) if PARTITION in columns else out
 
 
 @contextmanager
