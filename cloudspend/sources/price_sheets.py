@@ -44,25 +44,31 @@ _ENTRY = (
 
 
 def parsed_sheets(sheets: DataFrame) -> DataFrame:
-    """Adds `entries`, the parsed body; raises at run time on a body that is not an array of objects."""
-    parsed = F.from_json(F.col("body"), _ENTRY)
-    bad = (
-        ~F.ltrim(F.col("body")).startswith("[")
-        | parsed.isNull()
-        | F.exists(parsed, lambda e: e.isNull())
-    )
+    """Adds `entries`, the parsed body; raises at run time on a body that is not an array of objects.
+
+    The body is parsed once into a column and the check reads that column, so a
+    large sheet is not parsed again for each test.
+    """
+    parsed = sheets.withColumn("entries", F.from_json(F.col("body"), _ENTRY))
+    entries = F.col("entries")
+    bad = ~F.ltrim(F.col("body")).startswith("[") | entries.isNull() | F.exists(entries, lambda e: e.isNull())
     message = F.concat(F.lit("price sheet is not a JSON array of objects: sheet_id="), F.col("sheet_id").cast("string"))
-    return sheets.withColumn("entries", F.when(bad, F.raise_error(message)).otherwise(parsed))
+    return parsed.withColumn("entries", F.when(bad, F.raise_error(message)).otherwise(entries))
 
 
 def price_sheet_entries(sheets: DataFrame) -> DataFrame:
-    """One row per entry of every sheet, with its 0-based position in the array."""
-    return parsed_sheets(sheets).select(
+    """One row per entry of every sheet, with its 0-based position in the array.
+
+    The outer explode adds no inferred filter on the array, which would parse the
+    body again; an empty sheet yields no entries.
+    """
+    exploded = parsed_sheets(sheets).select(
         "sheet_id",
         "enrollment",
         "billing_period",
-        F.posexplode("entries").alias("pos", "e"),
-    ).select(
+        F.posexplode_outer("entries").alias("pos", "e"),
+    )
+    return exploded.filter(F.col("pos").isNotNull()).select(
         "sheet_id",
         "enrollment",
         "billing_period",
