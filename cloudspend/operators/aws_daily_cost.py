@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloudspend.functions.periods import month_keys, open_months
+from cloudspend.functions.records import first_last_key
 from cloudspend.functions.values import iso_date, to_money
 from cloudspend.schemas import AWS_DAILY_COST_COLUMNS
 from cloudspend.sources.cost_pages import distinct_pages, extract_metric, flatten_cost_groups
@@ -70,8 +71,7 @@ def project_aws_daily_cost(groups: DataFrame, swap_dimensions: bool = False) ->
     With `swap_dimensions` the first key is stored as the instance type and the last
     as the service instead.
     """
-    first = F.try_element_at(F.col("keys"), F.lit(1))
-    last = F.try_element_at(F.col("keys"), F.lit(-1))
+    first, last = first_last_key(F.col("keys"))
     service, instance_type = (last, first) if swap_dimensions else (first, last)
     metric = extract_metric(F.col("metrics"))
     return groups.select(

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloudspend.functions.csv_lines import field, leading_field
+from cloudspend.functions.csv_lines import field
+from cloudspend.functions.records import filter_record_type
 from cloudspend.functions.periods import in_open_months, month_key_to_date, month_keys, open_months
 from cloudspend.functions.values import slashed_timestamp, to_money
 from cloudspend.schemas import AWS_LINE_ITEM_FIELDS, AWS_MONEY_FIELDS, AWS_TIMESTAMP_FIELDS
@@ -52,7 +53,7 @@ def project_aws_line_items(records: DataFrame) -> DataFrame:
 def load_aws_line_items(bill_lines: DataFrame, as_of: str | dt.date, months: int | None = 2) -> DataFrame:
     """Typed linked-account line items of the open months; repeated lines stay separate rows."""
     records = well_formed_records(aws_lines(open_bill_lines(bill_lines, as_of, months)))
-    linked = records.filter(leading_field(F.col("line"), 3) == LINKED_LINE_ITEM)
+    linked = filter_record_type(records, LINKED_LINE_ITEM)
     return project_aws_line_items(linked)
 
 

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cloudspend.functions.csv_lines import field, leading_field
+from cloudspend.functions.csv_lines import field
+from cloudspend.functions.records import filter_first_field_present, tag_provenance
 from cloudspend.functions.paths import last_path_segment
 from cloudspend.functions.periods import month_key_to_date, month_keys, open_months
 from cloudspend.functions.values import to_money, us_date
@@ -49,7 +50,7 @@ def surviving_records(usage_lines: DataFrame, skip_lines: int = 1) -> DataFrame:
             "line",
         )
     )
-    return records.filter(leading_field(F.col("line"), 0).isNotNull())
+    return filter_first_field_present(records)
 
 
 def first_records_per_file(records: DataFrame, n: int = 2) -> DataFrame:
@@ -139,14 +140,10 @@ def load_azure_usage(
     usage = project_azure_usage(kept)
     index = part_number_index(price_sheet_entries(open_price_sheets(price_sheets, as_of, months)))
     priced = lookup_part_number(usage, index)
-    return priced.select(
-        "line_id",
-        "report_date",
-        *[name for _, name in AZURE_USAGE_FIELDS],
-        "part_number",
-        F.lit(SOURCE).alias("source"),
-        F.lit(SOURCE).alias("data_source"),
-        F.lit(1).alias("auto_generated"),
+    tagged = tag_provenance(priced, source=SOURCE, data_source=SOURCE, auto_generated=1)
+    return tagged.select(
+        "line_id", "report_date", *[name for _, name in AZURE_USAGE_FIELDS], "part_number",
+        "source", "data_source", "auto_generated",
     )
 
 

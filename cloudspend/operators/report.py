@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cloudspend.functions.records import union_batches
+
 UNMAPPED = "UNMAPPED"
 DEFAULT_AZURE_CURRENCY = "USD"
 STAGING_COLUMNS = [
@@ -75,10 +77,7 @@ def consolidate_providers(
         parts.append(conform_azure_usage(azure, azure_currency))
     if not parts:
         raise ValueError("at least one feed is required")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_batches(*parts)
 
 
 def engagement_lookup(mapping: DataFrame) -> DataFrame:

@@ -60,3 +60,15 @@ def test_leading_field_agrees_with_full_split(spark):
         ).collect()
         for r in got:
             assert r["lead"] == r["full"], (pos, r)
+
+
+def test_record_helpers(spark):
+    from cloudspend.functions.records import first_last_key, flag_blank_records, with_row_id
+
+    df = spark.createDataFrame([([None, ""], ["a"]), (["", "x"], ["a", "b", "c"]), ([], [])], "f array<string>, k array<string>")
+    first, last = first_last_key(F.col("k"))
+    got = df.select(flag_blank_records(F.col("f")).alias("blank"), first.alias("first"), last.alias("last")).collect()
+    assert [tuple(r) for r in got] == [(True, "a", "a"), (False, "a", "c"), (True, None, None)]
+    ids = with_row_id(spark.createDataFrame([("f", 1), ("f", 2), ("f", 1)], "file string, pos int"), ["file", "pos"])
+    values = [r["id"] for r in ids.collect()]
+    assert values[0] == values[2] and values[0] != values[1] and len(values[0]) == 64
