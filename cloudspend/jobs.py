@@ -264,6 +264,13 @@ def subscription_activity(spark: SparkSession, root: str) -> DataFrame:
     return azure_analytics.subscription_activity(_azure(spark, root, ALL))
 
 
+def azure_cost_by_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly Azure spend per resource tag key and value."""
+    return azure_analytics.azure_cost_by_tag(
+        azure_ops.kept_usage_records(Landing(spark, root).azure_usage_lines, DEFAULT_AS_OF, ALL)
+    )
+
+
 # Daily cost feed analytics, every landed month.
 
 

@@ -126,6 +126,18 @@ def lookup_part_number(usage: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+def kept_usage_records(
+    usage_lines: DataFrame,
+    as_of: str | dt.date,
+    months: int | None = 2,
+    skip_lines: int = 1,
+    skip_records: int = 2,
+) -> DataFrame:
+    """The parsed records of the open months that the loader turns into rows."""
+    records = surviving_records(open_usage_lines(usage_lines, as_of, months), skip_lines)
+    return skip_leading_records(records, skip_records)
+
+
 def load_azure_usage(
     usage_lines: DataFrame,
     price_sheets: DataFrame,
@@ -135,9 +147,7 @@ def load_azure_usage(
     skip_records: int = 2,
 ) -> DataFrame:
     """Typed Azure usage rows of the open months with part numbers."""
-    records = surviving_records(open_usage_lines(usage_lines, as_of, months), skip_lines)
-    kept = skip_leading_records(records, skip_records)
-    usage = project_azure_usage(kept)
+    usage = project_azure_usage(kept_usage_records(usage_lines, as_of, months, skip_lines, skip_records))
     index = part_number_index(price_sheet_entries(open_price_sheets(price_sheets, as_of, months)))
     priced = lookup_part_number(usage, index)
     tagged = tag_provenance(priced, source=SOURCE, data_source=SOURCE, auto_generated=1)

@@ -243,3 +243,25 @@ def test_differences_keep_ten_decimals(spark, mid_root):
             assert r["difference"] == r["invoice_total"] - r["line_total"]
     for r in jobs.engagement_month_over_month(spark, mid_root).collect():
         assert r["change"] == r["cost"] - r["previous_cost"]
+
+
+def test_azure_cost_by_tag(spark, mid_root):
+    import json
+
+    usage = jobs._azure(spark, mid_root, None).select("line_id", "report_date", "extended_cost")
+    fields = jobs.parse_export_lines(spark, mid_root).filter(F.col("feed") == "azure").select("line_id", "fields")
+    rows = usage.join(fields, "line_id").collect()
+    want = defaultdict(lambda: [Decimal(0), 0])
+    for r in rows:
+        try:
+            tags = json.loads(r["fields"][25]) if r["fields"][25] else None
+        except ValueError:
+            tags = None
+        pairs = list(tags.items()) if isinstance(tags, dict) and tags else [(None, None)]
+        for k, v in pairs:
+            cell = want[(r["report_date"], k, None if v is None else str(v))]
+            cell[0] += r["extended_cost"] or Decimal(0)
+            cell[1] += 1
+    got = {(r["report_date"], r["tag_key"], r["tag_value"]): [r["cost"] or Decimal(0), r["rows"]]
+           for r in jobs.azure_cost_by_tag(spark, mid_root).collect()}
+    assert got == {k: v for k, v in want.items()}
