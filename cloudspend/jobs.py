@@ -58,41 +58,59 @@ def _staging(spark: SparkSession, root: str, months: int | None, as_of: str = DE
     )
 
 
-def _report(spark: SparkSession, root: str, months: int | None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return report_ops.build_engagement_report(
-        _aws(spark, root, months, as_of),
-        _daily(spark, root, months, as_of),
-        _azure(spark, root, months, as_of),
-        Landing(spark, root).engagement_map,
+def _inputs(spark: SparkSession, root: str) -> cycle.Inputs:
+    landing = Landing(spark, root)
+    return cycle.Inputs(
+        bill_lines=landing.aws_bill_lines,
+        usage_lines=landing.azure_usage_lines,
+        price_sheets=landing.azure_price_sheets,
+        cost_pages=landing.aws_cost_pages,
+        cost_accounts=landing.cost_accounts,
+        engagement_map=landing.engagement_map,
     )
 
 
-# Loads of the open months.
+# Loads of the open months and the report. Each run appends to fresh history and
+# recent tables below the shared checkpoint folder (malformed lines set aside in a
+# rejects table) and returns the rows the tables received.
+
+
+def _load_job(spark: SparkSession, root: str, feed: str, columns: list[str]) -> DataFrame:
+    wh = cycle.create_warehouse(spark)
+    return cycle.load_feed(wh, _inputs(spark, root), feed, DEFAULT_AS_OF, DEFAULT_MONTHS).select(*columns)
 
 
 def load_aws_line_items(spark: SparkSession, root: str) -> DataFrame:
     """Typed AWS linked-account line items of the open months."""
-    return _aws(spark, root, DEFAULT_MONTHS)
+    return _load_job(spark, root, "aws_line_items", AWS_LINE_ITEMS_COLUMNS)
 
 
 def load_azure_usage(spark: SparkSession, root: str) -> DataFrame:
     """Typed Azure usage rows of the open months, with part numbers."""
-    return _azure(spark, root, DEFAULT_MONTHS)
+    return _load_job(spark, root, "azure_usage", AZURE_USAGE_COLUMNS)
 
 
 def load_aws_daily_cost(spark: SparkSession, root: str) -> DataFrame:
     """Daily cost rows of every configured account for the open months."""
-    return _daily(spark, root, DEFAULT_MONTHS)
+    return _load_job(spark, root, "aws_daily_cost", AWS_DAILY_COST_COLUMNS)
+
+
+def _consolidated(spark: SparkSession, root: str) -> tuple[cycle.Warehouse, DataFrame]:
+    wh = cycle.create_warehouse(spark)
+    inputs = _inputs(spark, root)
+    report = cycle.consolidate(wh, inputs, cycle.feed_loads(inputs, DEFAULT_AS_OF, DEFAULT_MONTHS))
+    return wh, report
 
 
 def build_engagement_report(spark: SparkSession, root: str) -> DataFrame:
-    """Engagement cost report of the open months."""
-    return _report(spark, root, DEFAULT_MONTHS)
+    """Engagement cost report of the open months, written with its staging table."""
+    return _consolidated(spark, root)[1]
 
 
 def staging_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Conformed cost rows of the open months with their engagement."""
-    return _staging(spark, root, DEFAULT_MONTHS)
+    """Conformed cost rows of the open months with their engagement, as written to the staging table."""
+    wh, _ = _consolidated(spark, root)
+    return spark.table(wh.staging).select(*report_ops.STAGING_COLUMNS, "engagement")
 
 
 # Audits of the raw export lines, all months.
@@ -396,18 +414,6 @@ def load_control_totals(spark: SparkSession, root: str) -> DataFrame:
 # it, runs the job, and returns what the job's tables hold afterwards.
 
 
-def _inputs(spark: SparkSession, root: str) -> cycle.Inputs:
-    landing = Landing(spark, root)
-    return cycle.Inputs(
-        bill_lines=landing.aws_bill_lines,
-        usage_lines=landing.azure_usage_lines,
-        price_sheets=landing.azure_price_sheets,
-        cost_pages=landing.aws_cost_pages,
-        cost_accounts=landing.cost_accounts,
-        engagement_map=landing.engagement_map,
-    )
-
-
 def _refresh(spark: SparkSession, root: str, feed: str) -> DataFrame:
     wh = cycle.create_warehouse(spark)
     inputs = _inputs(spark, root)

@@ -25,6 +25,7 @@ from cloudspend.schemas import AWS_DAILY_COST_DDL, AWS_LINE_ITEMS_DDL, AZURE_USA
 from cloudspend.session import run_folder
 
 FEEDS = ("aws_line_items", "aws_daily_cost", "azure_usage")
+REPORT_COLUMNS = ["report_date", "engagement", "provider", "currency", "total_cost"]
 _DDL = {"aws_line_items": AWS_LINE_ITEMS_DDL, "aws_daily_cost": AWS_DAILY_COST_DDL, "azure_usage": AZURE_USAGE_DDL}
 _COST = {"aws_line_items": "total_cost", "aws_daily_cost": "amount", "azure_usage": "extended_cost"}
 
@@ -65,6 +66,7 @@ def create_warehouse(spark: SparkSession, location: str | None = None, database:
         t.ensure_feed_tables(spark, wh.feed(feed))
     t.ensure_table(spark, wh.staging, STAGING_DDL)
     t.ensure_table(spark, wh.report, REPORT_DDL)
+    t.ensure_table(spark, f"{wh.report}_stage", REPORT_DDL)
     t.ensure_table(spark, wh.rejects, "feed string, line_id bigint, object_key string, line_no int, raw_line string", False)
     return wh
 
@@ -90,6 +92,50 @@ def feed_loads(inputs: Inputs, as_of: str | dt.date, months: int | None) -> dict
     }
 
 
+def feed_rejects(inputs: Inputs, feed: str, as_of: str | dt.date, months: int | None) -> DataFrame | None:
+    """Malformed lines of a CSV feed's open months (None for the JSON feed)."""
+    if feed == "aws_line_items":
+        return aws_line_rejects(inputs.bill_lines, as_of, months)
+    if feed == "azure_usage":
+        return azure_line_rejects(inputs.usage_lines, as_of, months)
+    return None
+
+
+def load_feed(wh: Warehouse, inputs: Inputs, feed: str, as_of: str | dt.date, months: int = 2) -> DataFrame:
+    """One feed's load job: set malformed lines aside, append rows to history and recent.
+
+    Returns the recent table's rows, which are the load's rows.
+    """
+    spark = inputs.bill_lines.sparkSession
+    rejects = feed_rejects(inputs, feed, as_of, months)
+    if rejects is not None:
+        t.append_batch(rejects, wh.rejects)
+    tables = wh.feed(feed)
+    t.write_history_and_recent(feed_loads(inputs, as_of, months)[feed], tables.history, tables.recent)
+    return spark.table(tables.recent)
+
+
+def consolidate(
+    wh: Warehouse,
+    inputs: Inputs,
+    feeds: dict[str, DataFrame],
+    azure_currency: str = report_ops.DEFAULT_AZURE_CURRENCY,
+) -> DataFrame:
+    """Writes the staging rows and the report's months from loaded feed rows.
+
+    The staging table is replaced; report months present in the new totals are
+    replaced and older report months are kept. Returns the new report rows.
+    """
+    spark = inputs.bill_lines.sparkSession
+    args = (feeds["aws_line_items"], feeds["aws_daily_cost"], feeds["azure_usage"], inputs.engagement_map, azure_currency)
+    t.overwrite_table(report_ops.staging_rows(*args), wh.staging)
+    report = report_ops.build_engagement_report(*args)
+    t.overwrite_table(report, f"{wh.report}_stage")
+    fresh = spark.table(f"{wh.report}_stage")
+    t.overwrite_partitions(fresh, wh.report)
+    return fresh.select(*REPORT_COLUMNS)
+
+
 def backfill_history(wh: Warehouse, inputs: Inputs, as_of: str | dt.date) -> DataFrame:
     """Loads every landed month of all feeds into the history tables; rows and cost per feed and month."""
     for feed, df in feed_loads(inputs, as_of, None).items():
@@ -113,7 +159,7 @@ def refresh_feed(wh: Warehouse, feed: str, load: DataFrame, as_of: str | dt.date
     """Restates one feed's open months; returns its history table afterwards."""
     tables = wh.feed(feed)
     t.refresh_window(load, tables, as_of, months)
-    return load.sparkSession.table(tables.history)
+    return load.sparkSession.table(tables.history).select(*load.columns)
 
 
 def clear_reload_window(spark: SparkSession, wh: Warehouse, as_of: str | dt.date, months: int = 2) -> DataFrame:
@@ -145,26 +191,11 @@ def monthly_refresh_cycle(
     """
     spark = inputs.bill_lines.sparkSession
     clear_reload_window(spark, wh, as_of, months)
-    loads = feed_loads(inputs, as_of, months)
-    for feed, df in loads.items():
-        tables = wh.feed(feed)
-        t.write_history_and_recent(df, tables.history, tables.recent)
-    # malformed lines of the open months are kept aside in their own table
-    rejects = aws_line_rejects(inputs.bill_lines, as_of, months).unionByName(
-        azure_line_rejects(inputs.usage_lines, as_of, months)
-    )
-    t.overwrite_table(rejects, wh.rejects)
-    recent = {feed: spark.table(wh.feed(feed).recent) for feed in FEEDS}
-    staging = report_ops.staging_rows(
-        recent["aws_line_items"], recent["aws_daily_cost"], recent["azure_usage"], inputs.engagement_map, azure_currency
-    )
-    t.overwrite_table(staging, wh.staging)
-    report = report_ops.build_engagement_report(
-        recent["aws_line_items"], recent["aws_daily_cost"], recent["azure_usage"], inputs.engagement_map, azure_currency
-    )
-    t.overwrite_partitions(report, wh.report)
+    t.truncate_tables(spark, [wh.rejects])
+    loaded = {feed: load_feed(wh, inputs, feed, as_of, months) for feed in FEEDS}
+    consolidate(wh, inputs, loaded, azure_currency)
     window = open_months(as_of, months)
-    return spark.table(wh.report).filter(F.col("report_date").isin(*window))
+    return spark.table(wh.report).filter(F.col("report_date").isin(*window)).select(*REPORT_COLUMNS)
 
 
 def recent_history_consistency(spark: SparkSession, wh: Warehouse, as_of: str | dt.date, months: int = 2) -> DataFrame:
