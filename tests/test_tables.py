@@ -88,8 +88,8 @@ def test_monthly_cycle_matches_report_and_reruns_cleanly(spark, small_root):
     wh = cycle.create_warehouse(spark)
     inputs = jobs._inputs(spark, small_root)
     cycle.backfill_history(wh, inputs, "2024-12-18")
-    first = spark.createDataFrame(cycle.monthly_refresh_cycle(wh, inputs, "2024-12-18", 2).collect(),
-                                  spark.table(wh.report).schema)
+    result = cycle.monthly_refresh_cycle(wh, inputs, "2024-12-18", 2)
+    first = spark.createDataFrame(result.collect(), result.schema)
     hist1 = {f: spark.table(wh.feed(f).history).count() for f in cycle.FEEDS}
     second = cycle.monthly_refresh_cycle(wh, inputs, "2024-12-18", 2)
     hist2 = {f: spark.table(wh.feed(f).history).count() for f in cycle.FEEDS}
