@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloudspend.functions.csv_lines import field
+from cloudspend.functions.joins import bounded_broadcast
 from cloudspend.functions.records import filter_first_field_present, tag_provenance
 from cloudspend.functions.paths import last_path_segment
 from cloudspend.functions.periods import month_key_to_date, month_keys, open_months
@@ -68,16 +69,24 @@ def first_records_per_file(records: DataFrame, n: int = 2) -> DataFrame:
     )
 
 
-def skip_leading_records(records: DataFrame, n: int = 2) -> DataFrame:
+def skip_leading_records(records: DataFrame, n: int = 2, files: int | None = None) -> DataFrame:
     """Drops each file's first `n` records.
 
-    The skipped set holds at most n rows per file, so it is broadcast: the anti join
-    then runs map-side and the records never shuffle by file.
+    The skipped set holds at most n rows per file. With `files`, an upper bound on
+    the number of files, it is broadcast when n * files is within the broadcast
+    limit: the anti join then runs map-side and the records never shuffle by file.
+    Beyond it (or with no bound given) the planner uses a shuffle join.
     """
     if n <= 0:
         return records
     skipped = first_records_per_file(records, n).select("line_id")
-    return records.join(F.broadcast(skipped), "line_id", "left_anti")
+    side = bounded_broadcast(skipped, n * files) if files is not None else skipped
+    return records.join(side, "line_id", "left_anti")
+
+
+def count_files(lines: DataFrame) -> int:
+    """Distinct files among landed lines; reads only the object_key column."""
+    return lines.select("object_key").distinct().count()
 
 
 def project_azure_usage(records: DataFrame) -> DataFrame:
@@ -134,8 +143,9 @@ def kept_usage_records(
     skip_records: int = 2,
 ) -> DataFrame:
     """The parsed records of the open months that the loader turns into rows."""
-    records = surviving_records(open_usage_lines(usage_lines, as_of, months), skip_lines)
-    return skip_leading_records(records, skip_records)
+    lines = open_usage_lines(usage_lines, as_of, months)
+    records = surviving_records(lines, skip_lines)
+    return skip_leading_records(records, skip_records, count_files(lines))
 
 
 def load_azure_usage(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cloudspend.functions.joins import bounded_broadcast
 from cloudspend.functions.records import union_batches
 
 UNMAPPED = "UNMAPPED"
@@ -107,10 +108,11 @@ def assign_engagement(costs: DataFrame, mapping: DataFrame) -> DataFrame:
     """Adds `engagement`: exact match on provider and account_key, else 'UNMAPPED'.
 
     The lookup has one row per key, so the left join keeps the row count. The map is
-    small configuration and is planned as a broadcast join.
+    hand-kept configuration; its row count bounds the lookup, which is broadcast
+    when within the broadcast limit.
     """
     lookup = engagement_lookup(mapping).withColumnRenamed("engagement", "_engagement")
-    joined = costs.join(F.broadcast(lookup), ["provider", "account_key"], "left")
+    joined = costs.join(bounded_broadcast(lookup, mapping.count()), ["provider", "account_key"], "left")
     return joined.withColumn("engagement", F.coalesce(F.col("_engagement"), F.lit(UNMAPPED))).drop("_engagement")
 
 

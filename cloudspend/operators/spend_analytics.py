@@ -126,6 +126,7 @@ def engagement_month_over_month(staging: DataFrame) -> DataFrame:
     summed per group: no self join of the totals is needed.
     """
     totals = staging.groupBy(*GROUP).agg(F.coalesce(F.sum("cost"), F.lit(0)).cast(SUM).alias("_cost"))
+    # one row per landed month: bounded by the calendar, so it is broadcast
     landed = staging.select(F.col("report_date").alias("_m")).distinct()
     zero = F.lit(0).cast(SUM)
     current = totals.select(
@@ -149,6 +150,7 @@ def engagement_month_over_month(staging: DataFrame) -> DataFrame:
 def new_and_dropped_accounts(staging: DataFrame) -> DataFrame:
     """Accounts that start or stop appearing from one landed month to the next, per provider."""
     present = staging.select("provider", "account_key", "report_date").distinct()
+    # one row per landed month: bounded by the calendar, so it is broadcast
     landed = F.broadcast(staging.select(F.col("report_date").alias("_m")).distinct())
     keys = ["provider", "account_key", "report_date"]
 

@@ -182,7 +182,8 @@ def ingest_azure_usage(
             return
         stored = spark.read.parquet(state).filter(F.col("month_key").isin(*touched)).dropDuplicates(["line_id"])
         records = well_formed_records(stored).filter(leading_field(F.col("line"), 0).isNotNull())
-        usage = project_azure_usage(skip_leading_records(records, skip_records))
+        files = stored.select("object_key").distinct().count()
+        usage = project_azure_usage(skip_leading_records(records, skip_records, files))
         periods = [dt.datetime.strptime(m, "%m-%Y").strftime("%Y%m") for m in touched]
         index = part_number_index(price_sheet_entries(price_sheets.filter(F.col("billing_period").isin(*periods))))
         rows = lookup_part_number(usage, index).select(

@@ -131,3 +131,15 @@ def test_report_conserves_cost(spark, mid_root):
         + jobs.load_aws_daily_cost(spark, mid_root).count()
         + jobs.load_azure_usage(spark, mid_root).count()
     )
+
+
+def test_skip_list_broadcast_only_within_bound(spark, small_root):
+    from cloudspend.functions.joins import BROADCAST_ROW_LIMIT
+    from cloudspend.operators.azure_usage import skip_leading_records, surviving_records
+
+    records = surviving_records(Landing(spark, small_root).azure_usage_lines)
+    small = skip_leading_records(records, 2, 10)._jdf.queryExecution().optimizedPlan().toString()
+    large = skip_leading_records(records, 2, BROADCAST_ROW_LIMIT)._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in small.lower()
+    assert "broadcast" not in large.lower()
+    assert skip_leading_records(records, 2, 10).count() == skip_leading_records(records, 2, BROADCAST_ROW_LIMIT).count()
