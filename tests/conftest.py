@@ -20,7 +20,8 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("cloudspend-tests")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
