@@ -76,7 +76,7 @@ def _inputs(spark: SparkSession, root: str) -> cycle.Inputs:
 
 
 def _load_job(spark: SparkSession, root: str, feed: str, columns: list[str]) -> DataFrame:
-    wh = cycle.create_warehouse(spark)
+    wh = cycle.create_warehouse(spark, feeds=(feed,), report=False)
     return cycle.load_feed(wh, _inputs(spark, root), feed, DEFAULT_AS_OF, DEFAULT_MONTHS).select(*columns)
 
 
@@ -96,7 +96,7 @@ def load_aws_daily_cost(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _consolidated(spark: SparkSession, root: str) -> tuple[cycle.Warehouse, DataFrame]:
-    wh = cycle.create_warehouse(spark)
+    wh = cycle.create_warehouse(spark, feeds=())
     inputs = _inputs(spark, root)
     report = cycle.consolidate(wh, inputs, cycle.feed_loads(inputs, DEFAULT_AS_OF, DEFAULT_MONTHS))
     return wh, report
@@ -415,7 +415,7 @@ def load_control_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    wh = cycle.create_warehouse(spark)
+    wh = cycle.create_warehouse(spark, feeds=(feed,), report=False)
     inputs = _inputs(spark, root)
     tables.append_batch(cycle.feed_loads(inputs, DEFAULT_AS_OF, ALL)[feed], wh.feed(feed).history)
     load = cycle.feed_loads(inputs, DEFAULT_AS_OF, DEFAULT_MONTHS)[feed]
@@ -439,7 +439,7 @@ def refresh_aws_daily_cost(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_history(spark: SparkSession, root: str) -> DataFrame:
     """Every landed month loaded into empty history tables; rows and cost per feed and month."""
-    wh = cycle.create_warehouse(spark)
+    wh = cycle.create_warehouse(spark, report=False)
     return cycle.backfill_history(wh, _inputs(spark, root), DEFAULT_AS_OF)
 
 

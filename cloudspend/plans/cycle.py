@@ -57,16 +57,27 @@ class Warehouse:
         return f"`{self.database}`.export_rejects"
 
 
-def create_warehouse(spark: SparkSession, location: str | None = None, database: str | None = None) -> Warehouse:
-    """Creates the database and every table (empty) below a shared folder."""
+def create_warehouse(
+    spark: SparkSession,
+    location: str | None = None,
+    database: str | None = None,
+    feeds: tuple[str, ...] = FEEDS,
+    report: bool = True,
+) -> Warehouse:
+    """Creates the database and the (empty) tables of the given feeds below a shared folder.
+
+    With `report`, the staging and report tables are created as well; the rejects
+    table always is.
+    """
     name = database or f"cloudspend_{uuid.uuid4().hex[:12]}"
     t.create_database(spark, name, location or run_folder(spark, name))
     wh = Warehouse(name)
-    for feed in FEEDS:
+    for feed in feeds:
         t.ensure_feed_tables(spark, wh.feed(feed))
-    t.ensure_table(spark, wh.staging, STAGING_DDL)
-    t.ensure_table(spark, wh.report, REPORT_DDL)
-    t.ensure_table(spark, f"{wh.report}_stage", REPORT_DDL)
+    if report:
+        t.ensure_table(spark, wh.staging, STAGING_DDL)
+        t.ensure_table(spark, wh.report, REPORT_DDL)
+        t.ensure_table(spark, f"{wh.report}_stage", REPORT_DDL)
     t.ensure_table(spark, wh.rejects, "feed string, line_id bigint, object_key string, line_no int, raw_line string", False)
     return wh
 
