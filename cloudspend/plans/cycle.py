@@ -176,8 +176,8 @@ def refresh_feed(wh: Warehouse, feed: str, load: DataFrame, as_of: str | dt.date
 def clear_reload_window(spark: SparkSession, wh: Warehouse, as_of: str | dt.date, months: int = 2) -> DataFrame:
     """Deletes history after the cutoff and empties the recent and staging tables.
 
-    Returns one row per table touched with its row count before and after. The
-    report table and the engagement map are left alone.
+    Returns one row per table touched (its name within the database) with its row
+    count before and after. The report table and the engagement map are left alone.
     """
     histories = [wh.feed(f).history for f in FEEDS]
     emptied = [wh.feed(f).recent for f in FEEDS] + [wh.staging]
@@ -185,7 +185,7 @@ def clear_reload_window(spark: SparkSession, wh: Warehouse, as_of: str | dt.date
     for name in histories:
         t.delete_open_periods(spark, name, as_of, months)
     t.truncate_tables(spark, emptied)
-    rows = [(name.replace("`", ""), before[name], spark.table(name).count()) for name in histories + emptied]
+    rows = [(name.split(".")[-1], before[name], spark.table(name).count()) for name in histories + emptied]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
 
 

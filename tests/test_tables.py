@@ -80,7 +80,7 @@ def test_clear_reload_window_keeps_cutoff_and_null(spark):
                   key=lambda d: (d is None, d))
     assert left == [dt.date(2024, 9, 1), dt.date(2024, 10, 1), None]
     assert spark.table(tables.recent).count() == 0
-    hist = out[tables.history.replace("`", "")]
+    hist = out["aws_daily_cost_history"]
     assert (hist["rows_before"], hist["rows_after"]) == (6, 3)
 
 
