@@ -22,6 +22,44 @@ from cloudspend.sources.export_lines import aws_lines, malformed_lines, well_for
 
 LINKED_LINE_ITEM = "LinkedLineItem"
 
+# DuckDB SQL that splits a well-formed line into unquoted fields: with a comma put in
+# front, every field is one non-empty match of a comma followed by the field.
+DUCKDB_WELL_FORMED = r"""'^(?:"[^"]*(?:""[^"]*)*"|[^",]*)(?:,(?:"[^"]*(?:""[^"]*)*"|[^",]*))*$'"""
+DUCKDB_FIELDS = (
+    """list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^",]*)', 1), """
+    """lambda f: CASE WHEN starts_with(f, '"') THEN replace(substr(f, 2, length(f) - 2), '""', '"') """
+    """WHEN f = '' THEN NULL ELSE f END)"""
+)
+
+
+def aws_line_items_sql(bill_months: list[str] | None) -> str:
+    """The line-item load in DuckDB SQL for the given bill months (None: every month)."""
+    where = "" if bill_months is None else "AND bill_month IN (" + ", ".join(f"'{m}'" for m in bill_months) + ")"
+    cols = []
+    for i, name in enumerate(AWS_LINE_ITEM_FIELDS):
+        f = f"f[{i + 1}]"
+        if name in AWS_TIMESTAMP_FIELDS:
+            f = (
+                f"CASE WHEN regexp_full_match({f}, '\\d{{4}}/\\d{{2}}/\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+                f"THEN try_strptime({f}, '%Y/%m/%d %H:%M:%S') END"
+            )
+        elif name in AWS_MONEY_FIELDS:
+            f = f"TRY_CAST({f} AS DECIMAL(28,10))"
+        cols.append(f"{f} AS {name}")
+    return f"""
+SELECT line_id, CAST(strptime(bill_month || '-01', '%Y-%m-%d') AS DATE) AS report_date,
+       {", ".join(cols)}, '' AS availability_zone
+FROM (
+  SELECT line_id, bill_month, {DUCKDB_FIELDS} AS f
+  FROM aws_bill_lines
+  WHERE regexp_full_match(line, {DUCKDB_WELL_FORMED}) {where}
+) WHERE f[4] = '{LINKED_LINE_ITEM}'
+"""
+
+
+# The open-month load of the default window (2024-11 and 2024-12) in DuckDB SQL.
+LOAD_AWS_LINE_ITEMS_SQL = aws_line_items_sql(["2024-11", "2024-12"])
+
 
 def open_bill_lines(bill_lines: DataFrame, as_of: str | dt.date, months: int | None) -> DataFrame:
     """Landed export lines of the open months only (all months when `months` is None).

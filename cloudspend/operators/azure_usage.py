@@ -21,11 +21,47 @@ from cloudspend.functions.periods import month_key_to_date, month_keys, open_mon
 from cloudspend.functions.values import to_money, us_date
 from cloudspend.schemas import AZURE_MONEY_FIELDS, AZURE_USAGE_FIELDS
 from cloudspend.sources.export_lines import azure_lines, malformed_lines, well_formed_records
-from cloudspend.sources.price_sheets import part_number_index, price_sheet_entries
+from cloudspend.operators.aws_line_items import DUCKDB_FIELDS, DUCKDB_WELL_FORMED
+from cloudspend.sources.price_sheets import PART_NUMBER_INDEX_SQL, part_number_index, price_sheet_entries
 
 SOURCE = "AZURE"
 
 
+def azure_usage_sql(usage_months: list[str] | None) -> str:
+    """The Azure usage load in DuckDB SQL for the given usage months ('MM-yyyy'; None: all)."""
+    where = "" if usage_months is None else "AND usage_month IN (" + ", ".join(f"'{m}'" for m in usage_months) + ")"
+    cols = []
+    for pos, name in AZURE_USAGE_FIELDS:
+        f = f"f[{pos + 1}]"
+        if name == "billing_date":
+            f = f"CAST(try_strptime({f}, '%m/%d/%Y') AS DATE)"
+        elif name in AZURE_MONEY_FIELDS:
+            f = f"TRY_CAST({f} AS DECIMAL(28,10))"
+        elif name == "instance_id":
+            f = f"CASE WHEN {f} = '' THEN '' ELSE nullif(regexp_extract(rtrim({f}, '/'), '[^/]*$'), '') END"
+        cols.append(f"{f} AS {name}")
+    return f"""
+WITH recs AS (
+  SELECT line_id, enrollment, usage_month, object_key, line_no, {DUCKDB_FIELDS} AS f
+  FROM azure_usage_lines
+  WHERE line_no > 1 AND regexp_full_match(line, {DUCKDB_WELL_FORMED}) {where}
+), kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY object_key ORDER BY line_no, line_id) AS rn
+    FROM recs WHERE f[1] IS NOT NULL
+  ) WHERE rn > 2
+), idx AS ({PART_NUMBER_INDEX_SQL})
+SELECT k.line_id, CAST(strptime('01-' || k.usage_month, '%d-%m-%Y') AS DATE) AS report_date,
+       {", ".join(cols)}, coalesce(idx.part_number, '') AS part_number,
+       '{SOURCE}' AS source, '{SOURCE}' AS data_source, 1 AS auto_generated
+FROM kept k LEFT JOIN idx
+  ON idx.enrollment = k.enrollment
+ AND idx.billing_period = substr(k.usage_month, 4, 4) || substr(k.usage_month, 1, 2)
+ AND idx.meter_id IS NOT DISTINCT FROM k.f[12]
+ AND idx.meter_name IS NOT DISTINCT FROM k.f[11]
+"""
+
+
 def open_usage_lines(usage_lines: DataFrame, as_of: str | dt.date, months: int | None) -> DataFrame:
     """Landed usage lines of the open months (all when `months` is None), filtered at the scan."""
     keys = month_keys(open_months(as_of, months), "MM-yyyy")
@@ -167,6 +203,10 @@ def load_azure_usage(
     )
 
 
+# The open-month load of the default window (2024-11 and 2024-12) in DuckDB SQL.
+LOAD_AZURE_USAGE_SQL = azure_usage_sql(["11-2024", "12-2024"])
+
+
 def azure_line_rejects(usage_lines: DataFrame, as_of: str | dt.date, months: int | None = 2) -> DataFrame:
     """Malformed lines of the open months (title lines excluded), text unchanged."""
     lines = azure_lines(open_usage_lines(usage_lines, as_of, months))

@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from cloudspend.functions.joins import bounded_broadcast
 from cloudspend.functions.records import union_batches
 
+from cloudspend.functions.periods import month_keys, open_months
+from cloudspend.operators.aws_daily_cost import daily_cost_sql
+from cloudspend.operators.aws_line_items import aws_line_items_sql
+from cloudspend.operators.azure_usage import azure_usage_sql
+
 UNMAPPED = "UNMAPPED"
 DEFAULT_AZURE_CURRENCY = "USD"
 STAGING_COLUMNS = [
@@ -20,6 +25,44 @@ STAGING_COLUMNS = [
 ]
 
 
+def staging_sql(as_of: str, months: int | None, azure_currency: str = "USD") -> str:
+    """The staging rows in DuckDB SQL: the three loads conformed, with their engagement."""
+    window = open_months(as_of, months)
+    return f"""
+WITH conformed AS (
+  SELECT report_date, 'AWS' AS provider, 'AWS' AS data_source, linked_account_name AS account_key,
+         CAST(usage_start_date AS DATE) AS usage_date, product_name AS service, total_cost AS cost,
+         currency_code AS currency
+  FROM ({aws_line_items_sql(month_keys(window, "yyyy-MM"))}) items
+  UNION ALL
+  SELECT report_date, provider, data_source, linked_account_name, usage_start_date, service, amount, unit
+  FROM ({daily_cost_sql(month_keys(window, "yyyy-MM-dd"))}) daily
+  UNION ALL
+  SELECT report_date, source, data_source, subscription_guid, billing_date, meter_category, extended_cost,
+         '{azure_currency}'
+  FROM ({azure_usage_sql(month_keys(window, "MM-yyyy"))}) usage
+), lookup AS (
+  SELECT provider, account_key, max(engagement) AS engagement FROM engagement_map GROUP BY ALL
+)
+SELECT c.report_date, c.provider, c.data_source, c.account_key, c.usage_date, c.service, c.cost, c.currency,
+       coalesce(l.engagement, '{UNMAPPED}') AS engagement
+FROM conformed c LEFT JOIN lookup l ON l.provider = c.provider AND l.account_key = c.account_key
+"""
+
+
+def report_sql(as_of: str, months: int | None, azure_currency: str = "USD") -> str:
+    """The engagement report in DuckDB SQL."""
+    return f"""
+SELECT report_date, engagement, provider, currency, CAST(sum(cost) AS DECIMAL(38,10)) AS total_cost
+FROM ({staging_sql(as_of, months, azure_currency)}) staging GROUP BY ALL
+"""
+
+
+# The report and its staging rows for the default window, in DuckDB SQL.
+STAGING_ROWS_SQL = staging_sql("2024-12-18", 2)
+BUILD_ENGAGEMENT_REPORT_SQL = report_sql("2024-12-18", 2)
+
+
 def conform_aws_line_items(items: DataFrame) -> DataFrame:
     """AWS line items in the consolidated shape."""
     return items.select(

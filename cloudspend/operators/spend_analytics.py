@@ -15,9 +15,29 @@ from pyspark.sql import functions as F
 
 from cloudspend.functions.periods import as_date, shift_month
 
+from cloudspend.operators.report import staging_sql
+
 SUM = "decimal(38,10)"
 GROUP = ["report_date", "engagement", "provider", "currency"]
 
+# DuckDB statements over the staging rows of every landed month.
+_STAGING = f"({staging_sql('2024-12-18', None)}) staging"
+
+COST_BY_SERVICE_MONTH_SQL = f"""
+SELECT report_date, provider, service, currency, CAST(sum(cost) AS DECIMAL(38,10)) AS cost
+FROM {_STAGING} GROUP BY ALL
+"""
+
+DAILY_SPEND_BY_ACCOUNT_SQL = f"""
+SELECT provider, account_key, usage_date, currency, CAST(sum(cost) AS DECIMAL(38,10)) AS cost, count(*) AS rows
+FROM {_STAGING} GROUP BY ALL
+"""
+
+UNMAPPED_SPEND_SQL = f"""
+SELECT provider, account_key, report_date, currency, CAST(sum(cost) AS DECIMAL(38,10)) AS cost, count(*) AS rows
+FROM {_STAGING} WHERE engagement = 'UNMAPPED' GROUP BY ALL
+"""
+
 
 def _total(col: str = "cost", alias: str = "cost") -> F.Column:
     return F.sum(col).cast(SUM).alias(alias)
