@@ -30,6 +30,21 @@ FROM ({daily_cost_sql(None)}) d
 GROUP BY report_date, service, instance_type, unit
 """
 
+# Days of each account's landed months up to 2024-12-18 without cost groups, in DuckDB SQL.
+MISSING_COST_DAYS_SQL = f"""
+WITH months AS (
+  SELECT DISTINCT p.account_id, CAST(p.period_start AS DATE) AS month
+  FROM aws_cost_pages p WHERE p.account_id IN (SELECT account_id FROM cost_accounts)
+    AND CAST(p.period_start AS DATE) <= DATE '2024-12-18'
+), days AS (
+  SELECT account_id, CAST(d AS DATE) AS day
+  FROM months, unnest(generate_series(month, least(CAST(month + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE),
+                                                   DATE '2024-12-18'), INTERVAL 1 DAY)) AS t(d)
+), seen AS (SELECT DISTINCT account_id, usage_start_date AS day FROM ({daily_cost_sql(None)}) d)
+SELECT account_id, day FROM days
+WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.account_id = days.account_id AND s.day = days.day)
+"""
+
 # Page completeness per configured account and month of the landed span, in DuckDB SQL.
 PAGE_COMPLETENESS_SQL = """
 WITH span AS (

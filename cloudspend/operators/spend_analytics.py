@@ -33,6 +33,79 @@ SELECT provider, account_key, usage_date, currency, CAST(sum(cost) AS DECIMAL(38
 FROM {_STAGING} GROUP BY ALL
 """
 
+TOP_ACCOUNTS_BY_MONTH_SQL = f"""
+SELECT report_date, currency, CAST(rank AS INTEGER) AS rank, provider, account_key, engagement, cost FROM (
+  SELECT *, row_number() OVER (PARTITION BY report_date, currency
+                               ORDER BY cost DESC, provider ASC NULLS LAST, account_key ASC NULLS LAST) AS rank
+  FROM (SELECT report_date, currency, provider, account_key, max(engagement) AS engagement,
+               CAST(sum(cost) AS DECIMAL(38,10)) AS cost
+        FROM {_STAGING} GROUP BY report_date, currency, provider, account_key)
+  WHERE cost IS NOT NULL
+) WHERE rank <= 10
+"""
+
+TOP_SERVICES_PER_ENGAGEMENT_SQL = f"""
+SELECT report_date, engagement, currency, CAST(rank AS INTEGER) AS rank, service, cost FROM (
+  SELECT *, row_number() OVER (PARTITION BY report_date, engagement, currency
+                               ORDER BY cost DESC, service ASC NULLS LAST) AS rank
+  FROM (SELECT report_date, engagement, currency, service, CAST(sum(cost) AS DECIMAL(38,10)) AS cost
+        FROM {_STAGING} GROUP BY ALL)
+  WHERE cost IS NOT NULL
+) WHERE rank <= 5
+"""
+
+ENGAGEMENT_CUMULATIVE_SPEND_SQL = f"""
+SELECT report_date, engagement, currency, cost,
+       CAST(sum(cost) OVER (PARTITION BY engagement, currency ORDER BY report_date) AS DECIMAL(38,10)) AS cumulative
+FROM (SELECT report_date, engagement, currency, CAST(coalesce(sum(cost), 0) AS DECIMAL(38,10)) AS cost
+      FROM {_STAGING} GROUP BY ALL)
+"""
+
+MONTH_TO_DATE_SPEND_SQL = f"""
+SELECT engagement, provider, currency, usage_date, daily_cost,
+       CAST(sum(daily_cost) OVER (PARTITION BY engagement, provider, currency, date_trunc('month', usage_date)
+                                  ORDER BY usage_date) AS DECIMAL(38,10)) AS month_to_date
+FROM (SELECT engagement, provider, currency, usage_date, CAST(sum(cost) AS DECIMAL(38,10)) AS daily_cost
+      FROM {_STAGING} WHERE usage_date IS NOT NULL AND cost IS NOT NULL GROUP BY ALL)
+"""
+
+ENGAGEMENT_MONTH_OVER_MONTH_SQL = f"""
+WITH totals AS (
+  SELECT report_date, engagement, provider, currency, CAST(coalesce(sum(cost), 0) AS DECIMAL(38,10)) AS cost
+  FROM {_STAGING} GROUP BY ALL
+), landed AS (SELECT DISTINCT report_date FROM totals),
+keys AS (
+  SELECT report_date, engagement, provider, currency FROM totals
+  UNION
+  SELECT CAST(t.report_date + INTERVAL 1 MONTH AS DATE), t.engagement, t.provider, t.currency
+  FROM totals t JOIN landed l ON l.report_date = CAST(t.report_date + INTERVAL 1 MONTH AS DATE)
+)
+SELECT k.report_date, k.engagement, k.provider, k.currency,
+       coalesce(c.cost, 0) AS cost, coalesce(p.cost, 0) AS previous_cost,
+       CAST(coalesce(c.cost, 0) - coalesce(p.cost, 0) AS DECIMAL(38,10)) AS change
+FROM keys k
+LEFT JOIN totals c ON c.report_date = k.report_date AND c.engagement = k.engagement AND c.provider = k.provider
+  AND c.currency IS NOT DISTINCT FROM k.currency
+LEFT JOIN totals p ON p.report_date = CAST(k.report_date - INTERVAL 1 MONTH AS DATE) AND p.engagement = k.engagement
+  AND p.provider = k.provider AND p.currency IS NOT DISTINCT FROM k.currency
+"""
+
+NEW_AND_DROPPED_ACCOUNTS_SQL = f"""
+WITH present AS (SELECT DISTINCT provider, account_key, report_date FROM {_STAGING}),
+landed AS (SELECT DISTINCT report_date FROM present)
+SELECT c.provider, c.account_key, c.report_date, 'new' AS status
+FROM present c JOIN landed l ON l.report_date = CAST(c.report_date - INTERVAL 1 MONTH AS DATE)
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.provider = c.provider
+                  AND p.account_key IS NOT DISTINCT FROM c.account_key
+                  AND p.report_date = CAST(c.report_date - INTERVAL 1 MONTH AS DATE))
+UNION ALL
+SELECT p.provider, p.account_key, CAST(p.report_date + INTERVAL 1 MONTH AS DATE), 'dropped'
+FROM present p JOIN landed l ON l.report_date = CAST(p.report_date + INTERVAL 1 MONTH AS DATE)
+WHERE NOT EXISTS (SELECT 1 FROM present c WHERE c.provider = p.provider
+                  AND c.account_key IS NOT DISTINCT FROM p.account_key
+                  AND c.report_date = CAST(p.report_date + INTERVAL 1 MONTH AS DATE))
+"""
+
 UNMAPPED_SPEND_SQL = f"""
 SELECT provider, account_key, report_date, currency, CAST(sum(cost) AS DECIMAL(38,10)) AS cost, count(*) AS rows
 FROM {_STAGING} WHERE engagement = 'UNMAPPED' GROUP BY ALL
