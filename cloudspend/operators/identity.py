@@ -24,9 +24,11 @@ def identity_pairs(items: DataFrame, accounts: DataFrame) -> DataFrame:
 def account_identity_groups(pairs: DataFrame) -> DataFrame:
     """One row per id: the smallest id of its component and the component's id and name counts.
 
-    Labels only ever decrease, so the loop ends when a round changes none; the number
-    of rounds follows the longest id-name chain. Each round's labels are written to
-    the shared checkpoint folder, which keeps the plan short and survives executor loss.
+    Labels only ever decrease, so the loop ends when a round changes none. Each round
+    moves labels one id along the names, then lets every id take its label's label, so
+    the number of rounds grows with the logarithm of the longest id-name chain rather
+    than its length. Each round's labels are written to the shared checkpoint folder,
+    which keeps the plan short and survives executor loss.
     """
     spark = pairs.sparkSession
     shared_dir(spark)
@@ -34,7 +36,15 @@ def account_identity_groups(pairs: DataFrame) -> DataFrame:
     labels = edges.select("account_id").distinct().withColumn("label", F.col("account_id")).checkpoint()
     while True:
         by_name = edges.join(labels, "account_id").groupBy("name").agg(F.min("label").alias("label"))
-        updated = edges.join(by_name, "name").groupBy("account_id").agg(F.min("label").alias("label")).checkpoint()
+        stepped = edges.join(by_name, "name").groupBy("account_id").agg(F.min("label").alias("label"))
+        # Pointer jumping: a label is an id of the same component, so taking its own label
+        # as well keeps it in the component and halves the chains left to walk.
+        parents = stepped.select(F.col("account_id").alias("label"), F.col("label").alias("_parent"))
+        updated = (
+            stepped.join(parents, "label", "left")
+            .select("account_id", F.least("label", F.coalesce("_parent", "label")).alias("label"))
+            .checkpoint()
+        )
         changed = (
             updated.join(labels.withColumnRenamed("label", "_old"), "account_id")
             .filter(F.col("label") < F.col("_old"))

@@ -156,6 +156,22 @@ def test_account_identity_groups(spark, mid_root, items):
     assert got == want
 
 
+def test_account_identity_groups_long_chains(spark):
+    # Made-up ids and names: a chain of 41 ids through 40 names, listed in descending order, a star of ids
+    # on one name, and an id alone with its name.
+    from cloudspend.operators.identity import account_identity_groups
+
+    chain = [(f"{i:03d}", f"n{i}") for i in range(40, 0, -1)] + [(f"{i:03d}", f"n{i + 1}") for i in range(40)]
+    star = [(f"5{i:02d}", "shared") for i in range(10)]
+    pairs = chain + star + [("900", "alone")]
+    got = {r["account_id"]: (r["group_id"], r["group_ids"], r["group_names"])
+           for r in account_identity_groups(spark.createDataFrame(pairs, "account_id string, name string")).collect()}
+    want = {f"{i:03d}": ("000", 41, 40) for i in range(41)}
+    want |= {f"5{i:02d}": ("500", 10, 1) for i in range(10)}
+    want["900"] = ("900", 1, 1)
+    assert got == want
+
+
 def test_approx_distinct_instances_within_five_percent(spark, mid_root):
     usage = jobs._azure(spark, mid_root, None)
     exact = {(r[0], r[1]): r[2] for r in usage.groupBy("report_date", "subscription_guid")
