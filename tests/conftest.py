@@ -25,9 +25,12 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cloudspend-tests-"))
+        # The folder is fixed when the session starts, so a session without one is
+        # rebuilt with a new scratch folder of its own.
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cloudspend-tests-")).getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
     yield session
 
 
