@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloudspend.functions.joins import bounded_broadcast
-from cloudspend.llm.text import shingle_hashes, split_words, stored
+from cloudspend.llm.text import numbered, once, split_words, stored, with_shingles
 
 WINDOW = 5
 MIN_SHARE = 0.8
@@ -37,10 +37,10 @@ def template(text: Column) -> Column:
 
     A name is a capitalised word that does not start a sentence.
     """
-    text = F.regexp_replace(text, rf"[{NAME}{NUMBER}{UNIT}]", "")
-    text = F.regexp_replace(text, r"(?<=[^\s.!?:]\s)\p{Lu}[\p{L}\p{M}'’-]*", NAME)
+    text = F.regexp_replace(text, f"[{NAME}{NUMBER}{UNIT}]", "")
+    text = F.regexp_replace(text, r"\p{Lu}(?<=[^\s.!?:]\s\p{Lu})[\p{L}\p{M}'’-]*", NAME)
     text = F.regexp_replace(text, r"\p{Nd}+(?:[.,:/]\p{Nd}+)*", NUMBER)
-    text = F.regexp_replace(text, rf"(?<={NUMBER}\s?)(?i:{UNITS.replace(' ', '|')})(?![\p{{L}}\p{{M}}])", UNIT)
+    text = F.regexp_replace(text, rf"({NUMBER}\s?)(?i:{UNITS.replace(' ', '|')})(?![\p{{L}}\p{{M}}])", f"$1{UNIT}")
     return split_words(F.lower(F.regexp_replace(text, rf"[^\p{{L}}\p{{M}}{NAME}{NUMBER}{UNIT}\s]+", "")))
 
 
@@ -57,12 +57,11 @@ def _benchmark_items(benchmark: DataFrame) -> DataFrame:
     """Distinct items with the windows that count, the places of their slots and their words."""
     words = F.col("_words")
     literal = lambda i: F.size(F.filter(F.slice(words, i + 1, WINDOW), lambda word: ~_is_slot(word))) >= MIN_LITERAL
-    windows = F.transform(shingle_hashes(words), lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
+    windows = F.transform("_hashes", lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
     slots = F.filter(F.transform(words, lambda word, i: F.when(_is_slot(word), i)), lambda i: i.isNotNull())
+    items = benchmark.select("item_id", F.xxhash64("text").alias("item_version"), "text").distinct()
     return (
-        benchmark.select("item_id", F.xxhash64("text").alias("item_version"), "text")
-        .distinct()
-        .withColumn("_words", template(F.col("text")))
+        with_shingles(items.withColumn("_words", template(F.col("text"))), "_words", "_hashes")
         .select(*ITEM, F.filter(windows, lambda w: literal(w["at"])).alias("windows"), slots.alias("slots"), slot_values(F.col("text")).alias("item_words"))
     )
 
@@ -74,7 +73,8 @@ def _alignments(documents: DataFrame, items: DataFrame) -> DataFrame:
     are the item's windows found at that distance.
     """
     wanted = items.select(*ITEM, F.size("windows").alias("n_windows"), F.explode("windows").alias("w")).select(*ITEM, "n_windows", "w.*")
-    places = documents.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(shingle_hashes(template(F.col("text")))).alias("place", "hash"))
+    words = documents.select("doc_id", F.xxhash64("text").alias("version"), template(F.col("text")).alias("_words"))
+    places = with_shingles(words, "_words", "_hashes").select("doc_id", "version", numbered("_hashes", "place", "hash"))
     found = places.join(bounded_broadcast(wanted, wanted.count()), "hash")
     aligned = found.groupBy(*DOCUMENT, *ITEM, "n_windows", (F.col("place") - F.col("at")).alias("shift")).agg(F.collect_set("at").alias("at"))
     share = F.size(F.array_distinct(F.flatten(F.collect_list("at")))) / F.col("n_windows")
@@ -97,17 +97,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = stored(_benchmark_items(benchmark), "benchmark-items")
     found = stored(_alignments(documents, items), "benchmark-matches")
     covered = lambda k: F.exists("at", lambda start: (start <= k) & (k < start + WINDOW))
-    fillings = F.transform(
+    filled = lambda words: F.transform(
         F.filter("slots", covered),
-        lambda k: F.struct(F.get("item_words", k).alias("item"), F.get("doc_words", k + F.col("shift")).alias("doc")),
+        lambda k: F.struct(F.get("item_words", k).alias("item"), F.get(words, k + F.col("shift")).alias("doc")),
     )
     texts = documents.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_version"), "text")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
     return (
         texts.join(found, same)
         .join(items.select(*ITEM, "slots", "item_words"), ITEM)
-        .withColumn("doc_words", slot_values(F.col("text")))
-        .withColumn("fillings", fillings)
+        .withColumn("fillings", once(slot_values(F.col("text")), filled))
         .filter(F.size(F.array_distinct("fillings")) == F.size(F.array_distinct(F.transform("fillings", lambda f: f["item"]))))
         .select("doc_id", "item_id", "share", F.exists("fillings", lambda f: f["item"] != f["doc"]).alias("changed"), "version")
         .distinct()

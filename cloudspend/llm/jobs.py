@@ -6,10 +6,52 @@ DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cloudspend.llm import licenses, quality_rules
+from cloudspend.llm import benchmark_leaks, language_id, licenses, line_chunks, mixing, near_copies, quality_classifier, quality_rules, token_files, web_archive
 from cloudspend.llm.text import read_table
+from cloudspend.session import run_folder
+
+TOKENIZER = "byte_bpe_50k.json"
+ARCHIVE_DATE = "2025-01-01T00:00:00Z"
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """The documents repeated so that small sources weigh more, in random order."""
+    documents = read_table(spark, root, "documents")
+    return mixing.mix_sources(documents, mixing.source_rates(documents))
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it stands or with other names and numbers."""
+    leaks = benchmark_leaks.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return leaks.select("doc_id", "item_id", "share", "changed")
+
+
+def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near copies that each document belongs to, and its number of links."""
+    return near_copies.similarity_classes(read_table(spark, root, "documents")).select("doc_id", "class_id", "n_links", "kept")
+
+
+def token_checksums(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the documents' token ids to files and returns what the files hold per document."""
+    folder = run_folder(spark, "tokens")
+    token_files.write_tokens(read_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), folder)
+    return token_files.token_index(spark, folder)
+
+
+def texts_without_shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without the passages that an earlier document has."""
+    return line_chunks.remove_repeated_chunks(read_table(spark, root, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the quality classifier, trained on the documents, keeps each of them."""
+    documents = read_table(spark, root, "documents")
+    return quality_classifier.classify_quality(documents, quality_classifier.train(documents)).drop("version")
 
 
 def quality_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -22,3 +64,19 @@ def quality_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def license_labels(spark: SparkSession, root: str) -> DataFrame:
     """License phrases and references found in every document."""
     return licenses.scan_licenses(read_table(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the pages to WARC archives and returns the records read back from them."""
+    folder = run_folder(spark, "archives")
+    index = web_archive.write_archives(read_table(spark, root, "pages"), folder, ARCHIVE_DATE)
+    records = web_archive.read_records(spark, folder, index, with_payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    documents = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    languages = language_id.learn_languages(documents.filter(~held_out))
+    return language_id.identify_languages(documents, languages).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

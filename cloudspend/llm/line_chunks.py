@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloudspend.llm.text import WHITE_SPACE, stored
+from cloudspend.llm.text import WHITE_SPACE, numbered, stored
 
 MEAN_LINES = 2
-LONG_LINE_WORDS = 50
+LONG_LINE_WORDS = 25
 MIN_WORDS = 15
 
 
@@ -53,7 +53,7 @@ def repeated_chunks(documents: DataFrame) -> DataFrame:
     Earlier means a smaller doc_id, then a smaller chunk number. Hashes are counted
     first, so only the text of chunks whose hash repeats is shuffled.
     """
-    rows = with_chunks(documents).select("doc_id", "version", F.posexplode("chunks").alias("number", "chunk"))
+    rows = with_chunks(documents).select("doc_id", "version", numbered("chunks", "number", "chunk"))
     sized = rows.filter(word_count(F.col("chunk")) >= MIN_WORDS).withColumn("hash", F.xxhash64("chunk"))
     places = stored(sized.select("doc_id", "version", "number", "hash", "chunk"), "line-chunks")
     counts = places.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")

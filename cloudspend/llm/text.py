@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def split_words(text: Column) -> Column:
-    """Runs of characters other than ASCII white space; no words for null or blank text."""
-    trimmed = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
-    return F.when(F.length(trimmed) > 0, F.split(trimmed, f"[{WHITE_SPACE}]+")).otherwise(F.array().cast("array<string>"))
+    """Runs of characters other than ASCII white space; no words for blank text, null for null."""
+    return F.array_remove(F.split(F.btrim(text, F.lit(" \t\n\x0b\f\r")), f"[{WHITE_SPACE}]+"), "")
 
 
 def _joined_runs(runs: Column, step: int) -> Column:
@@ -50,9 +51,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def shingle_hashes(tokens: Column) -> Column:
-    """64-bit hashes of every run of five consecutive tokens, in order."""
-    hashed = F.transform(tokens, lambda token: F.xxhash64(token))
-    four = _joined_runs(_joined_runs(hashed, 1), 2)
-    later = F.slice(hashed, F.lit(5), F.greatest(F.size(hashed) - 4, F.lit(0)))
-    return F.zip_with(F.slice(four, F.lit(1), F.size(later)), later, lambda run, following: F.xxhash64(run, following))
+def with_shingles(df: DataFrame, words: str, name: str) -> DataFrame:
+    """Adds `name`: the 64-bit hash of every run of five consecutive words, in order."""
+    df = with_window_hashes(df, words, name, doublings=2)
+    fifth = F.slice(words, F.lit(5), F.greatest(F.size(words) - 4, F.lit(0)))
+    following = lambda run, word: F.when(run.isNotNull() & word.isNotNull(), F.xxhash64(run, word))
+    return df.withColumn(name, F.filter(F.zip_with(name, fifth, following), lambda run: run.isNotNull()))
+
+
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once, also where `body` uses it for each element of an array."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def numbered(items: str, number: str, item: str) -> Column:
+    """One row per element of the array column `items`, which must not be empty.
+
+    The outer form keeps the planner from testing `items` in a filter at the scan, where
+    everything that `items` is made of would be computed once more for each element.
+    """
+    return F.posexplode_outer(items).alias(number, item)
