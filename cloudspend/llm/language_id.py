@@ -10,19 +10,22 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cloudspend.llm.text import uniform
+
 # Tasks carry this module's functions along, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
-# Texts per language that the prototypes are learned from, chosen by hash.
+# About how many texts per language the prototypes are learned from, chosen by hash.
 SAMPLE = 2000
 # Texts that are turned into vectors at a time.
 BLOCK = 128
@@ -80,16 +83,18 @@ def _bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def learn_languages(documents: DataFrame) -> dict[str, np.ndarray]:
-    """A unit vector per language, learned from up to SAMPLE texts of each.
+    """A unit vector per language, learned from about SAMPLE texts of each.
 
     Rows without a language or a letter teach nothing. What all languages share is taken
     off the vectors, so that they point to what tells the languages apart.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    taught = documents.filter("lang is not null").withColumn("letters", letters(F.col("text"))).filter("trim(letters) != ''")
-    sample = taught.select("doc_id", "lang", "letters").withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= SAMPLE)
+    taught = documents.filter("lang is not null and text is not null")
+    sizes = {row["lang"]: row["count"] for row in taught.groupBy("lang").count().collect()}
+    share = reduce(lambda rest, lang: F.when(F.col("lang") == lang, SAMPLE / sizes[lang]).otherwise(rest), sizes, F.lit(1.0))
+    drawn = taught.filter(uniform(F.lit(3), F.col("doc_id")) < share)
+    sample = drawn.select("lang", letters(F.col("text")).alias("letters")).filter("trim(letters) != ''")
     sums: dict[str, np.ndarray] = {}
-    for row in sample.select("lang", "letters").mapInPandas(_bundle, "lang string, vector array<double>").toLocalIterator():
+    for row in sample.mapInPandas(_bundle, "lang string, vector array<double>").toLocalIterator():
         sums[row["lang"]] = sums.get(row["lang"], 0) + np.array(row["vector"])
     unit = {lang: vector / np.linalg.norm(vector) for lang, vector in sorted(sums.items())}
     shared = np.mean(list(unit.values()), axis=0) if len(unit) > 1 else 0

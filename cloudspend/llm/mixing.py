@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cloudspend.llm.text import stored
+from cloudspend.llm.text import stored, uniform
 
 
 def source_rates(documents: DataFrame, weights: dict[str | None, float] | None = None, exponent: float = 0.7, epochs: float = 1.0) -> DataFrame:
@@ -57,11 +57,6 @@ def poisson_thresholds(rates: DataFrame) -> DataFrame:
     )
 
 
-def uniform(*key: Column) -> Column:
-    """A number in [0, 1) hashed from the key columns."""
-    return F.shiftrightunsigned(F.xxhash64(*key), 11) / F.lit(float(1 << 53))
-
-
 def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 17) -> DataFrame:
     """The documents repeated by their source's rate, in random order, with `copy` from 1.
 

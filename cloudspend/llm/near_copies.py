@@ -1,12 +1,12 @@
 """Joins documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
 Documents with the same set are one text. Texts get a MinHash signature cut into bands;
-texts that agree in a band are candidates. Candidates whose signatures are close enough
-are compared on their full shingle sets, and linked texts form classes.
+texts that agree in a band are candidates and meet in that band's bucket, where their
+full shingle sets are compared. Linked texts form classes.
 
-A band shared by few texts gives all of its pairs. In a band shared by many, each text
-is paired with two pivots only; texts that no pivot is similar to are banded again among
-themselves. So the number of pairs grows with the number of texts, not with its square.
+A bucket returns one row per text (how many documents it is linked to, and which text
+stands for the linked ones), never its pairs. Large buckets are cut into blocks, and each
+pair of blocks is a task's work of its own.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SHINGLE = 5
 SIMILARITY = 0.8
 RECALL = 0.999
-# Bands shared by more texts than this are joined through pivots.
-PAIRED = 32
+# Shingles that a block of a large bucket holds on average.
+BLOCK_SHINGLES = 1_000_000
 
 
 def banding(similarity: float, recall: float, hashes: int) -> tuple[int, int]:
@@ -47,9 +47,6 @@ BANDS, ROWS = banding(SIMILARITY, RECALL, 100)
 _seeds = np.random.default_rng(7).integers(1, 2**63, (2, BANDS * ROWS), dtype=np.uint64)
 MULTIPLIERS, MASKS = _seeds[0] * np.uint64(2) + np.uint64(1), _seeds[1]
 STEP, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-# Candidates are compared in full unless their signatures rule a link out: at the limit
-# of similarity, 4 standard deviations lie above this share of equal hashes.
-LEAST_EQUAL = SIMILARITY - 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / (BANDS * ROWS))
 
 
 class _WordHashes(dict):
@@ -101,13 +98,9 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"]):
             values = shingles(text, hashes)
-            if len(values):
-                minima = signature(values)
-                sketch = (_mixed(minima) & np.uint64(0xFFFF)).astype(np.uint16).view(np.int16)
-                rows.append((doc_id, version, xxhash.xxh3_128_digest(values.tobytes()), _bands(minima), sketch))
-            else:
-                rows.append((doc_id, version, None, None, None))
-        yield pd.DataFrame(rows, columns=["doc_id", "version", "text_id", "bands", "sketch"])
+            text_id, bands = (xxhash.xxh3_128_digest(values.tobytes()), _bands(signature(values))) if len(values) else (None, None)
+            rows.append((doc_id, version, text_id, len(values), bands))
+        yield pd.DataFrame(rows, columns=["doc_id", "version", "text_id", "size", "bands"])
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,50 +113,83 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"text_id": [xxhash.xxh3_128_digest(values.tobytes()) for values in sets], "shingles": short})
 
 
-def _candidates(banded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of texts sharing a band, and (band, text_id, pivots) of crowded bands."""
-    crowds = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.array(F.min("text_id"), F.max("text_id")).alias("pivots"))
-    members = stored(banded.join(crowds.filter("n > 1"), "band"), "band-members")
-    few = members.filter(F.col("n") <= PAIRED).groupBy("band").agg(F.array_sort(F.collect_list("text_id")).alias("ids")).select("ids").distinct()
-    paired = few.select("ids", F.posexplode("ids").alias("i", "a")).select("a", F.explode(F.slice("ids", F.col("i") + 2, PAIRED)).alias("b"))
-    crowded = members.filter(F.col("n") > PAIRED).select("band", "text_id", "pivots")
-    pivoted = crowded.select(F.col("text_id").alias("a"), F.explode("pivots").alias("b")).filter("a != b")
-    ordered = pivoted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return paired.unionByName(ordered).distinct(), crowded
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    side = lambda df, name, value: df.select(F.col("text_id").alias(name), F.col(value).alias(f"{value}_{name}"))
-    equal = F.size(F.filter(F.zip_with("sketch_a", "sketch_b", lambda x, y: x == y), lambda same: same))
-    close = pairs.join(side(texts, "a", "sketch"), "a").join(side(texts, "b", "sketch"), "b").filter(equal >= LEAST_EQUAL * BANDS * ROWS)
-    close = stored(close.select("a", "b"), "close-pairs")
-    wanted = close.select(F.explode(F.array("a", "b")).alias("text_id")).distinct().join(texts, "text_id").select(F.col("first.*"))
-    wanted = wanted.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version"))
-    sets = documents.select("doc_id", "text").join(wanted, same, "left_semi").select("text")
-    sets = stored(sets.mapInPandas(_sets, "text_id binary, shingles array<int>"), "shingle-sets").dropDuplicates(["text_id"])
-    both = close.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    union = F.size("shingles_a") + F.size("shingles_b") - common
-    return both.filter(common >= SIMILARITY * union).select("a", "b")
+def similar(sets: list[np.ndarray]) -> np.ndarray:
+    """Which of the sets are similar to which, as a square of booleans; none to itself."""
+    sizes = np.array([len(values) for values in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    shared = times[column] > 1
+    row, column = row[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common, width = np.zeros((len(sets), len(sets)), np.float32), 4096
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        first, last = np.searchsorted(column, (start, start + width))
+        present = np.zeros((len(sets), min(width, int(column[-1]) + 1 - start)), np.float32)
+        present[row[first:last], column[first:last] - start] = 1
+        common += present @ present.T
+    linked = common >= SIMILARITY * (sizes[:, None] + sizes - common)
+    np.fill_diagonal(linked, False)
+    return linked
+
+
+def _roots(linked: np.ndarray) -> np.ndarray:
+    """For each row the smallest row that links lead to."""
+    roots = np.arange(len(linked))
+    while True:
+        near = np.minimum(roots, np.where(linked, roots, len(roots)).min(axis=1))
+        near = near[near]
+        if (near == roots).all():
+            return roots
+        roots = near
+
+
+def _link_bucket(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+    """text_id, a text that stands for those it is linked to, and the number of their documents."""
+    _, place, low, high = key
+    linked = similar(list(group["shingles"]))
+    if low != high:
+        block = group["block"].to_numpy()
+        linked &= block[:, None] != block
+    # Texts that agree in an earlier band too were compared there.
+    for band in np.stack(group["bands"])[:, :place].T:
+        linked &= band[:, None] != band
+    ids = group["text_id"].to_numpy()
+    found = pd.DataFrame({"a": ids, "b": ids[_roots(linked)], "linked": linked @ group["copies"].to_numpy()})
+    return found[found["linked"] > 0]
+
+
+def _buckets(texts: DataFrame) -> DataFrame:
+    """band, place, text_id and blocks of every text in a bucket that has others too.
+
+    Of buckets with the same texts, the one of the first band is enough.
+    """
+    banded = texts.select("text_id", "size", F.posexplode("bands").alias("place", "band"))
+    members = F.sum(F.xxhash64("text_id").cast("decimal(38,0)")).alias("members")
+    buckets = banded.groupBy("band", "place").agg(F.count(F.lit(1)).alias("n"), members, F.sum("size").alias("shingles")).filter("n > 1")
+    first = F.min(F.struct("place", "band", "shingles")).alias("first")
+    buckets = stored(buckets.groupBy("members", "n").agg(first).select("first.*"), "buckets")
+    blocks = F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")
+    return banded.select("text_id", "place", "band").join(buckets.select("place", "band", blocks), ["place", "band"])
 
 
 def linked_texts(texts: DataFrame, documents: DataFrame) -> DataFrame:
-    """Links (a, b) between different texts, a below b."""
-    banded = texts.select("text_id", F.explode("bands").alias("band"))
-    links = None
-    while True:
-        pairs, crowded = _candidates(banded)
-        found = stored(_verified(pairs, texts, documents), "links")
-        links = found if links is None else links.unionByName(found)
-        # Members of crowded bands that are similar to no pivot try again without them.
-        ends = found.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("l")).select("l.*")
-        tried = crowded.filter(~F.array_contains("pivots", F.col("text_id"))).select("band", "text_id", F.explode("pivots").alias("pivot"))
-        joined = tried.join(ends, (F.col("text_id") == F.col("a")) & (F.col("pivot") == F.col("b")), "left_semi").select("band", "text_id")
-        banded = stored(tried.select("band", "text_id").distinct().join(joined, ["band", "text_id"], "left_anti"), "unlinked")
-        if banded.isEmpty():
-            return links.distinct()
+    """Links (a, b) that join all similar texts, with the number of documents that a is linked to."""
+    members = stored(_buckets(texts), "bucket-members")
+    wanted = members.select("text_id").distinct().join(texts, "text_id").select(F.col("first.doc_id").alias("_id"), F.col("first.version").alias("_version"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version"))
+    chosen = documents.select("doc_id", "text").join(wanted, same, "left_semi").select("text")
+    sets = stored(chosen.mapInPandas(_sets, "text_id binary, shingles array<int>"), "shingle-sets").dropDuplicates(["text_id"])
+    block = F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int")
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    placed = (
+        members.withColumn("block", block)
+        .select("*", others)
+        .select("band", "place", "text_id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .join(texts.select("text_id", "bands", "copies"), "text_id")
+        .join(sets, "text_id")
+    )
+    return placed.groupBy("band", "place", "low", "high").applyInPandas(_link_bucket, "a binary, b binary, linked bigint")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -172,7 +198,7 @@ def components(links: DataFrame) -> DataFrame:
     Each round takes the smallest label around a text, then that label's own label, so
     the rounds grow with the logarithm of the longest chain.
     """
-    ends = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    ends = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     ends = stored(ends, "link-ends")
     labels = stored(ends.groupBy(F.col("a").alias("text_id")).agg(F.least("a", F.min("b")).alias("label")), "labels")
     while True:
@@ -197,13 +223,12 @@ def similarity_classes(documents: DataFrame) -> DataFrame:
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     rows = documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    signed = stored(rows.mapInPandas(_sign, f"doc_id {kind}, version bigint, text_id binary, bands array<bigint>, sketch array<smallint>"), "signatures")
+    signed = stored(rows.mapInPandas(_sign, f"doc_id {kind}, version bigint, text_id binary, size bigint, bands array<bigint>"), "signatures")
     first = F.min(F.struct("doc_id", "version")).alias("first")
-    texts = signed.filter("text_id is not null").groupBy("text_id").agg(first, F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+    texts = signed.filter("text_id is not null").groupBy("text_id").agg(first, F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"), F.first("bands").alias("bands"))
     texts = stored(texts, "texts")
-    links = stored(linked_texts(texts, documents), "all-links")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    partners = both.join(texts.select(F.col("text_id").alias("b"), "copies"), "b").groupBy(F.col("a").alias("text_id")).agg(F.sum("copies").alias("linked"))
+    links = stored(linked_texts(texts, documents), "links")
+    partners = links.groupBy(F.col("a").alias("text_id")).agg(F.sum("linked").alias("linked"))
     labelled = texts.join(components(links), "text_id", "left").join(partners, "text_id", "left").withColumn("label", F.coalesce("label", "text_id"))
     heads = labelled.groupBy("label").agg(F.min("first").alias("head"))
     classes = labelled.join(heads, "label").select("text_id", "head", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"))
@@ -220,4 +245,5 @@ def one_per_class(documents: DataFrame) -> DataFrame:
     """The documents that stand for their class, each once, with all their columns."""
     kept = stored(similarity_classes(documents), "similar").filter("kept").select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct()
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_version"))
-    return documents.withColumn("_hash", F.xxhash64("text")).join(kept, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    kept = documents.withColumn("_hash", F.xxhash64("text")).join(kept.hint("merge"), same, "left_semi")
+    return kept.dropDuplicates(["doc_id", "_hash"]).drop("_hash")

@@ -12,16 +12,18 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloudspend.llm.text import split_words, stored
+from cloudspend.llm.text import split_words, stored, uniform
 
 # Tasks carry this module's functions along, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,7 +46,7 @@ RULES: dict[str, list[str]] = {
 }
 
 FEATURES = 1 << 18
-# Texts that the scorer learns from: so many with and so many without each trait.
+# Texts that the scorer learns from: about so many of each combination of traits.
 SAMPLE = 2000
 
 
@@ -61,8 +63,8 @@ def _measured(text: Column) -> dict[str, Column]:
         "symbols": count(r"[#*$%&|<>@^~=_]+"),
         "marks": count(r"[^\p{L}\p{M}\s]"),
         "capitals": count(r"\p{Lu}"),
-        "shouted": count(r"(?<![\p{L}\p{M}])\p{Lu}{2,}(?![\p{L}\p{M}])"),
-        "stuttered": count(r"(?<!\S)(\S+)(?=\s+\1(?!\S))"),
+        "shouted": count(r"\p{Lu}{2,}+(?![\p{L}\p{M}])"),
+        "stuttered": count(r"(\S++)(?=\s++\1(?!\S))"),
         "people": named(PEOPLE),
         "contempt": named(CONTEMPT),
     }
@@ -134,7 +136,7 @@ def _fit(rows: pd.DataFrame, chance: np.ndarray, weight: np.ndarray, steps: int
 def train(documents: DataFrame) -> dict[str, np.ndarray]:
     """A linear scorer per trait.
 
-    The rules' error rates come from all documents, the scorers' weights from at most
+    The rules' error rates come from all documents, the scorers' weights from about
     SAMPLE documents for each combination of traits, drawn by hash and weighted back to
     their true number.
     """
@@ -144,10 +146,10 @@ def train(documents: DataFrame) -> dict[str, np.ndarray]:
         return {trait: np.zeros(FEATURES + 1, np.float32) for trait in RULES}
     chances = {trait: estimate_labels(patterns.groupby(trait)["n"].sum().to_dict(), len(rules)) for trait, rules in RULES.items()}
     likely = [F.col(trait).isin([p for p, chance in chances[trait].items() if chance >= 0.5]) for trait in RULES]
-    drawn = Window.partitionBy("kind").orderBy(F.xxhash64("doc_id", "version"), "doc_id")
     kinds = fired.withColumn("kind", F.concat(*(side.cast("string") for side in likely)))
     sizes = {row["kind"]: row["count"] for row in kinds.groupBy("kind").count().collect()}
-    sample = stored(kinds.withColumn("rank", F.row_number().over(drawn)).filter(F.col("rank") <= SAMPLE).drop("rank"), "scorer-sample")
+    share = reduce(lambda rest, kind: F.when(F.col("kind") == kind, SAMPLE / sizes[kind]).otherwise(rest), sizes, F.lit(1.0))
+    sample = stored(kinds.filter(uniform(F.lit(5), F.col("doc_id"), F.col("version")) < share).distinct(), "scorer-sample")
     texts = documents.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("version"), F.coalesce("text", F.lit("")).alias("text"))
     chosen = texts.join(F.broadcast(sample), ["doc_id", "version"]).select("kind", *RULES, "text")
     rows = chosen.mapInPandas(_vectors, "kind string, junk int, toxic int, slots array<int>, shares array<float>").toPandas()
@@ -180,7 +182,16 @@ def classify_quality(documents: DataFrame, scorers: dict[str, np.ndarray]) -> Da
     return scored.select("doc_id", ((F.col("junk") < 0.5) & (F.col("toxic") < 0.5)).alias("kept"), "junk", "toxic", "version")
 
 
+def _filter(scorers: dict[str, np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pd.DataFrame({"text": batch["text"].to_pandas().fillna("")})
+            (scores,) = _score(scorers)(iter([texts]))
+            yield batch.filter(pa.array((scores < 0.5).all(axis=1)))
+
+    return run
+
+
 def keep_good(documents: DataFrame, scorers: dict[str, np.ndarray]) -> DataFrame:
-    """The documents that the classifier keeps, with all their columns."""
-    rejected = stored(classify_quality(documents, scorers).filter("not kept").select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct(), "rejected")
-    return documents.join(rejected, documents["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_version")), "left_anti")
+    """The documents that `classify_quality` keeps, with all their columns."""
+    return documents.mapInArrow(_filter(scorers), documents.schema)
