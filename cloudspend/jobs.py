@@ -30,7 +30,7 @@ from cloudspend.schemas import (
 from cloudspend.session import run_folder
 from cloudspend.streaming import ingest as streams
 from cloudspend.sources import price_sheets
-from cloudspend.sources.landed import Landing
+from cloudspend.sources.landed import Landing, table_path
 
 ALL = None  # every landed month open
 
@@ -482,7 +482,8 @@ def recent_history_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stream_source(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return streams.read_landed_stream(spark, root, table, f"{table}.parquet")
+    # As a glob, the path names the table's file or, where it is a folder, the files in it.
+    return streams.read_landed_stream(spark, table_path(root, f"{{{table}}}"), table)
 
 
 def stream_ingest_aws_bill_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -502,7 +503,7 @@ def stream_ingest_azure_usage(spark: SparkSession, root: str) -> DataFrame:
     streams.await_all(
         streams.ingest_azure_usage(
             _stream_source(spark, root, "azure_usage_lines"),
-            Landing(spark, root).azure_price_sheets,
+            lambda: Landing(spark, root).azure_price_sheets,
             f"{out}/history",
             f"{out}/state",
             f"{out}/rejects",

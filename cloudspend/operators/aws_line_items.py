@@ -96,9 +96,9 @@ def load_aws_line_items(bill_lines: DataFrame, as_of: str | dt.date, months: int
 
 
 def aws_line_rejects(bill_lines: DataFrame, as_of: str | dt.date, months: int | None = 2) -> DataFrame:
-    """Malformed lines of the open months, set aside with file, line number and text."""
+    """Malformed lines of the open months, set aside with file, line number, text and month."""
     lines = aws_lines(open_bill_lines(bill_lines, as_of, months))
-    return malformed_lines(lines).select("feed", "line_id", "object_key", "line_no", F.col("line").alias("raw_line"))
+    return malformed_lines(lines).select("feed", "line_id", "object_key", "line_no", F.col("line").alias("raw_line"), month_key_to_date(F.col("month_key"), "yyyy-MM").alias("report_date"))
 
 
 def filter_open(df: DataFrame, as_of: str | dt.date, months: int | None) -> DataFrame:

@@ -210,4 +210,4 @@ LOAD_AZURE_USAGE_SQL = azure_usage_sql(["11-2024", "12-2024"])
 def azure_line_rejects(usage_lines: DataFrame, as_of: str | dt.date, months: int | None = 2) -> DataFrame:
     """Malformed lines of the open months (title lines excluded), text unchanged."""
     lines = azure_lines(open_usage_lines(usage_lines, as_of, months))
-    return malformed_lines(lines).select("feed", "line_id", "object_key", "line_no", F.col("line").alias("raw_line"))
+    return malformed_lines(lines).select("feed", "line_id", "object_key", "line_no", F.col("line").alias("raw_line"), month_key_to_date(F.col("month_key"), "MM-yyyy").alias("report_date"))

@@ -179,27 +179,13 @@ def aws_feed_overlap_keys(aws_items: DataFrame, aws_daily: DataFrame) -> DataFra
 
 
 def cost_by_engagement(staging: DataFrame) -> DataFrame:
-    """Exact totals per report_date, engagement, provider and currency."""
-    return staging.groupBy("report_date", "engagement", "provider", "currency").agg(
-        F.sum("cost").cast("decimal(38,10)").alias("total_cost")
-    )
-
-
-def build_engagement_report(
-    aws_items: DataFrame | None,
-    aws_daily: DataFrame | None,
-    azure: DataFrame | None,
-    mapping: DataFrame,
-    azure_currency: str = DEFAULT_AZURE_CURRENCY,
-) -> DataFrame:
-    """The engagement cost report; fails when an account-month is in both AWS feeds.
+    """The report's totals of staging rows; fails when an account-month is in both AWS feeds.
 
     Staging rows are first summed per account and data source. A window over each
     account-month of that small aggregate (a few rows each) flags keys that both AWS
     feeds carry, and the final totals raise if any flag is set, so the check rides
-    in the same plan and each feed is scanned and parsed once.
+    in the same plan and each feed is scanned once.
     """
-    staging = staging_rows(aws_items, aws_daily, azure, mapping, azure_currency)
     fine = staging.groupBy("report_date", "engagement", "provider", "currency", "account_key", "data_source").agg(
         F.sum("cost").alias("cost")
     )
@@ -221,3 +207,14 @@ def build_engagement_report(
         .otherwise(F.col("total_cost"))
         .alias("total_cost"),
     )
+
+
+def build_engagement_report(
+    aws_items: DataFrame | None,
+    aws_daily: DataFrame | None,
+    azure: DataFrame | None,
+    mapping: DataFrame,
+    azure_currency: str = DEFAULT_AZURE_CURRENCY,
+) -> DataFrame:
+    """The engagement cost report of loaded feed rows."""
+    return cost_by_engagement(staging_rows(aws_items, aws_daily, azure, mapping, azure_currency))

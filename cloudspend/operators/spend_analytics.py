@@ -9,13 +9,14 @@ only ever see one row per account, service or day, never raw cost rows.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloudspend.functions.periods import as_date, shift_month
 
-from cloudspend.operators.report import staging_sql
+from cloudspend.operators.report import cost_by_engagement, staging_sql
 
 SUM = "decimal(38,10)"
 GROUP = ["report_date", "engagement", "provider", "currency"]
@@ -140,8 +141,9 @@ def unmapped_spend(staging: DataFrame) -> DataFrame:
 def engagement_spend_by_account(staging: DataFrame) -> DataFrame:
     """Each engagement's monthly spend by account, with the account's share of the total."""
     per_account = staging.groupBy(*GROUP, "account_key").agg(_total())
-    total = Window.partitionBy(*GROUP)
-    return per_account.withColumn("engagement_total", F.sum("cost").over(total).cast(SUM)).withColumn(
+    totals = per_account.groupBy(*(F.col(key).alias(f"_{key}") for key in GROUP)).agg(_total("cost", "engagement_total"))
+    same = reduce(Column.__and__, (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in GROUP))
+    return per_account.join(totals, same).withColumn(
         "share",
         F.when(
             F.col("cost").isNotNull() & (F.col("engagement_total") != 0),
@@ -151,9 +153,13 @@ def engagement_spend_by_account(staging: DataFrame) -> DataFrame:
 
 
 def engagement_cumulative_spend(staging: DataFrame) -> DataFrame:
-    """Monthly and running spend per engagement and currency across providers."""
-    monthly = staging.groupBy("report_date", "engagement", "currency").agg(
-        F.coalesce(F.sum("cost"), F.lit(0)).cast(SUM).alias("cost")
+    """Monthly and running spend per engagement and currency across providers.
+
+    The months are those of the engagement report, so an account that both AWS feeds
+    carry in one month fails the job here as well.
+    """
+    monthly = cost_by_engagement(staging).groupBy("report_date", "engagement", "currency").agg(
+        F.coalesce(F.sum("total_cost"), F.lit(0)).cast(SUM).alias("cost")
     )
     running = (
         Window.partitionBy("engagement", "currency")
@@ -405,7 +411,9 @@ def month_end_spend_forecast(staging: DataFrame, as_of: str | dt.date, history_m
             F.count(F.lit(1)).alias("history_months"),
         )
     )
-    out = current.join(history, keys, "full")
+    past = history.withColumnsRenamed({key: f"_{key}" for key in keys})
+    same = reduce(Column.__and__, (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys))
+    out = current.join(past, same, "full").withColumns({key: F.coalesce(key, f"_{key}") for key in keys})
     run_rate = F.col("spend_to_date").cast("double") / F.lit(elapsed)
     rate = (
         F.when(F.col("spend_to_date").isNull(), F.col("_hist_rate"))

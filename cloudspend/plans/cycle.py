@@ -78,7 +78,7 @@ def create_warehouse(
         t.ensure_table(spark, wh.staging, STAGING_DDL)
         t.ensure_table(spark, wh.report, REPORT_DDL)
         t.ensure_table(spark, f"{wh.report}_stage", REPORT_DDL)
-    t.ensure_table(spark, wh.rejects, "feed string, line_id bigint, object_key string, line_no int, raw_line string", False)
+    t.ensure_table(spark, wh.rejects, "feed string, line_id bigint, object_key string, line_no int, raw_line string, report_date date")
     return wh
 
 
@@ -138,10 +138,9 @@ def consolidate(
     replaced and older report months are kept. Returns the new report rows.
     """
     spark = inputs.bill_lines.sparkSession
-    args = (feeds["aws_line_items"], feeds["aws_daily_cost"], feeds["azure_usage"], inputs.engagement_map, azure_currency)
-    t.overwrite_table(report_ops.staging_rows(*args), wh.staging)
-    report = report_ops.build_engagement_report(*args)
-    t.overwrite_table(report, f"{wh.report}_stage")
+    loaded = (feeds["aws_line_items"], feeds["aws_daily_cost"], feeds["azure_usage"])
+    t.overwrite_table(report_ops.staging_rows(*loaded, inputs.engagement_map, azure_currency), wh.staging)
+    t.overwrite_table(report_ops.cost_by_engagement(spark.table(wh.staging)), f"{wh.report}_stage")
     fresh = spark.table(f"{wh.report}_stage")
     t.overwrite_partitions(fresh, wh.report)
     return fresh.select(*REPORT_COLUMNS)
@@ -202,8 +201,10 @@ def monthly_refresh_cycle(
     """
     spark = inputs.bill_lines.sparkSession
     clear_reload_window(spark, wh, as_of, months)
-    t.truncate_tables(spark, [wh.rejects])
+    t.delete_open_periods(spark, wh.rejects, as_of, months)
     loaded = {feed: load_feed(wh, inputs, feed, as_of, months) for feed in FEEDS}
+    # open months without any row left must leave the report too
+    t.delete_open_periods(spark, wh.report, as_of, months)
     consolidate(wh, inputs, loaded, azure_currency)
     window = open_months(as_of, months)
     return spark.table(wh.report).filter(F.col("report_date").isin(*window)).select(*REPORT_COLUMNS)

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cloudspend.functions.periods import open_months, refresh_cutoff
 
@@ -147,11 +148,14 @@ def refresh_window(df: DataFrame, tables: FeedTables, as_of: str | dt.date, mont
     partitions of the history; (3) history partitions from the first open month on
     that the stage lacks are dropped; (4) the recent table is replaced by the stage.
     A run stopped anywhere and rerun ends in the same tables, and running twice
-    equals running once.
+    equals running once. A row dated before the window, or not at all, fails the
+    refresh before the history is touched.
     """
     spark = df.sparkSession
     first = open_months(as_of, months)[0]
-    overwrite_table(df.filter(df[PARTITION] >= first), tables.stage)
+    outside = F.raise_error(F.concat(F.lit("row outside the refresh window: report_date "), F.coalesce(F.col(PARTITION).cast("string"), F.lit("null"))))
+    checked = F.when(F.col(PARTITION) >= F.lit(first), F.col(PARTITION)).otherwise(outside.cast("date"))
+    overwrite_table(df.withColumn(PARTITION, checked), tables.stage)
     fresh = spark.table(tables.stage)
     overwrite_partitions(fresh, tables.history)
     keep = set(partition_dates(spark, tables.stage))

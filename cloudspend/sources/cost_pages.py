@@ -21,10 +21,13 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 def flatten_cost_groups(pages: DataFrame) -> DataFrame:
     """One row per group of each time bucket; a bucket without groups gives no row.
 
+    A body that is no cost response (cut off, or an error message) fails the job.
     Output: the page's columns except body, plus bucket_start, bucket_end, keys and metrics.
     """
     keep = [c for c in pages.columns if c != "body"]
-    buckets = pages.select(*keep, F.explode(F.from_json("body", RESPONSE_SCHEMA).getField("results_by_time")).alias("b"))
+    results = F.from_json("body", RESPONSE_SCHEMA, {"mode": "FAILFAST"}).getField("results_by_time")
+    unreadable = F.raise_error(F.concat(F.lit("not a cost response: "), F.coalesce(F.left("body", F.lit(200)), F.lit("null"))))
+    buckets = pages.select(*keep, F.explode(F.coalesce(results, unreadable)).alias("b"))
     return buckets.select(
         *keep,
         F.col("b.time_period.start").alias("bucket_start"),

@@ -11,6 +11,7 @@ preamble) are recomputed from all lines seen so far for the months a batch touch
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from cloudspend.operators.azure_usage import (
     project_azure_usage,
     skip_leading_records,
 )
+from cloudspend.operators.line_audit import count_lines
 from cloudspend.schemas import AWS_DAILY_COST_COLUMNS, AZURE_USAGE_FIELDS
 from cloudspend.sources.cost_pages import flatten_cost_groups
 from cloudspend.sources.export_lines import aws_lines, azure_lines, malformed_lines, well_formed_records
@@ -32,6 +34,9 @@ from cloudspend.sources.landed import SCHEMAS
 from cloudspend.sources.price_sheets import part_number_index, price_sheet_entries
 
 
+RECORD_STATE = "line_id bigint, enrollment string, object_key string, line_no int, month_key string, line string, _batch bigint"
+
+
 def read_landed_stream(spark: SparkSession, source_dir: str, table: str, glob: str | None = None) -> DataFrame:
     """A landed table read as a stream of new files below `source_dir`.
 
@@ -124,10 +129,8 @@ def stream_reject_monitor(
 
     Azure title lines are not counted. Malformed lines also stream to `rejects`.
     """
+    per_file = count_lines(bill_lines, usage_lines)
     lines = aws_lines(bill_lines).unionByName(azure_lines(usage_lines))
-    per_file = lines.groupBy("feed", "object_key").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(~is_well_formed(F.col("line"))).alias("malformed")
-    )
     counter = per_file.writeStream.outputMode("complete").option("checkpointLocation", f"{checkpoint}/counts")
     bad = malformed_lines(lines).select("feed", "line_id", "object_key", "line_no", F.col("line").alias("raw_line"))
     return [
@@ -138,7 +141,7 @@ def stream_reject_monitor(
 
 def ingest_azure_usage(
     lines: DataFrame,
-    price_sheets: DataFrame,
+    price_sheets: DataFrame | Callable[[], DataFrame],
     history: str,
     state: str,
     rejects: str,
@@ -153,7 +156,8 @@ def ingest_azure_usage(
     `state`, (2) sets its malformed lines aside, and (3) rebuilds the history
     partitions of the months it touched from all stored records of those months.
     Each step overwrites what a replay of the same batch would write, so restarts
-    neither lose nor double rows.
+    neither lose nor double rows. Give `price_sheets` as a function to read the sheets
+    anew for each batch, so that sheets landing while the stream runs are found.
     """
     spark = lines.sparkSession
 
@@ -180,12 +184,13 @@ def ingest_azure_usage(
         touched = [r[0] for r in batch.select("usage_month").distinct().collect()]
         if not touched:
             return
-        stored = spark.read.parquet(state).filter(F.col("month_key").isin(*touched)).dropDuplicates(["line_id"])
+        stored = spark.read.schema(RECORD_STATE).parquet(state).filter(F.col("month_key").isin(*touched)).dropDuplicates(["line_id"])
         records = well_formed_records(stored).filter(leading_field(F.col("line"), 0).isNotNull())
         files = stored.select("object_key").distinct().count()
         usage = project_azure_usage(skip_leading_records(records, skip_records, files))
         periods = [dt.datetime.strptime(m, "%m-%Y").strftime("%Y%m") for m in touched]
-        index = part_number_index(price_sheet_entries(price_sheets.filter(F.col("billing_period").isin(*periods))))
+        sheets = price_sheets() if callable(price_sheets) else price_sheets
+        index = part_number_index(price_sheet_entries(sheets.filter(F.col("billing_period").isin(*periods))))
         rows = lookup_part_number(usage, index).select(
             "line_id",
             *[name for _, name in AZURE_USAGE_FIELDS],
