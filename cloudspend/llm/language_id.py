@@ -79,7 +79,8 @@ def _bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             part = batch.iloc[start : start + BLOCK]
             for lang, vector in zip(part["lang"], profiles(list(part["letters"]))):
                 sums[lang] = sums.get(lang, 0) + vector
-    yield pd.DataFrame({"lang": list(sums), "vector": [v.astype(float) for v in sums.values()]})
+    if sums:
+        yield pd.DataFrame({"lang": list(sums), "vector": [v.astype(float) for v in sums.values()]})
 
 
 def learn_languages(documents: DataFrame) -> dict[str, np.ndarray]:

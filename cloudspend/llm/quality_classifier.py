@@ -121,7 +121,7 @@ def _vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _fit(rows: pd.DataFrame, chance: np.ndarray, weight: np.ndarray, steps: int = 150) -> np.ndarray:
     """Weights (the last is the intercept) of a logistic regression on chances, by Adam."""
-    slots, shares = np.concatenate(rows["slots"].to_list()), np.concatenate(rows["shares"].to_list())
+    slots, shares = np.concatenate(rows["slots"].to_list()).astype(int), np.concatenate(rows["shares"].to_list())
     row = np.repeat(np.arange(len(rows)), rows["slots"].map(len))
     w, mean, square = (np.zeros(FEATURES + 1) for _ in range(3))
     for step in range(1, steps + 1):
@@ -142,8 +142,9 @@ def train(documents: DataFrame) -> dict[str, np.ndarray]:
     """
     fired = stored(fired_rules(documents).select("doc_id", F.xxhash64("text").alias("version"), *RULES), "fired-rules")
     patterns = fired.groupBy(*RULES).agg(F.count(F.lit(1)).alias("n")).toPandas()
+    untaught = {trait: np.zeros(FEATURES + 1, np.float32) for trait in RULES}
     if patterns.empty:
-        return {trait: np.zeros(FEATURES + 1, np.float32) for trait in RULES}
+        return untaught
     chances = {trait: estimate_labels(patterns.groupby(trait)["n"].sum().to_dict(), len(rules)) for trait, rules in RULES.items()}
     likely = [F.col(trait).isin([p for p, chance in chances[trait].items() if chance >= 0.5]) for trait in RULES]
     kinds = fired.withColumn("kind", F.concat(*(side.cast("string") for side in likely)))
@@ -153,6 +154,8 @@ def train(documents: DataFrame) -> dict[str, np.ndarray]:
     texts = documents.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("version"), F.coalesce("text", F.lit("")).alias("text"))
     chosen = texts.join(F.broadcast(sample), ["doc_id", "version"]).select("kind", *RULES, "text")
     rows = chosen.mapInPandas(_vectors, "kind string, junk int, toxic int, slots array<int>, shares array<float>").toPandas()
+    if rows.empty:
+        return untaught
     weight = rows["kind"].map(sizes) / rows.groupby("kind")["kind"].transform("size")
     weight = (weight / weight.sum()).to_numpy(float)
     return {trait: _fit(rows, rows[trait].map(chances[trait]).to_numpy(float), weight) for trait in RULES}
