@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloudspend.llm.text import WHITE_SPACE, numbered, stored
+from cloudspend.llm.text import numbered, stored
 
 MEAN_LINES = 2
-LONG_LINE_WORDS = 25
-MIN_WORDS = 15
+# In characters: lines from this length on are chunks of their own, shorter chunks are never removed.
+LONG_LINE = 150
+MIN_CHUNK = 80
 
 
 def _chunks(lines: Column, ends: Column) -> Column:
@@ -24,10 +25,6 @@ def _chunks(lines: Column, ends: Column) -> Column:
     return F.transform(ends, lambda end, i: F.array_join(F.slice(lines, start(i) + 1, end - start(i) + 1), "\n"))
 
 
-def word_count(text: Column) -> Column:
-    return F.size(F.regexp_extract_all(text, F.lit(f"(?:^|(?<=[{WHITE_SPACE}]))[^{WHITE_SPACE}]"), F.lit(0)))
-
-
 def with_chunks(documents: DataFrame) -> DataFrame:
     """doc_id, version and `chunks`; joined by line breaks the chunks give the text again."""
     lines, long = F.col("_lines"), F.col("_long")
@@ -41,7 +38,7 @@ def with_chunks(documents: DataFrame) -> DataFrame:
     )
     return (
         documents.select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("_lines"))
-        .withColumn("_long", F.transform(lines, lambda line: word_count(line) >= LONG_LINE_WORDS))
+        .withColumn("_long", F.transform(lines, lambda line: F.length(line) >= LONG_LINE))
         .withColumn("_ends", F.filter(F.sequence(F.lit(0), F.size(lines) - 1), cut))
         .select("doc_id", "version", _chunks(lines, F.col("_ends")).alias("chunks"))
     )
@@ -54,7 +51,7 @@ def repeated_chunks(documents: DataFrame) -> DataFrame:
     first, so only the text of chunks whose hash repeats is shuffled.
     """
     rows = with_chunks(documents).select("doc_id", "version", numbered("chunks", "number", "chunk"))
-    sized = rows.filter(word_count(F.col("chunk")) >= MIN_WORDS).withColumn("hash", F.xxhash64("chunk"))
+    sized = rows.filter(F.length("chunk") >= MIN_CHUNK).withColumn("hash", F.xxhash64("chunk"))
     places = stored(sized.select("doc_id", "version", "number", "hash", "chunk"), "line-chunks")
     counts = places.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
     candidates = stored(places.join(counts, "hash", "left_semi"), "repeated-chunks")
