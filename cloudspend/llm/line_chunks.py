@@ -1,9 +1,9 @@
-"""Removal of passages that many documents share, by content-defined chunks of lines.
+"""Removal of passages that many documents share, by overlapping chunks of lines.
 
-A text is cut into chunks of whole lines. Where it is cut depends only on the lines at
-the cut, through a hash rolling over two line hashes, so the same passage is cut alike
-wherever it stands. Long lines are chunks of their own. Chunks found more than once in
-the corpus are compared byte by byte, and all but the first are removed.
+A chunk is the shortest run of whole lines that starts, or ends, at a given line and has
+MIN_CHUNK characters. Every line starts one and ends one, so chunks depend on nothing
+outside them, and those inside a passage of at least MIN_CHUNK characters cover all of
+its lines. Lines of a chunk that an earlier place has are removed.
 """
 
 from __future__ import annotations
@@ -11,71 +11,80 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloudspend.llm.text import numbered, stored
+from cloudspend.llm.text import numbered, once, stored
 
-MEAN_LINES = 2
-# In characters: lines from this length on are chunks of their own, shorter chunks are never removed.
-LONG_LINE = 150
+# In characters, line breaks between the lines included.
 MIN_CHUNK = 80
 
+# Each match takes one line; its group is the chunk that starts there.
+CHUNK = rf"(?=([\s\S]{{{MIN_CHUNK}}}[^\n]*))[^\n]*\n?"
+# The same with an empty group for lines that are chunks of their own.
+CHUNK_OF_SHORT_LINES = rf"(?:(?=[^\n]{{{MIN_CHUNK}}})|(?=([\s\S]{{{MIN_CHUNK}}}[^\n]*)))[^\n]*\n?"
 
-def _chunks(lines: Column, ends: Column) -> Column:
-    """The chunks, each a string of whole lines, that end at the given line numbers."""
-    start = lambda i: F.when(i > 0, F.get(ends, F.greatest(i - 1, F.lit(0))) + 1).otherwise(0)
-    return F.transform(ends, lambda end, i: F.array_join(F.slice(lines, start(i) + 1, end - start(i) + 1), "\n"))
 
+def _line_breaks(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit("")))
 
-def with_chunks(documents: DataFrame) -> DataFrame:
-    """doc_id, version and `chunks`; joined by line breaks the chunks give the text again."""
-    lines, long = F.col("_lines"), F.col("_long")
-    at = lambda array, i: F.get(array, i)
-    rolled = lambda i: F.xxhash64(at(lines, i - 1), at(lines, i))
-    cut = lambda i: (
-        (i == F.size(lines) - 1)
-        | at(long, i)
-        | F.coalesce(at(long, i + 1), F.lit(False))
-        | ((i > 0) & (F.pmod(rolled(F.greatest(i, F.lit(1))), F.lit(MEAN_LINES)) == 0))
-    )
-    return (
-        documents.select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("_lines"))
-        .withColumn("_long", F.transform(lines, lambda line: F.length(line) >= LONG_LINE))
-        .withColumn("_ends", F.filter(F.sequence(F.lit(0), F.size(lines) - 1), cut))
-        .select("doc_id", "version", _chunks(lines, F.col("_ends")).alias("chunks"))
-    )
+
+def line_chunks(documents: DataFrame) -> DataFrame:
+    """doc_id, version, first and last line number and digest of every chunk.
+
+    Chunks that end at a line are found in the reversed text, and only compared with
+    each other. A line of MIN_CHUNK characters is one chunk, not two.
+    """
+    text, last = F.col("text"), F.col("_last")
+    texts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text", _line_breaks(text).alias("_last"))
+
+    def chunks(text: Column, pattern: str) -> DataFrame:
+        found = F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
+        rows = texts.select("doc_id", "version", "_last", numbered(found, "number", "chunk")).filter("chunk != ''")
+        return rows.select("*", _line_breaks(F.col("chunk")).alias("more"), F.unhex(F.sha2("chunk", 256)).alias("digest"))
+
+    number, more = F.col("number"), F.col("more")
+    starting = chunks(text, CHUNK).select("doc_id", "version", number.alias("first"), (number + more).alias("last"), "digest")
+    ending = chunks(F.reverse(text), CHUNK_OF_SHORT_LINES)
+    ending = ending.select("doc_id", "version", (last - number - more).alias("first"), (last - number).alias("last"), "digest")
+    return starting.unionByName(ending)
 
 
 def repeated_chunks(documents: DataFrame) -> DataFrame:
-    """doc_id, version and chunk number of every chunk that an earlier place has, byte for byte.
+    """doc_id, version, first and last line number of every chunk that an earlier place has.
 
-    Earlier means a smaller doc_id, then a smaller chunk number. Hashes are counted
-    first, so only the text of chunks whose hash repeats is shuffled.
+    Earlier means a smaller doc_id, then a smaller line number. A chunk that overlaps its
+    earliest place doesn't count, so of a line repeated over and over one chunk stays.
     """
-    rows = with_chunks(documents).select("doc_id", "version", numbered("chunks", "number", "chunk"))
-    sized = rows.filter(F.length("chunk") >= MIN_CHUNK).withColumn("hash", F.xxhash64("chunk"))
-    places = stored(sized.select("doc_id", "version", "number", "hash", "chunk"), "line-chunks")
-    counts = places.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
-    candidates = stored(places.join(counts, "hash", "left_semi"), "repeated-chunks")
-    place = F.struct("doc_id", "version", "number")
-    first = candidates.groupBy("hash", "chunk").agg(F.min(place).alias("first"))
-    return candidates.join(first, ["hash", "chunk"]).filter(place > F.col("first")).select("doc_id", "version", "number")
+    places = stored(line_chunks(documents), "line-chunks")
+    place = F.struct("doc_id", "version", "first", "last")
+    earliest = places.groupBy("digest").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
+    earliest = stored(earliest.filter("earliest != latest").select("digest", "earliest"), "repeated-chunks")
+    same = F.col("doc_id").eqNullSafe(F.col("earliest.doc_id")) & (F.col("version") == F.col("earliest.version"))
+    later = ~same | (F.col("first") > F.col("earliest.last"))
+    return places.join(earliest, "digest").filter((place > F.col("earliest")) & later).select("doc_id", "version", "first", "last")
 
 
 def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
     """doc_id, text without repeated chunks, n_chunks and n_removed; one row per document.
 
-    A null text stays null with no chunks. Rows repeated under one doc_id with one text
-    are the same document and keep the same chunks. Other columns are ignored.
+    n_chunks counts the lines of the text and n_removed those of them that were removed.
+    A null text stays null with no lines. Rows repeated under one doc_id with one text
+    are the same document and keep the same lines. Other columns are ignored.
     """
-    removed = repeated_chunks(documents).distinct().groupBy("doc_id", "version").agg(F.collect_list("number").alias("removed"))
-    removed = stored(removed, "removed-chunks")
-    kept = F.filter("chunks", lambda chunk, i: ~F.coalesce(F.array_contains("removed", i), F.lit(False)))
+    removed = repeated_chunks(documents).distinct().groupBy("doc_id", "version")
+    removed = stored(removed.agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("removed")), "removed-chunks")
+    # Chunks sorted by their first line are sorted by their last line too.
+    after = lambda i: F.coalesce(F.when(i > 0, F.get("removed", i - 1)["last"]) + 1, F.lit(0))
+    between = lambda lines: F.transform("removed", lambda chunk, i: F.slice(lines, after(i) + 1, F.greatest(chunk["first"] - after(i), F.lit(0))))
+    rest = lambda lines: F.slice(lines, after(F.size("removed")) + 1, F.size(lines))
+    kept = once(F.split("text", "\n"), lambda lines: F.concat(F.flatten(between(lines)), rest(lines)))
+    n_lines = _line_breaks(F.col("text")) + 1
     return (
-        with_chunks(documents)
+        documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
         .join(removed, ["doc_id", "version"], "left")
+        .withColumn("_kept", F.when(F.col("removed").isNotNull(), kept))
         .select(
             "doc_id",
-            F.array_join(kept, "\n").alias("text"),
-            F.coalesce(F.size("chunks"), F.lit(0)).alias("n_chunks"),
-            F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
+            F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n")).alias("text"),
+            F.coalesce(n_lines, F.lit(0)).alias("n_chunks"),
+            F.when(F.col("_kept").isNull(), 0).otherwise(n_lines - F.size("_kept")).alias("n_removed"),
         )
     )

@@ -13,7 +13,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import corpus_pipeline
-from cloudspend.llm import benchmark_leaks, jobs, mixing, near_copies, quality_rules
+from cloudspend.llm import benchmark_leaks, jobs, licenses, line_chunks, mixing, near_copies, quality_rules
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # Names that the operators use for columns of their own.
@@ -154,6 +154,20 @@ def test_shared_passage_stays_in_its_first_document_only(spark, root):
     assert found[210] == corpus()[210] and found[211] == "Other head."
 
 
+def test_shared_passages_of_short_lines_go_whole(spark):
+    rng = random.Random(5)
+    line = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passages = [[line(30) for _ in range(60)], [line(100) for _ in range(4)], [line(50), line(10), "", line(50)], [line(75), line(4)]]
+    texts = {}
+    for i, passage in enumerate(passages):
+        texts[2 * i], texts[2 * i + 1] = ("\n".join([line(20), *passage, line(20)]) for _ in range(2))
+    short = [line(30), line(30)]
+    texts |= {10: "\n".join([line(9), *short, line(9)]), 11: "\n".join([line(9), *short, line(9)]), 12: "\n".join(["again and"] * 60)}
+    found = line_chunks.remove_repeated_chunks(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"))
+    expected = {i: text if i % 2 == 0 or i > 7 else "\n".join(text.split("\n")[:: text.count("\n")]) for i, text in texts.items()}
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == expected | {12: "\n".join(["again and"] * 9)}
+
+
 def test_changed_names_and_numbers_are_a_leak(spark):
     item = "A farmer named Anna sells 12 apples to Peter and then Anna buys 5 km of rope for the fence around the old barn"
     texts = [item, item.replace("Anna", "Maria").replace("12", "77"), item.replace("Anna", "Maria", 1), prose(random.Random(1), 80)]
