@@ -1,7 +1,7 @@
 """License scan: ordered signature rules over the words of a text.
 
-A cheap test for words of the license vocabulary decides whether a text is looked at
-further. Its words are then joined by single spaces, so that rules need not care about
+A cheap test for words that start with a keyword of the rules decides whether a text is
+looked at further. Its words are then joined by single spaces, so that rules need not care about
 line breaks and punctuation, and each rule whose keyword occurs is matched. Where
 detections overlap, one that lies inside a detection of higher priority, or inside a
 longer one of equal priority, is dropped: "GNU Lesser General Public License" is not
@@ -21,7 +21,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Phrases that are counted wherever their words stand side by side, and their labels.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# label, keyword that must occur, names of the license as patterns over spaced words.
+# label, keyword that must start a word, names of the license as patterns over spaced words.
 LICENSES = [
     ("apache-2.0", "apache", r"apache(?: software)? licen[cs]e(?: version)? 2(?: 0)?|apache 2(?: 0)?(?: licen[cs]e)?"),
     ("apache-1.1", "apache", r"apache(?: software)? licen[cs]e(?: version)? 1 1|apache 1 1"),
@@ -69,7 +69,8 @@ REFERENCES = [
 # The name on its own.
 NAMED = ("{}", 1, 0.6)
 
-VOCABULARY = r"(?i)licen[cs]|gpl|cc0|cddl|creative commons|wtfpl"
+# Base phrases have words that are keywords too.
+VOCABULARY = rf"(?i)(?<!{WORD})(?:{'|'.join(sorted({keyword for _, keyword, _ in LICENSES}))})"
 
 
 def signature_rules() -> list[tuple[str, str, str, int, float]]:
@@ -183,7 +184,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     starts = {phrase: _phrase_starts(words, phrase) for phrase in BASE_PHRASES}
     placed = (
         counted.withColumn("_spaced", F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" ")))
-        .withColumn("_rules", F.when(spaced.isNotNull(), F.filter(_rule_table(), lambda rule: F.contains(spaced, rule["keyword"]))))
+        .withColumn("_rules", F.when(spaced.isNotNull(), F.filter(_rule_table(), lambda rule: F.contains(spaced, F.concat(F.lit(" "), rule["keyword"])))))
         .withColumn("_starts", F.struct(*(at.alias(BASE_PHRASES[phrase]) for phrase, at in starts.items())))
         .withColumn("_found", F.when(F.size("_rules") > 0, _unsuppressed(_detections(spaced, F.col("_rules")))))
     )

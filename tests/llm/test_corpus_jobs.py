@@ -137,6 +137,16 @@ def test_license_phrases(spark, root):
         assert row[1:6] == (len(words), len(at), min(places, default=None), max(places, default=None), ",".join(sorted({label for _, label in at})))
 
 
+def test_licenses_named_without_the_word_license(spark):
+    texts = {
+        "Released under Apache-2.0": "apache-2.0", "Distributed under the BSD-3-Clause terms": "bsd-3-clause", "Creative\nCommons Attribution 4.0": "cc-by",
+        "SPDX identifier: MIT": "mit", "(GPLv2)": "gpl-2.0", "He committed a general error": "",
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {list(texts)[r["doc_id"]]: r["labels"] for r in found} == texts
+    assert all(bool(r["labels"]) == (r["score"] > 0) for r in found)
+
+
 def test_archives_hold_every_page(spark, root):
     pages = {r["page_id"]: (r["html"] or "").encode() for r in spark.read.parquet(os.path.join(root, "pages.parquet")).collect()}
     first = {}
