@@ -2,7 +2,8 @@
 
 Texts are turned into templates: numbers, names and units of measure become typed
 placeholders, and case and punctuation are dropped. Windows of five template words are
-joined on their hash. A document leaks an item when it holds at least 0.8 of the item's
+joined on their hash, once with placeholders for names and once with the names as they are
+spelled, as a text in lower case does not show its names. A document leaks an item when it holds at least 0.8 of the item's
 windows and the placeholders were filled consistently: where the item repeats a name,
 the document repeats the name that stands for it.
 """
@@ -35,12 +36,12 @@ DOCUMENT, ITEM = ["doc_id", "version"], ["item_id", "item_version"]
 def template(text: Column) -> Column:
     """Words of the text with placeholders; as many as `slot_values` gives.
 
-    A name is a capitalised word that does not start a sentence.
+    A name is a capitalised word that does not start a sentence. It follows its placeholder.
     """
     text = F.regexp_replace(text, f"[{NAME}{NUMBER}{UNIT}]", "")
-    text = F.regexp_replace(text, r"\p{Lu}(?<=[^\s.!?:]\s\p{Lu})[\p{L}\p{M}'’-]*", NAME)
+    text = F.regexp_replace(text, r"\p{Lu}(?<=[^\s.!?:]\s\p{Lu})[\p{L}\p{M}'’-]*", f"{NAME}$0")
     text = F.regexp_replace(text, r"\p{Nd}+(?:[.,:/]\p{Nd}+)*", NUMBER)
-    text = F.regexp_replace(text, rf"({NUMBER}\s?)(?i:{UNITS.replace(' ', '|')})(?![\p{{L}}\p{{M}}])", f"$1{UNIT}")
+    text = F.regexp_replace(text, rf"({NUMBER}\s?){NAME}?(?i:{UNITS.replace(' ', '|')})(?![\p{{L}}\p{{M}}])", f"$1{UNIT}")
     return split_words(F.lower(F.regexp_replace(text, rf"[^\p{{L}}\p{{M}}{NAME}{NUMBER}{UNIT}\s]+", "")))
 
 
@@ -53,15 +54,24 @@ def _is_slot(word: Column) -> Column:
     return word.rlike(f"[{NAME}{NUMBER}{UNIT}]")
 
 
+def _with_windows(texts: DataFrame) -> DataFrame:
+    """Adds the hashes of the windows of `_words`: `_masked` without and `_spelled` with the names."""
+    name = lambda word: F.startswith(word, F.lit(NAME))
+    masked = F.transform("_words", lambda word: F.when(name(word), NAME).otherwise(word))
+    spelled = F.transform("_words", lambda word: F.when(name(word), F.substring(word, 2, 1 << 30)).otherwise(word))
+    texts = with_shingles(texts.withColumn("_names_masked", masked), "_names_masked", "_masked")
+    return with_shingles(texts.withColumn("_names_spelled", spelled), "_names_spelled", "_spelled")
+
+
 def _benchmark_items(benchmark: DataFrame) -> DataFrame:
     """Distinct items with the windows that count, the places of their slots and their words."""
     words = F.col("_words")
     literal = lambda i: F.size(F.filter(F.slice(words, i + 1, WINDOW), lambda word: ~_is_slot(word))) >= MIN_LITERAL
-    windows = F.transform("_hashes", lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
+    windows = F.transform("_masked", lambda h, i: F.struct(F.array_distinct(F.array(h, F.get("_spelled", i))).alias("hashes"), i.alias("at")))
     slots = F.filter(F.transform(words, lambda word, i: F.when(_is_slot(word), i)), lambda i: i.isNotNull())
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_version"), "text").distinct()
     return (
-        with_shingles(items.withColumn("_words", template(F.col("text"))), "_words", "_hashes")
+        _with_windows(items.withColumn("_words", template(F.col("text"))))
         .select(*ITEM, F.filter(windows, lambda w: literal(w["at"])).alias("windows"), slots.alias("slots"), slot_values(F.col("text")).alias("item_words"))
     )
 
@@ -72,11 +82,14 @@ def _alignments(documents: DataFrame, items: DataFrame) -> DataFrame:
     `shift` is the distance between the item's words and the document's words, and `at`
     are the item's windows found at that distance.
     """
-    wanted = items.select(*ITEM, F.size("windows").alias("n_windows"), F.explode("windows").alias("w")).select(*ITEM, "n_windows", "w.*")
+    wanted = items.select(*ITEM, F.size("windows").alias("n_windows"), F.explode("windows").alias("w")).select(*ITEM, "n_windows", "w.at", F.explode("w.hashes").alias("hash"))
     words = documents.select("doc_id", F.xxhash64("text").alias("version"), template(F.col("text")).alias("_words"))
-    places = with_shingles(words, "_words", "_hashes").select("doc_id", "version", numbered("_hashes", "place", "hash"))
+    # Windows without names have one hash, so the second half is mostly null.
+    hashes = F.concat("_masked", F.zip_with("_masked", "_spelled", lambda masked, spelled: F.when(masked != spelled, spelled)))
+    places = _with_windows(words).select("doc_id", "version", F.size("_masked").alias("n_places"), numbered(hashes, "number", "hash"))
+    place = F.col("number") % F.greatest("n_places", F.lit(1))
     found = places.join(bounded_broadcast(wanted, wanted.count()), "hash")
-    aligned = found.groupBy(*DOCUMENT, *ITEM, "n_windows", (F.col("place") - F.col("at")).alias("shift")).agg(F.collect_set("at").alias("at"))
+    aligned = found.groupBy(*DOCUMENT, *ITEM, "n_windows", (place - F.col("at")).alias("shift")).agg(F.collect_set("at").alias("at"))
     share = F.size(F.array_distinct(F.flatten(F.collect_list("at")))) / F.col("n_windows")
     return (
         aligned.groupBy(*DOCUMENT, *ITEM, "n_windows")

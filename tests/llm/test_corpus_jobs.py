@@ -186,6 +186,21 @@ def test_changed_names_and_numbers_are_a_leak(spark):
     assert sorted((r["doc_id"], r["item_id"], r["changed"]) for r in found) == [(0, 7, False), (1, 7, True)]
 
 
+def leaking(spark, item: str, texts: list[str]) -> dict[int, bool]:
+    """Which of the texts leak the item, and whether names or numbers were changed."""
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = benchmark_leaks.find_leaks(documents, spark.createDataFrame([(7, item)], "item_id bigint, text string"))
+    return {r["doc_id"]: r["changed"] for r in found.collect()}
+
+
+ITEM = "A farmer named Anna sells 12 apples to Peter and then Anna buys 5 km of rope for the fence around the old barn"
+
+
+def test_items_in_another_case_are_a_leak(spark):
+    texts = [ITEM.lower(), ITEM.upper(), ITEM.lower().replace("12", "77"), ITEM.lower().replace("rope for the fence", "wire to mend a wall")]
+    assert leaking(spark, ITEM, texts) == {0: False, 1: False, 2: True}
+
+
 def test_mixture_follows_the_weights(spark):
     documents = spark.range(6000).selectExpr("id AS doc_id", "'text' AS text", "if(id < 4000, 'large', 'small') AS source")
     mixed = mixing.mix_sources(documents, mixing.source_rates(documents, {"large": 1, "small": 3}))
