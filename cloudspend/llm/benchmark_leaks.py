@@ -77,7 +77,7 @@ def _benchmark_items(benchmark: DataFrame) -> DataFrame:
 
 
 def _alignments(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents holding enough of an item's windows, with the best alignment of the two.
+    """Documents holding enough of an item's windows, with all alignments of the two.
 
     `shift` is the distance between the item's words and the document's words, and `at`
     are the item's windows found at that distance.
@@ -90,12 +90,11 @@ def _alignments(documents: DataFrame, items: DataFrame) -> DataFrame:
     place = F.col("number") % F.greatest("n_places", F.lit(1))
     found = places.join(bounded_broadcast(wanted, wanted.count()), "hash")
     aligned = found.groupBy(*DOCUMENT, *ITEM, "n_windows", (place - F.col("at")).alias("shift")).agg(F.collect_set("at").alias("at"))
-    share = F.size(F.array_distinct(F.flatten(F.collect_list("at")))) / F.col("n_windows")
     return (
         aligned.groupBy(*DOCUMENT, *ITEM, "n_windows")
-        .agg(share.alias("share"), F.max(F.struct(F.size("at").alias("n"), "shift", "at")).alias("best"))
+        .agg(F.collect_list(F.struct("shift", "at")).alias("alignments"))
+        .withColumn("share", F.size(F.array_distinct(F.flatten("alignments.at"))) / F.col("n_windows"))
         .filter(F.col("share") >= MIN_SHARE)
-        .select(*DOCUMENT, *ITEM, "share", "best.shift", "best.at")
     )
 
 
@@ -109,19 +108,29 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = stored(_benchmark_items(benchmark), "benchmark-items")
     found = stored(_alignments(documents, items), "benchmark-matches")
-    covered = lambda k: F.exists("at", lambda start: (start <= k) & (k < start + WINDOW))
-    filled = lambda words: F.transform(
-        F.filter("slots", covered),
-        lambda k: F.struct(F.get("item_words", k).alias("item"), F.get(words, k + F.col("shift")).alias("doc")),
-    )
+    n_found = lambda alignment: F.size(alignment["at"])
+    # An item with words put in between has no alignment with all its windows; then the best ones count.
+    enough = F.least(F.col("n_windows") * MIN_SHARE, F.array_max(F.transform("alignments", n_found)))
+
+    def fillings(words: Column, alignment: Column) -> Column:
+        covered = lambda k: F.exists(alignment["at"], lambda start: (start <= k) & (k < start + WINDOW))
+        filled = lambda k: F.struct(F.get("item_words", k).alias("item"), F.get(words, k + alignment["shift"].cast("int")).alias("doc"))
+        return F.array_distinct(F.transform(F.filter("slots", covered), filled))
+
+    def consistent(words: Column) -> Column:
+        """For each alignment whose slots are filled consistently, whether a filling was changed."""
+        filled = F.transform(F.filter("alignments", lambda a: n_found(a) >= enough), lambda a: fillings(words, a))
+        same = F.filter(filled, lambda pairs: F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda f: f["item"]))))
+        return F.transform(same, lambda pairs: F.exists(pairs, lambda f: f["item"] != f["doc"]))
+
     texts = documents.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_version"), "text")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
     return (
         texts.join(found, same)
         .join(items.select(*ITEM, "slots", "item_words"), ITEM)
-        .withColumn("fillings", once(slot_values(F.col("text")), filled))
-        .filter(F.size(F.array_distinct("fillings")) == F.size(F.array_distinct(F.transform("fillings", lambda f: f["item"]))))
-        .select("doc_id", "item_id", "share", F.exists("fillings", lambda f: f["item"] != f["doc"]).alias("changed"), "version")
+        .withColumn("changes", once(slot_values(F.col("text")), consistent))
+        .filter(F.size("changes") > 0)
+        .select("doc_id", "item_id", "share", F.forall("changes", lambda changed: changed).alias("changed"), "version")
         .distinct()
     )
 

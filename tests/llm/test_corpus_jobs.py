@@ -201,6 +201,12 @@ def test_items_in_another_case_are_a_leak(spark):
     assert leaking(spark, ITEM, texts) == {0: False, 1: False, 2: True}
 
 
+def test_every_place_of_an_item_is_checked(spark):
+    mixed_up = ITEM.replace("Anna", "Maria", 1).replace("Peter", "Paul").replace("12", "13")
+    renamed = ITEM.replace("Anna", "Eva").replace("12", "13")
+    assert leaking(spark, ITEM, [f"{ITEM}. So. {mixed_up}", f"{renamed}. So. {mixed_up}", f"So. {mixed_up}"]) == {0: False, 1: True}
+
+
 def test_mixture_follows_the_weights(spark):
     documents = spark.range(6000).selectExpr("id AS doc_id", "'text' AS text", "if(id < 4000, 'large', 'small') AS source")
     mixed = mixing.mix_sources(documents, mixing.source_rates(documents, {"large": 1, "small": 3}))
