@@ -4,8 +4,9 @@ Texts are turned into templates: numbers, names and units of measure become type
 placeholders, and case and punctuation are dropped. Windows of five template words are
 joined on their hash, once with placeholders for names and once with the names as they are
 spelled, as a text in lower case does not show its names. A document leaks an item when it holds at least 0.8 of the item's
-windows and the placeholders were filled consistently: where the item repeats a name,
-the document repeats the name that stands for it.
+windows and either 0.8 of them word for word, or the placeholders were filled
+consistently: where the item repeats a name, the document repeats the name that stands
+for it.
 """
 
 from __future__ import annotations
@@ -117,20 +118,25 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         filled = lambda k: F.struct(F.get("item_words", k).alias("item"), F.get(words, k + alignment["shift"].cast("int")).alias("doc"))
         return F.array_distinct(F.transform(F.filter("slots", covered), filled))
 
-    def consistent(words: Column) -> Column:
-        """For each alignment whose slots are filled consistently, whether a filling was changed."""
+    def compared(words: Column) -> Column:
+        """Number of windows found word for word, and whether an alignment's slots are filled consistently."""
+        window = lambda array, start: F.slice(array, (start + 1).cast("int"), WINDOW)
+        literal = lambda a: F.filter(a["at"], lambda at: window("item_words", at) == window(words, at + a["shift"]))
         filled = F.transform(F.filter("alignments", lambda a: n_found(a) >= enough), lambda a: fillings(words, a))
-        same = F.filter(filled, lambda pairs: F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda f: f["item"]))))
-        return F.transform(same, lambda pairs: F.exists(pairs, lambda f: f["item"] != f["doc"]))
+        return F.struct(
+            F.size(F.array_distinct(F.flatten(F.transform("alignments", literal)))).alias("literal"),
+            F.exists(filled, lambda pairs: F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda f: f["item"])))).alias("consistent"),
+        )
 
     texts = documents.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_version"), "text")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
     return (
         texts.join(found, same)
         .join(items.select(*ITEM, "slots", "item_words"), ITEM)
-        .withColumn("changes", once(slot_values(F.col("text")), consistent))
-        .filter(F.size("changes") > 0)
-        .select("doc_id", "item_id", "share", F.forall("changes", lambda changed: changed).alias("changed"), "version")
+        .withColumn("compared", once(slot_values(F.col("text")), compared))
+        .withColumn("literal_share", F.col("compared.literal") / F.col("n_windows"))
+        .filter(F.col("compared.consistent") | (F.col("literal_share") >= MIN_SHARE))
+        .select("doc_id", "item_id", "share", (F.col("literal_share") < F.col("share")).alias("changed"), "version")
         .distinct()
     )
 

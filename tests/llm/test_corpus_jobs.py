@@ -183,7 +183,7 @@ def test_changed_names_and_numbers_are_a_leak(spark):
     texts = [item, item.replace("Anna", "Maria").replace("12", "77"), item.replace("Anna", "Maria", 1), prose(random.Random(1), 80)]
     documents = spark.createDataFrame([(i, f"Once upon a time. {text}. The end.") for i, text in enumerate(texts)], "doc_id bigint, text string")
     found = benchmark_leaks.find_leaks(documents, spark.createDataFrame([(7, item)], "item_id bigint, text string")).collect()
-    assert sorted((r["doc_id"], r["item_id"], r["changed"]) for r in found) == [(0, 7, False), (1, 7, True)]
+    assert sorted((r["doc_id"], r["item_id"], r["changed"]) for r in found) == [(0, 7, False), (1, 7, True), (2, 7, True)]
 
 
 def leaking(spark, item: str, texts: list[str]) -> dict[int, bool]:
@@ -207,6 +207,11 @@ def test_every_place_of_an_item_is_checked(spark):
     assert leaking(spark, ITEM, [f"{ITEM}. So. {mixed_up}", f"{renamed}. So. {mixed_up}", f"So. {mixed_up}"]) == {0: False, 1: True}
 
 
+def test_a_misspelt_name_does_not_hide_a_copy(spark):
+    mixed_up = ITEM.replace("Anna", "Maria", 1).replace("Peter", "Paul")
+    assert leaking(spark, ITEM, [ITEM.replace("Anna", "Ana", 1), mixed_up]) == {0: True}
+
+
 def test_mixture_follows_the_weights(spark):
     documents = spark.range(6000).selectExpr("id AS doc_id", "'text' AS text", "if(id < 4000, 'large', 'small') AS source")
     mixed = mixing.mix_sources(documents, mixing.source_rates(documents, {"large": 1, "small": 3}))
