@@ -30,8 +30,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SHINGLE = 5
 SIMILARITY = 0.8
 RECALL = 0.999
-# Shingles that a block of a large bucket holds on average.
+# Shingles and texts that a block of a large bucket holds on average, at most.
 BLOCK_SHINGLES = 1_000_000
+BLOCK_TEXTS = 2_000
 
 
 def banding(similarity: float, recall: float, hashes: int) -> tuple[int, int]:
@@ -167,9 +168,9 @@ def _buckets(texts: DataFrame) -> DataFrame:
     banded = texts.select("text_id", "size", F.posexplode("bands").alias("place", "band"))
     members = F.sum(F.xxhash64("text_id").cast("decimal(38,0)")).alias("members")
     buckets = banded.groupBy("band", "place").agg(F.count(F.lit(1)).alias("n"), members, F.sum("size").alias("shingles")).filter("n > 1")
-    first = F.min(F.struct("place", "band", "shingles")).alias("first")
+    first = F.min(F.struct("place", "band", "shingles", "n")).alias("first")
     buckets = stored(buckets.groupBy("members", "n").agg(first).select("first.*"), "buckets")
-    blocks = F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")
+    blocks = F.ceil(F.greatest(F.col("shingles") / BLOCK_SHINGLES, F.col("n") / BLOCK_TEXTS)).cast("int").alias("blocks")
     return banded.select("text_id", "place", "band").join(buckets.select("place", "band", blocks), ["place", "band"])
 
 

@@ -94,6 +94,11 @@ def test_buckets_cut_into_blocks_give_the_same_classes(spark, root, monkeypatch)
     assert whole == {r["doc_id"]: (r["class_id"], r["n_links"]) for r in near_copies.similarity_classes(documents).collect()}
 
 
+def test_blocks_are_bounded_by_texts_too(spark):
+    texts = spark.range(5000).selectExpr("cast(cast(id AS string) AS binary) AS text_id", "26L AS size", "array(7L) AS bands")
+    assert [r["blocks"] for r in near_copies._buckets(texts).select("blocks").distinct().collect()] == [3]
+
+
 def test_token_files_hold_every_text(spark, root):
     from tokenizers import Tokenizer
 
