@@ -69,8 +69,8 @@ def license_labels(spark: SparkSession, root: str) -> DataFrame:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Writes the pages to WARC archives and returns the records read back from them."""
     folder = run_folder(spark, "archives")
-    index = web_archive.write_archives(read_table(spark, root, "pages"), folder, ARCHIVE_DATE)
-    records = web_archive.read_records(spark, folder, index, with_payload=False)
+    web_archive.write_archives(read_table(spark, root, "pages"), folder, ARCHIVE_DATE)
+    records = web_archive.read_records(spark, folder, with_payload=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 

@@ -1,6 +1,7 @@
 """WARC archives written by Spark, with an index for reading chosen records.
 
-The index comes first: archive, offset, length, URL and payload digest of every record.
+The index is a table beside the archives: archive, offset, length, URL and payload digest
+of every record. Reading needs nothing but the folder that holds both.
 Archives are plain text outputs whose line separator is the blank lines that end a WARC
 record, so they are committed as any other Spark output and survive lost tasks. Reading
 sorts the wanted records by place and fetches neighbouring ones in one byte range.
@@ -25,6 +26,7 @@ from cloudspend.llm.text import stored
 # Tasks carry this module's functions along, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+INDEX = "index"
 RECORD_END = "\r\n\r\n"
 ARCHIVE_BYTES = 32 << 20
 RANGE_BYTES = 4 << 20
@@ -60,7 +62,7 @@ def _record(date: str) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str, date: str, revisit_bytes: int = 0) -> DataFrame:
-    """Writes one record per page below `folder` and returns the index.
+    """Writes one record per page and the index below `folder`, and returns the index as written.
 
     Of pages with equal payloads of at least `revisit_bytes` bytes, the one with the
     smallest page_id is a response and the others revisit it. A null html is an empty
@@ -86,11 +88,14 @@ def write_archives(pages: DataFrame, folder: str, date: str, revisit_bytes: int
     written.write.partitionBy("archive").option("lineSep", RECORD_END).text(folder)
     length = F.octet_length("record").cast("bigint")
     end = F.sum(F.col("length") + len(RECORD_END)).over(Window.partitionBy("archive").orderBy(*place[1:]).rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        records.select(*place, length.alias("length"))
-        .withColumn("offset", end - F.col("length") - len(RECORD_END))
-        .select("page_id", "url", "digest", "archive", "offset", "length")
-    )
+    index = records.select(*place, length.alias("length")).withColumn("offset", end - F.col("length") - len(RECORD_END))
+    index.select("page_id", "url", "digest", "archive", "offset", "length").write.parquet(f"{folder}/{INDEX}")
+    return read_index(pages.sparkSession, folder)
+
+
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The index that `write_archives` wrote below `folder`."""
+    return spark.read.parquet(f"{folder}/{INDEX}")
 
 
 def parse_record(record: bytes) -> dict[str, object]:
@@ -131,13 +136,16 @@ def _fetch(columns: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd
     return run
 
 
-def read_records(spark: SparkSession, folder: str, index: DataFrame, with_payload: bool = True) -> DataFrame:
-    """The records that `index` (all or some of its rows) names, as `parse_record` gives them.
+def read_records(spark: SparkSession, folder: str, index: DataFrame | None = None, with_payload: bool = True) -> DataFrame:
+    """The records that `index` names, as `parse_record` gives them.
+
+    `index` is some of the rows of `read_index`; without it, all records are read.
 
     Records that start in the same RANGE_BYTES of an archive are read together. The
     folder must be in a store that PyArrow can open.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path")
+    index = read_index(spark, folder) if index is None else index
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.txt").load(folder).select("path")
     files = files.select("path", F.regexp_extract("path", r"archive=(\d+)/", 1).cast("bigint").alias("archive"))
     ranges = (
         index.groupBy("archive", F.floor(F.col("offset") / RANGE_BYTES).alias("range"))

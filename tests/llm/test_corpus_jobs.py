@@ -13,7 +13,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import corpus_pipeline
-from cloudspend.llm import benchmark_leaks, jobs, licenses, line_chunks, mixing, near_copies, quality_rules
+from cloudspend.llm import benchmark_leaks, jobs, licenses, line_chunks, mixing, near_copies, quality_rules, web_archive
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # Names that the operators use for columns of their own.
@@ -164,6 +164,15 @@ def test_archives_hold_every_page(spark, root):
     assert {r["page_id"]: tuple(r[1:5]) for r in jobs.archived_pages(spark, root).collect()} == expected
 
 
+@pytest.mark.parametrize("n", [0, 20])
+def test_archives_are_read_without_the_pages(spark, tmp_path, n):
+    pages = spark.range(n).selectExpr("id AS page_id", "concat('http://x/', id) AS url", "repeat('page ', int(id)) AS html")
+    web_archive.write_archives(pages, str(tmp_path / "archives"), jobs.ARCHIVE_DATE)
+    chosen = web_archive.read_index(spark, str(tmp_path / "archives")).filter("url = 'http://x/3'")
+    found = web_archive.read_records(spark, str(tmp_path / "archives"), chosen).collect()
+    assert [(r["page_id"], bytes(r["payload"])) for r in found] == [(3, b"page page page ")] * (n > 3)
+
+
 def test_shared_passage_stays_in_its_first_document_only(spark, root):
     found = {r["doc_id"]: r["text"] for r in jobs.texts_without_shared_passages(spark, root).collect()}
     assert found[210] == corpus()[210] and found[211] == "Other head."
