@@ -11,12 +11,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudspend.llm import benchmark_leaks, language_id, licenses, line_chunks, mixing, near_copies, quality_classifier, quality_rules, token_files, web_archive
+from cloudspend.llm import (
+    benchmark_leaks,
+    language_id,
+    licenses,
+    line_chunks,
+    mixing,
+    near_copies,
+    quality_classifier,
+    quality_rules,
+    spelling_variants,
+    token_files,
+    web_archive,
+    whitening,
+)
 from cloudspend.llm.text import read_table
 from cloudspend.session import run_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 ARCHIVE_DATE = "2025-01-01T00:00:00Z"
+# One in so many words of a document loses a letter before words are grouped, which adds
+# misspellings whose right form is known.
+TYPO_EVERY = 97
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
@@ -80,3 +96,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     languages = language_id.learn_languages(documents.filter(~held_out))
     return language_id.identify_languages(documents, languages).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def word_variants(spark: SparkSession, root: str) -> DataFrame:
+    """The words of all documents, each with the more frequent word that it is a variant of."""
+    words = spelling_variants.count_words(read_table(spark, root, "documents"), typo_every=TYPO_EVERY)
+    return spelling_variants.spelling_variants(words)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The embeddings whitened along their four leading components."""
+    embeddings = read_table(spark, root, "embeddings")
+    return whitening.whiten(embeddings, whitening.fit_whitening(embeddings))
