@@ -18,6 +18,7 @@ from cloudspend.llm import (
     line_chunks,
     mixing,
     near_copies,
+    personal_data,
     quality_classifier,
     quality_rules,
     spelling_variants,
@@ -108,3 +109,23 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The embeddings whitened along their four leading components."""
     embeddings = read_table(spark, root, "embeddings")
     return whitening.whiten(embeddings, whitening.fit_whitening(embeddings))
+
+
+def personal_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data: counts per kind and all spans as text."""
+    documents = read_table(spark, root, "documents")
+    found = personal_data.find_personal_data(documents, personal_data.train_tagger(documents))
+    return span_digest(found)
+
+
+def span_digest(found: DataFrame) -> DataFrame:
+    """doc_id, counts of pattern spans per kind, the hash of their places, and all places.
+
+    Places are written kind:start:end, in order of start, then kind.
+    """
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+    place = lambda span: F.struct(span["start"].alias("at"), F.array_position(kinds, span["kind"]).alias("rank"), F.concat_ws(":", span["kind"], span["start"], span["end"]).alias("place"))
+    joined = lambda spans: F.array_join(F.transform(F.array_sort(F.transform(spans, place)), lambda item: item["place"]), ",")
+    by_pattern = F.filter("spans", lambda span: span["by_pattern"])
+    count = lambda kind: F.size(F.filter(by_pattern, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined(by_pattern), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))

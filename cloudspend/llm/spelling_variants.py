@@ -40,7 +40,11 @@ HALF_WORDS = 2048
 def _count(typo_every: int, min_letters: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter[bytes] = Counter()
-        table = lambda: pd.DataFrame({"word": [w.decode("latin-1") for w in counts], "n": list(counts.values())})
+
+        def table() -> pd.DataFrame:
+            words = [word for word in counts if len(word) >= min_letters]
+            return pd.DataFrame({"word": [word.decode("latin-1") for word in words], "n": [counts[word] for word in words]})
+
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = Counter(text.encode("latin-1", "replace").translate(LOWERED).split())
@@ -57,7 +61,7 @@ def _count(typo_every: int, min_letters: int) -> Callable[[Iterator[pd.DataFrame
                     counts.clear()
         yield table()
 
-    return lambda batches: (part[part["word"].str.len() >= min_letters] for part in run(batches))
+    return run
 
 
 def count_words(documents: DataFrame, min_letters: int = 5, min_count: int = 3, typo_every: int = 0) -> DataFrame:

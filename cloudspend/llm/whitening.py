@@ -41,7 +41,7 @@ def _matrix(column: pa.ListArray, dims: int) -> np.ndarray:
     lengths = np.diff(column.offsets.to_numpy())
     values = column.flatten().to_numpy(zero_copy_only=False)
     if (lengths == dims).all():
-        return values.reshape(-1, dims)
+        return values.reshape(len(lengths), dims)
     matrix = np.zeros((len(lengths), dims), np.int64)
     matrix[np.arange(dims) < lengths[:, None]] = values
     return matrix
