@@ -41,9 +41,10 @@ def _count(typo_every: int, min_letters: int) -> Callable[[Iterator[pd.DataFrame
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter[bytes] = Counter()
 
-        def table() -> pd.DataFrame:
+        def table() -> Iterator[pd.DataFrame]:
             words = [word for word in counts if len(word) >= min_letters]
-            return pd.DataFrame({"word": [word.decode("latin-1") for word in words], "n": [counts[word] for word in words]})
+            if words:
+                yield pd.DataFrame({"word": [word.decode("latin-1") for word in words], "n": [counts[word] for word in words]})
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -57,9 +58,9 @@ def _count(typo_every: int, min_letters: int) -> Callable[[Iterator[pd.DataFrame
                             words[word[:at] + word[at + 1 :]] += words.pop(word)
                 counts.update(words)
                 if len(counts) > COUNTED_WORDS:
-                    yield table()
+                    yield from table()
                     counts.clear()
-        yield table()
+        yield from table()
 
     return run
 
@@ -128,11 +129,12 @@ def near_in_block(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pairs of near words in a sorted partition, compared in blocks that never cut a half in two."""
 
-    def compared(block: pd.DataFrame) -> pd.DataFrame:
+    def compared(block: pd.DataFrame) -> Iterator[pd.DataFrame]:
         block = block.drop_duplicates("word")
         word, n = block["word"].to_numpy(), block["n"].to_numpy()
         first, second = near_in_block(list(word))
-        return pd.DataFrame({"word": word[first], "near": word[second], "near_n": n[second]})
+        if len(first):
+            yield pd.DataFrame({"word": word[first], "near": word[second], "near_n": n[second]})
 
     rest = None
     for batch in batches:
@@ -143,10 +145,10 @@ def _near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ends = np.append(starts, starts[-1])[np.searchsorted(starts, np.arange(BLOCK_WORDS, starts[-1] + BLOCK_WORDS, BLOCK_WORDS))]
             for start, end in zip([0, *ends], ends):
                 if end > start:
-                    yield compared(rest.iloc[start:end])
+                    yield from compared(rest.iloc[start:end])
             rest = rest.iloc[starts[-1] :]
     if rest is not None:
-        yield compared(rest)
+        yield from compared(rest)
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def _added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for line, products in zip(batch["line"], batch["products"]):
             lines[line] = lines.get(line, 0) + products
-    yield pd.DataFrame({"line": list(lines), "products": list(lines.values())})
+    if lines:
+        yield pd.DataFrame({"line": list(lines), "products": list(lines.values())})
 
 
 def covariance(fit: DataFrame, sums: np.ndarray, n: int, weights: np.ndarray | None = None) -> np.ndarray:
