@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloudspend.llm.tagger import Tagger, train
+from cloudspend.llm.text import uniform
 
 # Tasks carry this module's functions along, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -166,14 +167,15 @@ def labelled_window(passage: str, rng: random.Random) -> tuple[np.ndarray, np.nd
 
 
 def train_tagger(documents: DataFrame, steps: int = 600, batch: int = 64) -> Tagger:
-    """A tagger taught on up to PASSAGES passages, drawn by hash from all texts and places in them.
+    """A tagger taught on about PASSAGES passages, drawn by hash from all texts and places in them.
 
     The same table always gives the same tagger. An empty one gives a tagger that knows
     only invented values without words around them.
     """
+    share = PASSAGES / max(documents.count(), PASSAGES)
     start = 1 + F.pmod(F.xxhash64(F.lit("place"), "text"), F.greatest(F.length("text") - PASSAGE, F.lit(1)))
-    drawn = documents.filter("text is not null").select(F.xxhash64("text").alias("draw"), F.substring("text", start, F.lit(PASSAGE)).alias("passage"))
-    passages = [row["passage"] for row in drawn.orderBy("draw", "passage").limit(PASSAGES).collect()] or [""]
+    drawn = documents.filter("text is not null").filter(uniform(F.lit(12), F.col("doc_id"), F.col("text")) < share)
+    passages = sorted({row[0] for row in drawn.select(F.substring("text", start, F.lit(PASSAGE))).limit(2 * PASSAGES).collect()}) or [""]
     rng = random.Random(0)
     tagger = Tagger(CODES, TAGS, hidden=32)
     windows = lambda: [labelled_window(rng.choice(passages), rng) for _ in range(batch)]
