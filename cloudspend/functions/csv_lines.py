@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 # One field: a quoted field with doubled inner quotes, or unquoted text without quote
 # or comma. Possessive quantifiers keep matching linear on lines of many kilobytes.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 # A whole line made of fields separated by single commas.
-WELL_FORMED_LINE = r"\A" + _FIELD + r"(?:," + _FIELD + r")*+\z"
+WELL_FORMED_LINE = r"\A" + FIELD + r"(?:," + FIELD + r")*+\z"
 
 # Each field of a well-formed line, found after the line start or after a comma.
 _FIELD_AT_BOUNDARY = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -64,7 +64,7 @@ def leading_field(line: Column, position: int) -> Column:
     filters on a leading field (record type, owner) stay cheap on long lines.
     NULL when the line has fewer fields.
     """
-    pattern = r"\A(?:" + _FIELD + r",){" + str(position) + r"}(" + _FIELD + r")(?:,|\z)"
+    pattern = r"\A(?:" + FIELD + r",){" + str(position) + r"}(" + FIELD + r")(?:,|\z)"
     return _unquote(F.regexp_extract(line, pattern, 1))
 
 

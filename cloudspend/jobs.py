@@ -18,6 +18,7 @@ from cloudspend.operators import azure_usage as azure_ops
 from cloudspend.operators import line_audit as audit
 from cloudspend.operators import report as report_ops
 from cloudspend.operators import spend_analytics as spend
+from cloudspend.operators import split_records
 from cloudspend.plans import cycle, tables
 from cloudspend.schemas import (
     AWS_DAILY_COST_COLUMNS,
@@ -232,6 +233,11 @@ def daily_cost_by_dimensions(spark: SparkSession, root: str) -> DataFrame:
     return aws_analytics.daily_cost_by_dimensions(_aws(spark, root, DEFAULT_MONTHS), DEFAULT_AS_OF, DEFAULT_MONTHS)
 
 
+def recover_split_records(spark: SparkSession, root: str) -> DataFrame:
+    """Line items lost to a line break inside a quoted field, put together again."""
+    return split_records.recover_split_records(Landing(spark, root).aws_bill_lines)
+
+
 def account_identity_groups(spark: SparkSession, root: str) -> DataFrame:
     """AWS account ids grouped through shared display names."""
     return identity.account_identity_groups(

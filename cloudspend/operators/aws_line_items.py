@@ -70,8 +70,8 @@ def open_bill_lines(bill_lines: DataFrame, as_of: str | dt.date, months: int | N
     return bill_lines if keys is None else bill_lines.filter(F.col("bill_month").isin(*keys))
 
 
-def project_aws_line_items(records: DataFrame) -> DataFrame:
-    """Names and types the 29 positional fields of parsed records (`fields` array)."""
+def project_aws_line_items(records: DataFrame, *more: str) -> DataFrame:
+    """Names and types the 29 positional fields of parsed records (`fields` array); `more` columns follow."""
     typed = []
     for i, name in enumerate(AWS_LINE_ITEM_FIELDS):
         value = field(F.col("fields"), i)
@@ -85,6 +85,7 @@ def project_aws_line_items(records: DataFrame) -> DataFrame:
         month_key_to_date(F.col("month_key"), "yyyy-MM").alias("report_date"),
         *typed,
         F.lit("").alias("availability_zone"),
+        *more,
     )
 
 

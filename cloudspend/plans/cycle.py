@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudspend.functions.periods import open_months
+from cloudspend.functions.periods import as_date, open_months, shift_month
 from cloudspend.operators import report as report_ops
 from cloudspend.operators.aws_daily_cost import load_aws_daily_cost
 from cloudspend.operators.aws_line_items import aws_line_rejects, load_aws_line_items
@@ -94,13 +94,18 @@ class Inputs:
     engagement_map: DataFrame
 
 
+def feed_load(inputs: Inputs, feed: str, as_of: str | dt.date, months: int | None) -> DataFrame:
+    """One feed's load for one window."""
+    if feed == "aws_line_items":
+        return load_aws_line_items(inputs.bill_lines, as_of, months)
+    if feed == "aws_daily_cost":
+        return load_aws_daily_cost(inputs.cost_pages, inputs.cost_accounts, as_of, months)
+    return load_azure_usage(inputs.usage_lines, inputs.price_sheets, as_of, months)
+
+
 def feed_loads(inputs: Inputs, as_of: str | dt.date, months: int | None) -> dict[str, DataFrame]:
     """The three load jobs for one window."""
-    return {
-        "aws_line_items": load_aws_line_items(inputs.bill_lines, as_of, months),
-        "aws_daily_cost": load_aws_daily_cost(inputs.cost_pages, inputs.cost_accounts, as_of, months),
-        "azure_usage": load_azure_usage(inputs.usage_lines, inputs.price_sheets, as_of, months),
-    }
+    return {feed: feed_load(inputs, feed, as_of, months) for feed in FEEDS}
 
 
 def feed_rejects(inputs: Inputs, feed: str, as_of: str | dt.date, months: int | None) -> DataFrame | None:
@@ -122,7 +127,7 @@ def load_feed(wh: Warehouse, inputs: Inputs, feed: str, as_of: str | dt.date, mo
     if rejects is not None:
         t.append_batch(rejects, wh.rejects)
     tables = wh.feed(feed)
-    t.write_history_and_recent(feed_loads(inputs, as_of, months)[feed], tables.history, tables.recent)
+    t.write_history_and_recent(feed_load(inputs, feed, as_of, months), tables.history, tables.recent)
     return spark.table(tables.recent)
 
 
@@ -255,3 +260,40 @@ def recent_history_consistency(spark: SparkSession, wh: Warehouse, as_of: str |
     for _, outside in parts:
         out = out.unionByName(outside)
     return out.withColumn("consistent", (F.col("missing_in_recent") == 0) & (F.col("extra_in_recent") == 0))
+
+
+def restate_closed_month(
+    wh: Warehouse,
+    inputs: Inputs,
+    month: str | dt.date,
+    azure_currency: str = report_ops.DEFAULT_AZURE_CURRENCY,
+) -> DataFrame:
+    """Replaces one month's rows in the three history tables and in the report table.
+
+    Each feed's load of the month is staged and then takes the place of the month's
+    partition; the report's totals come from the staged rows. Every step can be repeated, so
+    a rerun after a stop ends in the same tables. Other months, rows without a month and the
+    recent tables are left alone. Returns the history's rows per feed and month before and
+    after, with the cost after.
+    """
+    spark = inputs.engagement_map.sparkSession
+    day = shift_month(as_date(month), 0)
+    before = {(row["feed"], row["report_date"]): row["row_count"] for row in history_summary(spark, wh).collect()}
+    for feed in FEEDS:
+        tables = wh.feed(feed)
+        t.overwrite_table(feed_load(inputs, feed, day, 1), tables.stage)
+        t.replace_month(spark, tables.stage, tables.history, day)
+    loaded = [spark.table(wh.feed(feed).stage) for feed in FEEDS]
+    report = report_ops.build_engagement_report(*loaded, inputs.engagement_map, azure_currency)
+    t.overwrite_table(report, f"{wh.report}_stage")
+    t.replace_month(spark, f"{wh.report}_stage", wh.report, day)
+    # One row per feed and month of the history: a short list.
+    counted = spark.createDataFrame([(*key, n) for key, n in before.items()], "feed string, report_date date, rows_before bigint")
+    after = history_summary(spark, wh).withColumnsRenamed({"feed": "_feed", "report_date": "_date"})
+    same = (F.col("feed") == F.col("_feed")) & F.col("report_date").eqNullSafe(F.col("_date"))
+    return after.join(F.broadcast(counted), same, "full").select(
+        F.coalesce("feed", "_feed").alias("feed"),
+        F.coalesce("report_date", "_date").alias("report_date"),
+        *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("rows_before", "row_count")],
+        "total_cost",
+    )

@@ -164,6 +164,14 @@ def refresh_window(df: DataFrame, tables: FeedTables, as_of: str | dt.date, mont
     overwrite_table(spark.table(tables.stage), tables.recent)
 
 
+def replace_month(spark: SparkSession, stage: str, table: str, month: dt.date) -> None:
+    """Puts the stage table's rows of one month in the place of the table's; none empties the month."""
+    if month in partition_dates(spark, stage):
+        overwrite_partitions(spark.table(stage).filter(F.col(PARTITION) == F.lit(month)), table)
+    else:
+        drop_partitions(spark, table, [month])
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000, properties: dict | None = None) -> None:
     """Appends rows to a relational database table in batches of `batch_size`.
 

@@ -1,10 +1,10 @@
-"""Session-level settings the jobs read: the shared folder for lineage cuts and tables."""
+"""The shared folder that jobs keep tables and intermediate results in."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -24,3 +24,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark).rstrip('/')}/cloudspend/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str, partitions: tuple[str, ...] = ()) -> DataFrame:
+    """`df` written to a new folder below the shared folder and read back.
+
+    This cuts the lineage in a way that survives lost executors, and gives the planner the
+    true size of the rows.
+    """
+    folder = run_folder(df.sparkSession, label)
+    df.write.partitionBy(*partitions).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

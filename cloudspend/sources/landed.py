@@ -21,6 +21,10 @@ SCHEMAS = {
     "aws_cost_pages": "account_id string, period_start string, page_no int, next_page_token string, body string",
     "cost_accounts": "account_id string, name string",
     "engagement_map": "provider string, account_key string, engagement string",
+    "azure_revised_price_sheets": "sheet_id bigint, enrollment string, billing_period string, body string",
+    "engagement_budgets": "budget_id bigint, engagement string, currency string, budget_month string, "
+    "amount decimal(18,2)",
+    "exchange_rates": "rate_month string, currency string, rate decimal(18,8)",
 }
 
 
