@@ -3,20 +3,26 @@
 Each function takes a SparkSession and the root folder that holds the landed tables
 and returns the job's result as a DataFrame. Defaults follow the landed data: the
 reload window is the month of 2024-12-18 and the month before it; analytics that
-look at history open every landed month.
+look at history open every landed month. Loads, refreshes and the report take another
+`as_of` and number of `months`, and a `database` of their own tables to continue; streams
+take the `folder` that holds their tables and progress.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cloudspend import DEFAULT_AS_OF, DEFAULT_MONTHS
-from cloudspend.operators import aws_analytics, azure_analytics, daily_cost_analytics, identity, load_checks
+from cloudspend.functions.periods import month_key_to_date
+from cloudspend.operators import aws_analytics, azure_analytics, budgets, daily_cost_analytics, identity, load_checks, month_close
 from cloudspend.operators import aws_daily_cost as daily_ops
 from cloudspend.operators import aws_line_items as aws_ops
 from cloudspend.operators import azure_usage as azure_ops
 from cloudspend.operators import line_audit as audit
+from cloudspend.operators import price_changes
 from cloudspend.operators import report as report_ops
+from cloudspend.operators import reporting_currency
 from cloudspend.operators import spend_analytics as spend
 from cloudspend.operators import split_records
 from cloudspend.plans import cycle, tables
@@ -29,8 +35,9 @@ from cloudspend.schemas import (
     AZURE_USAGE_DDL,
 )
 from cloudspend.session import run_folder
+from cloudspend.streaming import alerts
 from cloudspend.streaming import ingest as streams
-from cloudspend.sources import price_sheets
+from cloudspend.sources import export_files, price_sheets
 from cloudspend.sources.landed import Landing, table_path
 
 ALL = None  # every landed month open
@@ -76,41 +83,85 @@ def _inputs(spark: SparkSession, root: str) -> cycle.Inputs:
 # rejects table) and returns the rows the tables received.
 
 
-def _load_job(spark: SparkSession, root: str, feed: str, columns: list[str]) -> DataFrame:
-    wh = cycle.create_warehouse(spark, feeds=(feed,), report=False)
-    return cycle.load_feed(wh, _inputs(spark, root), feed, DEFAULT_AS_OF, DEFAULT_MONTHS).select(*columns)
+def _load_job(spark: SparkSession, root: str, feed: str, columns: list[str], as_of: str, months: int, database: str | None) -> DataFrame:
+    wh = cycle.create_warehouse(spark, database=database, feeds=(feed,), report=False)
+    return cycle.load_feed(wh, _inputs(spark, root), feed, as_of, months).select(*columns)
 
 
-def load_aws_line_items(spark: SparkSession, root: str) -> DataFrame:
+def load_aws_line_items(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, months: int = DEFAULT_MONTHS, database: str | None = None
+) -> DataFrame:
     """Typed AWS linked-account line items of the open months."""
-    return _load_job(spark, root, "aws_line_items", AWS_LINE_ITEMS_COLUMNS)
+    return _load_job(spark, root, "aws_line_items", AWS_LINE_ITEMS_COLUMNS, as_of, months, database)
 
 
-def load_azure_usage(spark: SparkSession, root: str) -> DataFrame:
+def load_azure_usage(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, months: int = DEFAULT_MONTHS, database: str | None = None
+) -> DataFrame:
     """Typed Azure usage rows of the open months, with part numbers."""
-    return _load_job(spark, root, "azure_usage", AZURE_USAGE_COLUMNS)
+    return _load_job(spark, root, "azure_usage", AZURE_USAGE_COLUMNS, as_of, months, database)
 
 
-def load_aws_daily_cost(spark: SparkSession, root: str) -> DataFrame:
+def load_aws_daily_cost(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, months: int = DEFAULT_MONTHS, database: str | None = None
+) -> DataFrame:
     """Daily cost rows of every configured account for the open months."""
-    return _load_job(spark, root, "aws_daily_cost", AWS_DAILY_COST_COLUMNS)
-
-
-def _consolidated(spark: SparkSession, root: str) -> tuple[cycle.Warehouse, DataFrame]:
-    wh = cycle.create_warehouse(spark, feeds=())
+    return _load_job(spark, root, "aws_daily_cost", AWS_DAILY_COST_COLUMNS, as_of, months, database)
+
+
+def ingest_raw_exports(
+    spark: SparkSession,
+    folder: str,
+    price_sheets: DataFrame,
+    as_of: str = DEFAULT_AS_OF,
+    months: int = DEFAULT_MONTHS,
+    database: str | None = None,
+) -> DataFrame:
+    """Loads both CSV feeds from raw export files and returns every physical line of the files.
+
+    The open months' line items and usage rows go to the database's tables, as the loads of
+    landed lines write them. See `sources.export_files` for the layout of `folder`.
+    """
+    lines = export_files.read_export_files(spark, folder)
+    inputs = cycle.Inputs(bill_lines=export_files.bill_lines(lines), usage_lines=export_files.usage_lines(lines), price_sheets=price_sheets)
+    feeds = ("aws_line_items", "azure_usage")
+    wh = cycle.create_warehouse(spark, database=database, feeds=feeds, report=False)
+    for feed in feeds:
+        cycle.load_feed(wh, inputs, feed, as_of, months)
+    month = F.coalesce(month_key_to_date(F.col("month"), "yyyy-MM"), month_key_to_date(F.col("month"), "MM-yyyy"))
+    return lines.select("feed", month.alias("report_date"), "object_key", "line_no", "line")
+
+
+def _consolidated(
+    spark: SparkSession, root: str, as_of: str, months: int, azure_currency: str, database: str | None
+) -> tuple[cycle.Warehouse, DataFrame]:
+    wh = cycle.create_warehouse(spark, database=database, feeds=())
     inputs = _inputs(spark, root)
-    report = cycle.consolidate(wh, inputs, cycle.feed_loads(inputs, DEFAULT_AS_OF, DEFAULT_MONTHS))
-    return wh, report
+    return wh, cycle.consolidate(wh, inputs, cycle.feed_loads(inputs, as_of, months), azure_currency)
 
 
-def build_engagement_report(spark: SparkSession, root: str) -> DataFrame:
+def build_engagement_report(
+    spark: SparkSession,
+    root: str,
+    as_of: str = DEFAULT_AS_OF,
+    months: int = DEFAULT_MONTHS,
+    azure_currency: str = report_ops.DEFAULT_AZURE_CURRENCY,
+    database: str | None = None,
+) -> DataFrame:
     """Engagement cost report of the open months, written with its staging table."""
-    return _consolidated(spark, root)[1]
+    return _consolidated(spark, root, as_of, months, azure_currency, database)[1]
 
 
-def staging_rows(spark: SparkSession, root: str) -> DataFrame:
+def staging_rows(
+    spark: SparkSession,
+    root: str,
+    as_of: str = DEFAULT_AS_OF,
+    months: int = DEFAULT_MONTHS,
+    azure_currency: str = report_ops.DEFAULT_AZURE_CURRENCY,
+    database: str | None = None,
+) -> DataFrame:
     """Conformed cost rows of the open months with their engagement, as written to the staging table."""
-    wh, _ = _consolidated(spark, root)
+    wh, _ = _consolidated(spark, root, as_of, months, azure_currency, database)
     return spark.table(wh.staging).select(*report_ops.STAGING_COLUMNS, "engagement")
 
 
@@ -390,6 +441,34 @@ def engagement_map_issues(spark: SparkSession, root: str) -> DataFrame:
     return spend.engagement_map_issues(Landing(spark, root).engagement_map, _staging(spark, root, ALL))
 
 
+def engagement_budget_burn(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Engagement spend against its budget, and the month in which the budget runs out."""
+    return budgets.engagement_budget_burn(engagement_cumulative_spend(spark, root), Landing(spark, root).engagement_budgets, as_of)
+
+
+def cross_currency_report(spark: SparkSession, root: str) -> DataFrame:
+    """The engagement report of every landed month in US dollars."""
+    report = report_ops.cost_by_engagement(_staging(spark, root, ALL))
+    return reporting_currency.cross_currency_report(report, Landing(spark, root).exchange_rates)
+
+
+def price_change_impact(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The open month's Azure spend at the previous month's prices, per enrollment and meter."""
+    landing = Landing(spark, root)
+    return price_changes.price_change_impact(landing.azure_usage_lines, landing.azure_revised_price_sheets, as_of)
+
+
+def month_close_checklist(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, months: int = 24) -> DataFrame:
+    """Whether each month's report can be published as final, and what is still open."""
+    landing = Landing(spark, root)
+    bills, usage = landing.aws_bill_lines, landing.azure_usage_lines
+    rejects = aws_ops.aws_line_rejects(bills, as_of, ALL).select("report_date").unionAll(azure_ops.azure_line_rejects(usage, as_of, ALL).select("report_date"))
+    return month_close.month_close_checklist(
+        invoice_status(spark, root), page_completeness(spark, root), month_close.missing_price_sheets(usage, landing.azure_price_sheets),
+        rejects, unmapped_spend(spark, root), as_of, months,
+    )
+
+
 def aws_feed_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Account names with spend in both AWS feeds in one month."""
     return spend.aws_feed_overlap(_aws(spark, root, ALL), _daily(spark, root, ALL))
@@ -420,27 +499,38 @@ def load_control_totals(spark: SparkSession, root: str) -> DataFrame:
 # it, runs the job, and returns what the job's tables hold afterwards.
 
 
-def _refresh(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    wh = cycle.create_warehouse(spark, feeds=(feed,), report=False)
+def _refresh(spark: SparkSession, root: str, feed: str, as_of: str, months: int, database: str | None) -> DataFrame:
+    wh = cycle.create_warehouse(spark, database=database, feeds=(feed,), report=False)
     inputs = _inputs(spark, root)
-    tables.append_batch(cycle.feed_loads(inputs, DEFAULT_AS_OF, ALL)[feed], wh.feed(feed).history)
-    load = cycle.feed_loads(inputs, DEFAULT_AS_OF, DEFAULT_MONTHS)[feed]
-    return cycle.refresh_feed(wh, feed, load, DEFAULT_AS_OF, DEFAULT_MONTHS)
+    if database is None:
+        tables.append_batch(cycle.feed_load(inputs, feed, as_of, ALL), wh.feed(feed).history)
+    return cycle.refresh_feed(wh, feed, cycle.feed_load(inputs, feed, as_of, months), as_of, months)
+
 
+def refresh_aws_line_items(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, months: int = DEFAULT_MONTHS, database: str | None = None
+) -> DataFrame:
+    """AWS line-item history after restating the open months of a full history, or of the database's."""
+    return _refresh(spark, root, "aws_line_items", as_of, months, database)
 
-def refresh_aws_line_items(spark: SparkSession, root: str) -> DataFrame:
-    """AWS line-item history after restating the open months over a full history."""
-    return _refresh(spark, root, "aws_line_items")
 
+def refresh_azure_usage(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, months: int = DEFAULT_MONTHS, database: str | None = None
+) -> DataFrame:
+    """Azure usage history after restating the open months of a full history, or of the database's."""
+    return _refresh(spark, root, "azure_usage", as_of, months, database)
 
-def refresh_azure_usage(spark: SparkSession, root: str) -> DataFrame:
-    """Azure usage history after restating the open months over a full history."""
-    return _refresh(spark, root, "azure_usage")
 
+def refresh_aws_daily_cost(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, months: int = DEFAULT_MONTHS, database: str | None = None
+) -> DataFrame:
+    """AWS daily cost history after restating the open months of a full history, or of the database's."""
+    return _refresh(spark, root, "aws_daily_cost", as_of, months, database)
 
-def refresh_aws_daily_cost(spark: SparkSession, root: str) -> DataFrame:
-    """AWS daily cost history after restating the open months over a full history."""
-    return _refresh(spark, root, "aws_daily_cost")
+
+def restate_closed_month(spark: SparkSession, root: str, month: str, database: str) -> DataFrame:
+    """Replaces one month, given by any of its days, in the database's history and report tables."""
+    return cycle.restate_closed_month(cycle.create_warehouse(spark, database=database), _inputs(spark, root), month)
 
 
 def backfill_history(spark: SparkSession, root: str) -> DataFrame:
@@ -492,9 +582,9 @@ def _stream_source(spark: SparkSession, root: str, table: str) -> DataFrame:
     return streams.read_landed_stream(spark, table_path(root, f"{{{table}}}"), table)
 
 
-def stream_ingest_aws_bill_lines(spark: SparkSession, root: str) -> DataFrame:
+def stream_ingest_aws_bill_lines(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """AWS line items loaded continuously from landed export lines."""
-    out = run_folder(spark, "aws-line-items-stream")
+    out = folder or run_folder(spark, "aws-line-items-stream")
     streams.await_all(
         streams.ingest_aws_bill_lines(
             _stream_source(spark, root, "aws_bill_lines"), f"{out}/history", f"{out}/rejects", f"{out}/checkpoint"
@@ -503,9 +593,9 @@ def stream_ingest_aws_bill_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(AWS_LINE_ITEMS_DDL).parquet(f"{out}/history").select(*AWS_LINE_ITEMS_COLUMNS)
 
 
-def stream_ingest_azure_usage(spark: SparkSession, root: str) -> DataFrame:
+def stream_ingest_azure_usage(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Azure usage loaded continuously from landed export lines, with part numbers."""
-    out = run_folder(spark, "azure-usage-stream")
+    out = folder or run_folder(spark, "azure-usage-stream")
     streams.await_all(
         streams.ingest_azure_usage(
             _stream_source(spark, root, "azure_usage_lines"),
@@ -519,9 +609,9 @@ def stream_ingest_azure_usage(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(AZURE_USAGE_DDL).parquet(f"{out}/history").select(*AZURE_USAGE_COLUMNS)
 
 
-def stream_ingest_cost_pages(spark: SparkSession, root: str) -> DataFrame:
+def stream_ingest_cost_pages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Daily cost rows flattened continuously from landed response pages."""
-    out = run_folder(spark, "cost-pages-stream")
+    out = folder or run_folder(spark, "cost-pages-stream")
     streams.await_all(
         streams.ingest_cost_pages(
             _stream_source(spark, root, "aws_cost_pages"),
@@ -533,18 +623,27 @@ def stream_ingest_cost_pages(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(AWS_DAILY_COST_DDL).parquet(f"{out}/history").select(*AWS_DAILY_COST_COLUMNS)
 
 
-def stream_daily_spend(spark: SparkSession, root: str) -> DataFrame:
+def stream_daily_spend(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Per-account daily AWS spend kept current over streamed export lines."""
-    out = run_folder(spark, "daily-spend-stream")
+    out = folder or run_folder(spark, "daily-spend-stream")
     streams.await_all(
         streams.stream_daily_spend(_stream_source(spark, root, "aws_bill_lines"), f"{out}/totals", f"{out}/checkpoint")
     )
     return spark.read.parquet(f"{out}/totals")
 
 
-def stream_reject_monitor(spark: SparkSession, root: str) -> DataFrame:
+def stream_budget_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Budgets exceeded by AWS spend, kept current over streamed export lines."""
+    out = folder or run_folder(spark, "budget-alerts-stream")
+    landing = Landing(spark, root)
+    source = _stream_source(spark, root, "aws_bill_lines")
+    streams.await_all(alerts.stream_budget_alerts(source, lambda: landing.engagement_map, lambda: landing.engagement_budgets, f"{out}/alerts", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/alerts")
+
+
+def stream_reject_monitor(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Lines and malformed lines per file, counted over streamed export lines."""
-    out = run_folder(spark, "reject-monitor-stream")
+    out = folder or run_folder(spark, "reject-monitor-stream")
     streams.await_all(
         streams.stream_reject_monitor(
             _stream_source(spark, root, "aws_bill_lines"),

@@ -84,14 +84,14 @@ def create_warehouse(
 
 @dataclass
 class Inputs:
-    """The landed tables a cycle reads."""
-
-    bill_lines: DataFrame
-    usage_lines: DataFrame
-    price_sheets: DataFrame
-    cost_pages: DataFrame
-    cost_accounts: DataFrame
-    engagement_map: DataFrame
+    """The landed tables a cycle reads; a load of one feed needs only that feed's."""
+
+    bill_lines: DataFrame | None = None
+    usage_lines: DataFrame | None = None
+    price_sheets: DataFrame | None = None
+    cost_pages: DataFrame | None = None
+    cost_accounts: DataFrame | None = None
+    engagement_map: DataFrame | None = None
 
 
 def feed_load(inputs: Inputs, feed: str, as_of: str | dt.date, months: int | None) -> DataFrame:
