@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 import re
 import sys
+import types
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +26,10 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 END_ID = 0
-# Words whose ids a task remembers before it starts afresh.
-CACHED_WORDS = 500_000
+# Words whose ids a Python worker remembers, beside as many that it may soon forget.
+CACHED_WORDS = 400_000
+# Characters whose words are looked up together.
+PART_LETTERS = 1_000_000
 
 WRITE_OPTIONS = {
     "parquet.writer.version": "PARQUET_2_0",
@@ -38,12 +42,16 @@ WRITE_OPTIONS = {
 }
 
 
+WORD = re.compile(r"\s*[^\W_]++(?=[^\w\s])|\s*\S+|\s+")
+
+
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words.
 
     The tokenizer never merges across the start of white space that follows another
-    character, so a text's ids are those of its words, each with the white space before
-    it. Texts with the separators U+001C to U+001F, which Python alone counts as white
+    character, nor across the end of a run of letters and digits before another sign. So a
+    text's ids are those of its words, each with the white space before it and without the
+    signs after it. Texts with the separators U+001C to U+001F, which Python alone counts as white
     space, are encoded whole.
     """
 
@@ -54,25 +62,51 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        for word, encoded in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
-
-    def __call__(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
-        words = [text] if re.search("[\x1c-\x1f]", text) else re.findall(r"\s*\S+|\s+", text)
+    def _learn(self, words: set[str]) -> None:
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        self._learn(list({word for word in words if word not in self.known}))
-        return b"".join(map(self.known.__getitem__, words))
+            # Words that aren't used again until the cache is full once more are forgotten.
+            self.known, self.older = {}, self.known
+        self.known |= {word: self.older[word] for word in words & self.older.keys()}
+        new = list(words - self.known.keys())
+        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = array("I", encoded.ids).tobytes()
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        split = [[text] if re.search("[\x1c-\x1f]", text) else WORD.findall(text) for text in texts]
+        words = set().union(*split)
+        if not words <= self.known.keys():
+            self._learn(words)
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+
+def worker_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps the words of its earlier tasks.
+
+    Functions and globals of this module are sent anew with each task, so the encoder is
+    kept among the worker's loaded modules.
+    """
+    kept = sys.modules.setdefault("cloudspend_word_encoders", types.ModuleType("cloudspend_word_encoders"))
+    if path not in kept.__dict__:
+        kept.__dict__[path] = WordEncoder(path)
+    return kept.__dict__[path]
+
+
+def _parts(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in runs of about PART_LETTERS characters."""
+    ends = np.cumsum([len(text) for text in texts]) // PART_LETTERS
+    for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
+        yield [texts[k] for k in part]
 
 
 def _encode(tokenizer_path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = WordEncoder(tokenizer_path), np.array([END_ID], "<u4").tobytes()
+        encode, end = worker_encoder(tokenizer_path), np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            ids = [encode(text or "") + end for text in batch["text"].to_pylist()]
+            texts = [text or "" for text in batch["text"].to_pylist()]
+            ids = [found + end for part in _parts(texts) for found in encode(part)]
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
             tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(ends), pa.int64()), tokens], ["doc_id", "n_tokens", "tokens"])
@@ -119,7 +153,9 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     kind = stored.schema["doc_id"].dataType.simpleString()
     checked = rows.mapInArrow(_checksums, f"doc_id {kind}, n_tokens bigint, file string, row bigint, n_read bigint, ids_crc32 bigint")
     totals = stored.groupBy(F.col("_metadata.file_name").alias("file")).agg(F.sum("n_tokens").alias("total"))
-    before = totals.select("file", (F.sum("total").over(Window.orderBy("file")) - F.col("total")).alias("before"))
+    # Part numbers have five digits or more, so they are compared as numbers.
+    place = Window.orderBy(F.regexp_extract("file", r"part-(\d+)", 1).cast("bigint"), "file")
+    before = totals.select("file", (F.sum("total").over(place) - F.col("total")).alias("before"))
     within = F.sum("n_read").over(Window.partitionBy("file").orderBy("row")) - F.col("n_read")
     return (
         checked.withColumn("within", within)

@@ -1,21 +1,26 @@
 """WARC archives written by Spark, with an index for reading chosen records.
 
 The index is a table beside the archives: archive, offset, length, URL and payload digest
-of every record. Reading needs nothing but the folder that holds both.
-Archives are plain text outputs whose line separator is the blank lines that end a WARC
-record, so they are committed as any other Spark output and survive lost tasks. Reading
-sorts the wanted records by place and fetches neighbouring ones in one byte range.
+of every record. Reading needs nothing but the folder that holds both. Every record is
+compressed on its own, as archives usually are, so one can be read without the others.
+
+Archives are text outputs whose records are gzip members and whose line separator is an
+empty gzip member, so they are committed as any other Spark output, survive lost tasks and
+can be read by any tool for compressed WARC files. Reading sorts the wanted records by place
+and fetches neighbouring ones in one byte range.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,7 +33,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 INDEX = "index"
 RECORD_END = "\r\n\r\n"
-ARCHIVE_BYTES = 32 << 20
+# An empty gzip member, which stands between records.
+SEPARATOR = gzip.compress(b"", mtime=0)
+# About how many bytes of pages, before compression, go into an archive.
+ARCHIVE_BYTES = 1 << 30
 RANGE_BYTES = 4 << 20
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -41,7 +49,7 @@ def payload_digest(payload: Column) -> Column:
 
 
 def _record(date: str) -> Column:
-    """The record without its end; revisits keep the HTTP head and leave the payload out."""
+    """The record as text; revisits keep the HTTP head and leave the payload out."""
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"), line("Content-Length", F.octet_length("payload").cast("string")), F.lit("\r\n"))
     block = F.when(F.col("refers_to").isNull(), F.concat(http, "payload")).otherwise(http)
@@ -58,9 +66,16 @@ def _record(date: str) -> Column:
         line("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n"),
         block,
+        F.lit(RECORD_END),
     )
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data = [gzip.compress(record.as_py().encode(), 6, mtime=0) for record in batch["record"]]
+        yield batch.set_column(batch.schema.get_field_index("record"), "record", pa.array(data, pa.binary()))
+
+
 def write_archives(pages: DataFrame, folder: str, date: str, revisit_bytes: int = 0) -> DataFrame:
     """Writes one record per page and the index below `folder`, and returns the index as written.
 
@@ -78,17 +93,21 @@ def write_archives(pages: DataFrame, folder: str, date: str, revisit_bytes: int
     total = narrow.agg(F.sum(F.col("bytes") + 600)).first()[0] or 0
     archives = total // ARCHIVE_BYTES + 1
     place = ["archive", "page_id", "digest", "url"]
-    records = (
+    kinds = dict(rows.dtypes) | {"archive": "bigint"}
+    texts = (
         rows.join(firsts, "digest", "left")
         .withColumn("refers_to", F.when(F.col("page_id") > F.col("first"), F.col("first")))
         .withColumn("archive", F.pmod(F.xxhash64("page_id", "url"), F.lit(archives)))
         .select(*place, _record(date).alias("record"))
     )
-    written = records.repartition(archives, "archive").sortWithinPartitions(*place).select("archive", "record")
-    written.write.partitionBy("archive").option("lineSep", RECORD_END).text(folder)
+    layout = ", ".join(f"{name} {kinds[name]}" for name in place)
+    records = stored(texts.mapInArrow(_compressed, f"{layout}, record binary"), "compressed-records")
+    written = records.repartition(archives, "archive").sortWithinPartitions(*place).select("archive", F.col("record").cast("string").alias("record"))
+    separated = {"lineSep": SEPARATOR.decode("latin-1"), "encoding": "ISO-8859-1"}
+    written.write.partitionBy("archive").options(**separated).text(folder)
     length = F.octet_length("record").cast("bigint")
-    end = F.sum(F.col("length") + len(RECORD_END)).over(Window.partitionBy("archive").orderBy(*place[1:]).rowsBetween(Window.unboundedPreceding, 0))
-    index = records.select(*place, length.alias("length")).withColumn("offset", end - F.col("length") - len(RECORD_END))
+    end = F.sum(F.col("length") + len(SEPARATOR)).over(Window.partitionBy("archive").orderBy(*place[1:]).rowsBetween(Window.unboundedPreceding, 0))
+    index = records.select(*place, length.alias("length")).withColumn("offset", end - F.col("length") - len(SEPARATOR))
     index.select("page_id", "url", "digest", "archive", "offset", "length").write.parquet(f"{folder}/{INDEX}")
     return read_index(pages.sparkSession, folder)
 
@@ -103,7 +122,7 @@ def parse_record(record: bytes) -> dict[str, object]:
 
     The digest of a response is computed from its payload and must equal the stored one.
     """
-    head, block = record.split(b"\r\n\r\n", 1)
+    head, block = record.removesuffix(RECORD_END.encode()).split(b"\r\n\r\n", 1)
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, payload = block.split(b"\r\n\r\n", 1)
     page = lambda name: re.fullmatch(r"<urn:page:(.*)>", fields[name])[1] or None if name in fields else None
@@ -122,15 +141,21 @@ def parse_record(record: bytes) -> dict[str, object]:
     }
 
 
+def opened(path: str) -> pa.NativeFile:
+    """The file at a path as Spark names it, whose schemes for S3 and DBFS PyArrow doesn't know."""
+    path = re.sub(r"^dbfs:/+", "/dbfs/", re.sub(r"^s3[an]://", "s3://", path))
+    store, name = fs.FileSystem.from_uri(path)
+    return store.open_input_file(name)
+
+
 def _fetch(columns: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, start, end, records in zip(batch["path"], batch["start"], batch["end"], batch["records"]):
-                store, name = fs.FileSystem.from_uri(path)
-                with store.open_input_file(name) as file:
+                with opened(path) as file:
                     file.seek(start)
                     data = file.read(end - start)
-                found = [parse_record(data[r["offset"] - start : r["offset"] - start + r["length"]]) for r in records]
+                found = [parse_record(gzip.decompress(data[r["offset"] - start : r["offset"] - start + r["length"]])) for r in records]
                 yield pd.DataFrame(found, columns=columns)
 
     return run
