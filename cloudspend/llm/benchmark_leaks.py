@@ -143,5 +143,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that leak no benchmark item, with all their columns."""
-    leaks = stored(find_leaks(documents, benchmark), "leaks").select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
-    return documents.join(leaks, documents["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_version")), "left_anti")
+    leaks = stored(find_leaks(documents, benchmark), "leaks").select(F.col("doc_id").alias("leaking_id"), "version")
+    # The columns stay in a struct until the end, so none can clash with those added here.
+    rows = documents.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("leaking_id")) & (F.col("hash") == F.col("version"))
+    return rows.join(leaks, same, "left_anti").select("document.*")

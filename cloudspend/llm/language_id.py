@@ -92,14 +92,15 @@ def learn_languages(documents: DataFrame) -> dict[str, np.ndarray]:
     taught = documents.filter("lang is not null and text is not null")
     sizes = {row["lang"]: row["count"] for row in taught.groupBy("lang").count().collect()}
     share = reduce(lambda rest, lang: F.when(F.col("lang") == lang, SAMPLE / sizes[lang]).otherwise(rest), sizes, F.lit(1.0))
-    drawn = taught.filter(uniform(F.lit(3), F.col("doc_id")) < share)
+    drawn = taught.filter(uniform(F.lit(3), F.col("text")) < share)
     sample = drawn.select("lang", letters(F.col("text")).alias("letters")).filter("trim(letters) != ''")
     sums: dict[str, np.ndarray] = {}
     for row in sample.mapInPandas(_bundle, "lang string, vector array<double>").toLocalIterator():
         sums[row["lang"]] = sums.get(row["lang"], 0) + np.array(row["vector"])
     unit = {lang: vector / np.linalg.norm(vector) for lang, vector in sorted(sums.items())}
     shared = np.mean(list(unit.values()), axis=0) if len(unit) > 1 else 0
-    return {lang: (vector - shared) / np.linalg.norm(vector - shared) for lang, vector in unit.items()}
+    # Nothing is left of languages that were taught by the same texts; they score alike.
+    return {lang: (vector - shared) / max(np.linalg.norm(vector - shared), 1e-9) for lang, vector in unit.items()}
 
 
 def _classify(languages: dict[str, np.ndarray]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:

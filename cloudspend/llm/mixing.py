@@ -57,10 +57,11 @@ def poisson_thresholds(rates: DataFrame) -> DataFrame:
     )
 
 
-def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 17) -> DataFrame:
-    """The documents repeated by their source's rate, in random order, with `copy` from 1.
+def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 17, copy: str | None = "copy") -> DataFrame:
+    """The documents repeated by their source's rate, in random order.
 
-    Columns of `documents` stay as they are, except that one named `copy` is replaced.
+    Columns of `documents` stay as they are. The copies are numbered from 1 in a column named
+    by `copy`, which replaces one of that name; None adds no column.
     Rows repeated under one doc_id draw the same number of copies. Null texts are
     documents like any other; an empty table gives an empty mixture.
     """
@@ -78,7 +79,5 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 17) -> DataF
         drawn.withColumn("_place", place)
         .repartition("_place")
         .sortWithinPartitions("_place")
-        .select("_doc.*", "_copy")
-        .withColumn("copy", F.col("_copy"))
-        .drop("_copy")
+        .select(*[F.col("_doc").getField(name).alias(name) for name in documents.columns if name != copy], *([F.col("_copy").alias(copy)] if copy else []))
     )

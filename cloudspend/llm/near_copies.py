@@ -244,7 +244,8 @@ def similarity_classes(documents: DataFrame) -> DataFrame:
 
 def one_per_class(documents: DataFrame) -> DataFrame:
     """The documents that stand for their class, each once, with all their columns."""
-    kept = stored(similarity_classes(documents), "similar").filter("kept").select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_version"))
-    kept = documents.withColumn("_hash", F.xxhash64("text")).join(kept.hint("merge"), same, "left_semi")
-    return kept.dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    kept = stored(similarity_classes(documents), "similar").filter("kept").select(F.col("doc_id").alias("kept_id"), "version").distinct()
+    # The columns stay in a struct until the end, so none can clash with those added here.
+    rows = documents.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("version"))
+    return rows.join(kept.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", "hash"]).select("document.*")

@@ -13,11 +13,11 @@ from collections import Counter, defaultdict
 import pytest
 
 import corpus_pipeline
-from cloudspend.llm import benchmark_leaks, jobs, licenses, line_chunks, mixing, near_copies, quality_rules, web_archive
+from cloudspend.llm import benchmark_leaks, jobs, language_id, licenses, line_chunks, mixing, near_copies, quality_rules, web_archive
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # Names that the operators use for columns of their own.
-CLASHES = ", version string, hash string, label string, copy string, chunks string, kept string, band string"
+CLASHES = ", version string, hash string, _copy string, _id string, _hash string, kept string, _version string"
 JOBS = [
     jobs.source_mixture, jobs.leaked_benchmark_items, jobs.near_copy_classes, jobs.token_checksums, jobs.texts_without_shared_passages,
     jobs.quality_verdicts, jobs.quality_rule_verdicts, jobs.license_labels, jobs.archived_pages, jobs.document_languages, corpus_pipeline.run,
@@ -241,3 +241,25 @@ def test_held_out_accuracy(spark, mid_root):
     verdicts = jobs.quality_verdicts(spark, mid_root).select("doc_id", "kept").join(labels, "doc_id")
     rate = lambda condition: verdicts.filter(condition).selectExpr("avg(int(kept))").first()[0]
     assert rate("quality = 1 AND toxic = 0") > 0.95 and rate("quality = 0 OR toxic = 1") < 0.4
+
+
+def test_stages_keep_columns_that_share_names_with_their_own(spark):
+    names = ["copy", "_copy", "_id", "_hash", "_version", "document", "hash", "version", "kept_id", "leaking_id"]
+    rows = [(i, "one two three four five six seven" if i < 2 else f"text {i}", "a", *[f"{name}{i}" for name in names]) for i in range(4)]
+    documents = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    benchmark = spark.createDataFrame([(1, "one two three four five six seven")], "item_id bigint, text string")
+    stages = {
+        (0, 2, 3): near_copies.one_per_class(documents),
+        (2, 3): benchmark_leaks.remove_leaks(documents, benchmark),
+        (0, 1, 2, 3): mixing.mix_sources(documents, spark.createDataFrame([("a", 9.0)], "source string, rate double"), copy=None).distinct(),
+    }
+    for kept, found in stages.items():
+        assert found.columns == documents.columns
+        assert sorted(tuple(row) for row in found.collect()) == [rows[i] for i in kept]
+
+
+def test_languages_taught_by_the_same_texts_have_a_score(spark):
+    rows = [(i, "the same words for both", "ab"[i % 2]) for i in range(8)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = language_id.identify_languages(documents, language_id.learn_languages(documents)).collect()
+    assert {(row["lang_pred"], row["score"]) for row in found} == {("a", 0.5)}
