@@ -34,7 +34,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeats documents so that each source has its target weight, in random order."""
-    return mixing.mix_sources(docs, mixing.source_rates(docs)).select(*docs.columns)
+    return mixing.mix_sources(docs, mixing.source_rates(docs), copy=None)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
