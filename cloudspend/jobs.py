@@ -615,8 +615,9 @@ def stream_ingest_cost_pages(spark: SparkSession, root: str, folder: str | None
     streams.await_all(
         streams.ingest_cost_pages(
             _stream_source(spark, root, "aws_cost_pages"),
-            Landing(spark, root).cost_accounts,
+            lambda: Landing(spark, root).cost_accounts,
             f"{out}/history",
+            f"{out}/state",
             f"{out}/checkpoint",
         )
     )

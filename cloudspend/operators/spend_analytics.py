@@ -340,13 +340,13 @@ def daily_cost_quantiles(staging: DataFrame, accuracy: int = 10000) -> DataFrame
 
 def engagement_map_issues(mapping: DataFrame, staging: DataFrame) -> DataFrame:
     """Map keys with a problem: repeats, conflicts, missing engagements, stray spaces, case variants, unused."""
-    norm = F.lower(F.regexp_replace("account_key", r"^\s+|\s+$", ""))
+    norm = F.lower(F.regexp_replace("account_key", r"(?U)^\s+|\s+$", ""))
     keys = mapping.groupBy("provider", "account_key").agg(
         F.count(F.lit(1)).cast("int").alias("copies"),
         F.count_distinct("engagement").cast("int").alias("engagements"),
         F.max(F.col("engagement").isNull()).alias("null_engagement"),
     )
-    keys = keys.withColumn("untrimmed", F.col("account_key").rlike(r"^\s|\s$")).withColumn("_norm", norm)
+    keys = keys.withColumn("untrimmed", F.col("account_key").rlike(r"(?U)^\s|\s$")).withColumn("_norm", norm)
     variants = (
         keys.groupBy("provider", "_norm").agg(F.count(F.lit(1)).alias("_variants"))
     )

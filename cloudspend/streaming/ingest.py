@@ -4,37 +4,54 @@ Every stream keeps its progress in a checkpoint folder. Row outputs go to file
 sinks, whose commit log makes each micro-batch land exactly once; running totals are
 kept as streaming state and rewritten whole per batch, which is idempotent when a
 batch is replayed after a restart. Results never depend on arrival order or batch
-sizes: each line is parsed on its own, and rules that need a whole file (the Azure
-preamble) are recomputed from all lines seen so far for the months a batch touched.
+sizes: each line is parsed on its own, and what can't be decided yet waits. Every batch
+writes all that waits after it as a snapshot of its own, and the next one starts from there,
+so a batch that is replayed starts from the same rows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cloudspend.functions.csv_lines import is_well_formed, leading_field
+from cloudspend.functions.csv_lines import leading_field
+from cloudspend.functions.records import tag_provenance
 from cloudspend.operators.aws_daily_cost import project_aws_daily_cost
 from cloudspend.operators.aws_line_items import LINKED_LINE_ITEM, project_aws_line_items
 from cloudspend.operators.azure_usage import (
     SOURCE,
+    count_files,
+    first_records_per_file,
     lookup_part_number,
     project_azure_usage,
     skip_leading_records,
+    surviving_records,
 )
 from cloudspend.operators.line_audit import count_lines
-from cloudspend.schemas import AWS_DAILY_COST_COLUMNS, AZURE_USAGE_FIELDS
+from cloudspend.schemas import AWS_DAILY_COST_COLUMNS
 from cloudspend.sources.cost_pages import flatten_cost_groups
 from cloudspend.sources.export_lines import aws_lines, azure_lines, malformed_lines, well_formed_records
 from cloudspend.sources.landed import SCHEMAS
 from cloudspend.sources.price_sheets import part_number_index, price_sheet_entries
 
 
-RECORD_STATE = "line_id bigint, enrollment string, object_key string, line_no int, month_key string, line string, _batch bigint"
+PAGE_STATE = SCHEMAS["aws_cost_pages"]
+# `follows` is true for records that are past their file's first ones.
+RECORD_STATE = "line_id bigint, enrollment string, object_key string, line_no int, month_key string, line string, follows boolean"
+
+
+def _waiting(spark: SparkSession, state: str, batch_id: int, schema: str) -> DataFrame:
+    """What the batch before left waiting."""
+    return spark.read.schema(schema).parquet(f"{state}/batch-{batch_id - 1}") if batch_id else spark.createDataFrame([], schema)
+
+
+def _append_once(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    """Appends a batch's rows in partitions of its own, which a replay of the batch replaces."""
+    writer = rows.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partitions, "_batch").parquet(path)
 
 
 def read_landed_stream(spark: SparkSession, source_dir: str, table: str, glob: str | None = None) -> DataFrame:
@@ -78,18 +95,25 @@ def ingest_aws_bill_lines(
 
 
 def ingest_cost_pages(
-    pages: DataFrame, accounts: DataFrame, history: str, checkpoint: str, available_now: bool = True
+    pages: DataFrame, accounts: Callable[[], DataFrame], history: str, state: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Flattens cost response pages as they land; a page seen before is ignored.
 
-    Page identity (account, period, page number) is kept as streaming state, so a
-    page landing again after a restart is still recognised. The account list is a
-    static table joined to each batch.
+    Page identity (account, period, page number) is kept as streaming state, so a page
+    landing again after a restart is still recognised. `accounts` reads the account list anew
+    for each batch. Pages of accounts that it lacks wait until a later batch finds them there.
     """
+    spark = pages.sparkSession
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        known = accounts().select("account_id", F.col("name").alias("linked_account_name"))
+        open_pages = _waiting(spark, state, batch_id, PAGE_STATE).unionByName(batch)
+        rows = project_aws_daily_cost(flatten_cost_groups(open_pages.join(known, "account_id"))).select(*AWS_DAILY_COST_COLUMNS)
+        _append_once(rows, history, batch_id, "report_date")
+        open_pages.join(known, "account_id", "left_anti").write.mode("overwrite").parquet(f"{state}/batch-{batch_id}")
+
     fresh = pages.dropDuplicates(["account_id", "period_start", "page_no"])
-    named = fresh.join(accounts.select("account_id", F.col("name").alias("linked_account_name")), "account_id")
-    rows = project_aws_daily_cost(flatten_cost_groups(named)).select(*AWS_DAILY_COST_COLUMNS)
-    return _trigger(_file_sink(rows, history, checkpoint, "report_date"), available_now).start()
+    return _trigger(fresh.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process), available_now).start()
 
 
 def _overwrite_whole(path: str):
@@ -141,7 +165,7 @@ def stream_reject_monitor(
 
 def ingest_azure_usage(
     lines: DataFrame,
-    price_sheets: DataFrame | Callable[[], DataFrame],
+    price_sheets: Callable[[], DataFrame],
     history: str,
     state: str,
     rejects: str,
@@ -149,60 +173,36 @@ def ingest_azure_usage(
     available_now: bool = True,
     skip_records: int = 2,
 ) -> StreamingQuery:
-    """Loads Azure usage lines as they land, with each file's preamble rule kept exact.
-
-    Which records are a file's first two depends on lines that may not have arrived
-    yet, so every batch (1) stores its surviving records under its batch id in
-    `state`, (2) sets its malformed lines aside, and (3) rebuilds the history
-    partitions of the months it touched from all stored records of those months.
-    Each step overwrites what a replay of the same batch would write, so restarts
-    neither lose nor double rows. Give `price_sheets` as a function to read the sheets
-    anew for each batch, so that sheets landing while the stream runs are found.
+    """Appends Azure usage rows as their lines land, with each file's preamble rule kept exact.
+
+    A file's first records are not known until all its lines are there, so the lowest
+    numbered ones so far wait; a record above them is never among the first again. Records
+    also wait for their enrollment's price sheet of the month. `price_sheets` reads the
+    sheets anew for each batch, so a batch after a late sheet prices all rows that wait for
+    it. Malformed lines are set aside.
     """
     spark = lines.sparkSession
+    columns = [c.split()[0] for c in RECORD_STATE.split(", ")]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        shaped = batch.filter(F.col("line_no") > 1).select(
-            F.lit("azure").alias("feed"),
-            "line_id",
-            "enrollment",
-            "object_key",
-            "line_no",
-            F.col("usage_month").alias("month_key"),
-            "line",
-        )
-        survivors = shaped.filter(is_well_formed(F.col("line")))
-        survivors = survivors.select(
-            "line_id", "enrollment", "object_key", "line_no", "month_key", "line", F.lit(batch_id).alias("_batch")
-        )
-        survivors.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(
-            state
-        )
-        malformed_lines(shaped).select(
-            "feed", "line_id", "object_key", "line_no", F.col("line").alias("raw_line"), F.lit(batch_id).alias("_batch")
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(rejects)
-        touched = [r[0] for r in batch.select("usage_month").distinct().collect()]
-        if not touched:
-            return
-        stored = spark.read.schema(RECORD_STATE).parquet(state).filter(F.col("month_key").isin(*touched)).dropDuplicates(["line_id"])
-        records = well_formed_records(stored).filter(leading_field(F.col("line"), 0).isNotNull())
-        files = stored.select("object_key").distinct().count()
-        usage = project_azure_usage(skip_leading_records(records, skip_records, files))
-        periods = [dt.datetime.strptime(m, "%m-%Y").strftime("%Y%m") for m in touched]
-        sheets = price_sheets() if callable(price_sheets) else price_sheets
-        index = part_number_index(price_sheet_entries(sheets.filter(F.col("billing_period").isin(*periods))))
-        rows = lookup_part_number(usage, index).select(
-            "line_id",
-            *[name for _, name in AZURE_USAGE_FIELDS],
-            "part_number",
-            F.lit(SOURCE).alias("source"),
-            F.lit(SOURCE).alias("data_source"),
-            F.lit(1).alias("auto_generated"),
-            "report_date",
-        )
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(
-            history
-        )
+        malformed = malformed_lines(azure_lines(batch)).select("feed", "line_id", "object_key", "line_no", F.col("line").alias("raw_line"))
+        _append_once(malformed, rejects, batch_id)
+        landed = surviving_records(batch).withColumn("follows", F.lit(False)).select(*columns)
+        waiting = _waiting(spark, state, batch_id, RECORD_STATE)
+        unplaced = landed.unionByName(waiting.filter("not follows"))
+        first = unplaced.join(first_records_per_file(unplaced, skip_records).select("line_id"), "line_id", "left_semi")
+        placed = skip_leading_records(unplaced, skip_records, count_files(unplaced)).withColumn("follows", F.lit(True))
+        ready = placed.unionByName(waiting.filter("follows"))
+        period = F.concat(F.substring("billing_period", 5, 2), F.lit("-"), F.substring("billing_period", 1, 4))
+        needed = ready.select("enrollment", "month_key").distinct()
+        sheets = price_sheets().withColumn("month_key", period).join(needed, ["enrollment", "month_key"], "left_semi")
+        priced = sheets.select("enrollment", "month_key").distinct()
+        usage = project_azure_usage(well_formed_records(ready.join(priced, ["enrollment", "month_key"], "left_semi")))
+        rows = lookup_part_number(usage, part_number_index(price_sheet_entries(sheets)))
+        tagged = tag_provenance(rows, source=SOURCE, data_source=SOURCE, auto_generated=1)
+        _append_once(tagged.drop("enrollment"), history, batch_id, "report_date")
+        unpriced = ready.join(priced, ["enrollment", "month_key"], "left_anti")
+        first.unionByName(unpriced).select(*columns).write.mode("overwrite").parquet(f"{state}/batch-{batch_id}")
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return _trigger(writer, available_now).start()

@@ -59,15 +59,21 @@ def test_aws_line_item_stream(spark, small_root):
     assert same_rows(rejects, want)
 
 
-def test_azure_usage_stream(spark, small_root):
+def test_azure_usage_stream_with_late_price_sheets(spark, small_root):
     landing = Landing(spark, small_root)
     out = tempfile.mkdtemp(prefix="cloudspend-out-")
+
+    def landed_sheets(source):
+        """Some months' sheets land only with the last lines."""
+        last = os.path.exists(os.path.join(source, f"landed-{PIECES - 1}.parquet"))
+        return landing.azure_price_sheets.filter(F.lit(last) | (F.col("sheet_id") % 3 > 0))
+
     feed_in_pieces(
         spark,
         landing.azure_usage_lines,
         lambda src: ingest.ingest_azure_usage(
             ingest.read_landed_stream(spark, src, "azure_usage_lines", "landed-*.parquet"),
-            landing.azure_price_sheets, f"{out}/history", f"{out}/state", f"{out}/rejects", f"{out}/ck",
+            lambda: landed_sheets(src), f"{out}/history", f"{out}/state", f"{out}/rejects", f"{out}/ck",
         ),
     )
     got = spark.read.schema(AZURE_USAGE_DDL).parquet(f"{out}/history").select(*AZURE_USAGE_COLUMNS)
@@ -80,12 +86,18 @@ def test_cost_page_stream_ignores_pages_landing_again(spark, small_root):
     out = tempfile.mkdtemp(prefix="cloudspend-out-")
     pages = landing.aws_cost_pages
     again = pages.unionByName(pages.limit(5))  # some pages land once more, in a later piece
+
+    def known_accounts(source):
+        """Half of the accounts are listed only when the last pages land."""
+        last = os.path.exists(os.path.join(source, f"landed-{PIECES - 1}.parquet"))
+        return landing.cost_accounts.filter(F.lit(last) | (F.crc32("account_id") % 2 == 0))
+
     feed_in_pieces(
         spark,
         again,
         lambda src: ingest.ingest_cost_pages(
             ingest.read_landed_stream(spark, src, "aws_cost_pages", "landed-*.parquet"),
-            landing.cost_accounts, f"{out}/history", f"{out}/ck",
+            lambda: known_accounts(src), f"{out}/history", f"{out}/state", f"{out}/ck",
         ),
     )
     got = spark.read.schema(AWS_DAILY_COST_DDL).parquet(f"{out}/history").select(*AWS_DAILY_COST_COLUMNS)
