@@ -189,7 +189,32 @@ def test_shared_passages_of_short_lines_go_whole(spark):
     texts |= {10: "\n".join([line(9), *short, line(9)]), 11: "\n".join([line(9), *short, line(9)]), 12: "\n".join(["again and"] * 60)}
     found = line_chunks.remove_repeated_chunks(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"))
     expected = {i: text if i % 2 == 0 or i > 7 else "\n".join(text.split("\n")[:: text.count("\n")]) for i, text in texts.items()}
-    assert {r["doc_id"]: r["text"] for r in found.collect()} == expected | {12: "\n".join(["again and"] * 9)}
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == expected | {12: "again and"}
+
+
+def test_shared_passages_go_wherever_they_stand(spark):
+    rng = random.Random(8)
+    line = lambda low, high: "".join(rng.choices("abcdefgh ", k=rng.randint(low, high)))
+    # Runs of short lines, and long lines with short and blank ones around them.
+    passages = [[line(9, 39) for _ in range(rng.randint(9, 20))] for _ in range(8)]
+    passages += [[*(line(5, 39) for _ in range(rng.randint(0, 3))), line(80, 300), "", line(5, 39)] for _ in range(8)]
+    texts, expected, seen = [], [], set()
+    for i in range(60):
+        lines, kept = [line(15, 120)], []
+        kept += lines
+        for k in rng.sample(range(len(passages)), rng.randint(0, 3)):
+            own = [line(15, 120) for _ in range(rng.randint(1, 4))]
+            lines += [*passages[k], *own]
+            kept += own if k in seen else [*passages[k], *own]
+            seen.add(k)
+        texts.append("\n".join(lines))
+        expected.append("\n".join(kept))
+    # A document without an id that is there twice is one document.
+    rows = [*enumerate(texts), (None, None), (None, "x" * 90), (None, "x" * 90), (100, "x" * 90), (101, ""), (101, "\n\n")]
+    found = line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found if r["doc_id"] is not None and r["doc_id"] < 100} == dict(enumerate(expected))
+    others = Counter(r["text"] for r in found if r["doc_id"] is None or r["doc_id"] >= 100)
+    assert others == {None: 1, "x" * 90: 2, "": 2, "\n\n": 1}
 
 
 def test_changed_names_and_numbers_are_a_leak(spark):
