@@ -2,7 +2,8 @@
 
 A cheap test for words that start with a keyword of the rules decides whether a text is
 looked at further. Its words are then joined by single spaces, so that rules need not care about
-line breaks and punctuation, and each rule whose keyword occurs is matched. Where
+line breaks and punctuation, and each rule whose keyword occurs is matched. Rules know
+licenses by name, by the phrases that refer to a name, and by sentences of their texts. Where
 detections overlap, one that lies inside a detection of higher priority, or inside a
 longer one of equal priority, is dropped: "GNU Lesser General Public License" is not
 also reported as the plain GPL.
@@ -10,7 +11,7 @@ also reported as the plain GPL.
 
 from __future__ import annotations
 
-from itertools import product
+import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,36 +24,125 @@ BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general publi
 
 # label, keyword that must start a word, names of the license as patterns over spaced words.
 LICENSES = [
-    ("apache-2.0", "apache", r"apache(?: software)? licen[cs]e(?: version)? 2(?: 0)?|apache 2(?: 0)?(?: licen[cs]e)?"),
+    ("0bsd", "0bsd", r"0bsd"),
+    ("0bsd", "zero clause", r"zero clause bsd(?: licen[cs]e)?"),
+    ("afl", "academic free", r"academic free licen[cs]e(?: v(?:ersion )?[123](?: [012])?)?"),
+    ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e(?: version 3)?"),
+    ("agpl", "agpl", r"(?:gnu )?agpl ?v?3?(?: 0)?(?: only| or later)?"),
     ("apache-1.1", "apache", r"apache(?: software)? licen[cs]e(?: version)? 1 1|apache 1 1"),
-    ("mit", "mit", r"mit(?: x11)? licen[cs]e|(?<=identifier )mit"),
-    ("bsd-2-clause", "bsd", r"(?:simplified|2 clause|two clause|freebsd) bsd(?: licen[cs]e)?|bsd 2 clause(?: licen[cs]e)?"),
-    ("bsd-3-clause", "bsd", r"(?:new|modified|revised|3 clause|three clause) bsd(?: licen[cs]e)?|bsd 3 clause(?: licen[cs]e)?"),
+    ("apache-2.0", "apache", r"apache(?: software)? licen[cs]e(?: version)? 2(?: 0)?|apache 2(?: 0)?(?: licen[cs]e)?"),
+    ("apsl", "apple public", r"apple public source licen[cs]e(?: [12] [012])?"),
+    ("artistic", "artistic", r"(?:perl )?artistic licen[cs]e(?: [12] 0)?|artistic [12] 0"),
+    ("beerware", "beer", r"beer ?ware licen[cs]e"),
+    ("boost", "boost", r"boost software licen[cs]e(?: version)?(?: 1 0)?"),
+    ("boost", "bsl", r"bsl 1 0"),
     ("bsd", "bsd", r"(?:the )?bsd(?: style)? licen[cs]e"),
-    ("gpl-2.0", "general", r"gnu general public licen[cs]e(?: as published by the free software foundation)?(?: either)? v(?:ersion )?2(?: 0)?"),
-    ("gpl-3.0", "general", r"gnu general public licen[cs]e(?: as published by the free software foundation)?(?: either)? v(?:ersion )?3(?: 0)?"),
+    ("bsd-2-clause", "bsd", r"bsd 2 clause(?: licen[cs]e)?"),
+    ("bsd-2-clause", "freebsd lic", r"freebsd licen[cs]e"),
+    ("bsd-2-clause", "simplified bsd", r"simplified bsd(?: licen[cs]e)?"),
+    ("bsd-2-clause", "bsd", r"(?:2|two) clause bsd(?: licen[cs]e)?"),
+    ("bsd-3-clause", "bsd", r"(?:new|modified|revised|3 clause|three clause) bsd(?: licen[cs]e)?|bsd 3 clause(?: licen[cs]e)?"),
+    ("bsd-4-clause", "bsd", r"(?:original|old|4 clause|four clause) bsd(?: licen[cs]e)?|bsd 4 clause(?: licen[cs]e)?"),
+    ("busl", "business source", r"business source licen[cs]e(?: 1 1)?"),
+    ("busl", "busl", r"busl 1 1"),
+    ("cc-by", "cc by", r"cc by(?: [1-4] [05])?"),
+    ("cc-by", "creative commons", r"creative commons attribution(?: [1-4] [05])?(?: international| unported| generic)?(?: licen[cs]e)?"),
+    ("cc-by-nc", "cc by", r"cc by nc(?: [1-4] [05])?"),
+    ("cc-by-nc", "creative commons", r"creative commons attribution non ?commercial(?: [1-4] [05])?(?: international| unported| generic)?(?: licen[cs]e)?"),
+    ("cc-by-nc-nd", "cc by", r"cc by nc nd(?: [1-4] [05])?"),
+    ("cc-by-nc-nd", "creative commons", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?(?: [1-4] [05])?(?: international| unported| generic)?(?: licen[cs]e)?"),
+    ("cc-by-nc-sa", "cc by", r"cc by nc sa(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", "creative commons", r"creative commons attribution non ?commercial share ?alike(?: [1-4] [05])?(?: international| unported| generic)?(?: licen[cs]e)?"),
+    ("cc-by-nd", "cc by", r"cc by nd(?: [1-4] [05])?"),
+    ("cc-by-nd", "creative commons", r"creative commons attribution no ?deriv(?:ative)?s?(?: works)?(?: [1-4] [05])?(?: international| unported| generic)?(?: licen[cs]e)?"),
+    ("cc-by-sa", "cc by", r"cc by sa(?: [1-4] [05])?"),
+    ("cc-by-sa", "creative commons", r"creative commons attribution share ?alike(?: [1-4] [05])?(?: international| unported| generic)?(?: licen[cs]e)?"),
+    ("cc0", "cc0", r"(?:creative commons )?cc0(?: 1 0)?(?: universal)?"),
+    ("cc0", "creative commons", r"creative commons (?:cc )?(?:zero|public domain dedication)"),
+    ("cddl", "cddl", r"cddl(?: 1 [01])?"),
+    ("cddl", "common development", r"common development and distribution licen[cs]e"),
+    ("cecill", "cecill", r"cecill(?: [bc])?(?: licen[cs]e)?(?: [12] [01])?"),
+    ("cpl", "common public", r"common public licen[cs]e(?: version)?(?: 1 0)?"),
+    ("ecl", "educational community", r"educational community licen[cs]e(?: version)?(?: [12] 0)?"),
+    ("elastic", "elastic lic", r"elastic licen[cs]e(?: 2 0)?"),
+    ("epl", "eclipse public", r"eclipse public licen[cs]e(?: version)?(?: v)?(?: [12] 0)?"),
+    ("epl", "epl", r"epl [12] 0"),
+    ("eupl", "european union", r"european union public licen[cs]e(?: version)?(?: 1 [012])?"),
+    ("eupl", "eupl", r"eupl(?: v?1 [012])?"),
+    ("gfdl", "gfdl", r"(?:gnu )?gfdl(?: 1 [123])?"),
+    ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[cs]e(?: version)?(?: 1 [123])?"),
+    ("gpl", "general public", r"(?:gnu )?general public licen[cs]e"),
+    ("gpl-2.0", "general public", r"gnu general public licen[cs]e(?: as published by the free software foundation)?(?: either)? v(?:ersion )?2(?: 0)?"),
     ("gpl-2.0", "gpl", r"(?:gnu )?gpl ?v?(?:ersion )?2(?: 0)?(?: only| or later)?"),
+    ("gpl-3.0", "general public", r"gnu general public licen[cs]e(?: as published by the free software foundation)?(?: either)? v(?:ersion )?3(?: 0)?"),
     ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?v?(?:ersion )?3(?: 0)?(?: only| or later)?"),
-    ("gpl", "general", r"(?:gnu )?general public licen[cs]e"),
-    ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[cs]e(?: version [23](?: [01])?)?"),
-    ("lgpl", "library", r"gnu library general public licen[cs]e(?: version 2)?"),
+    ("hpnd", "historical permission", r"historical permission notice and disclaimer"),
+    ("isc", "isc", r"(?:the )?isc licen[cs]e|(?<=identifier )isc"),
+    ("lgpl", "lesser general", r"(?:gnu )?lesser general public licen[cs]e(?: version [23](?: [01])?)?"),
     ("lgpl", "lgpl", r"(?:gnu )?lgpl ?v?[23]?(?: [01])?(?: only| or later)?"),
-    ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e(?: version 3)?"),
-    ("agpl", "agpl", r"(?:gnu )?agpl ?v?3?(?: 0)?(?: only| or later)?"),
-    ("mpl", "mozilla", r"mozilla public licen[cs]e(?: version)?(?: [12] [01])?"),
-    ("epl", "eclipse", r"eclipse public licen[cs]e(?: version)?(?: [12] 0)?"),
-    ("cddl", "cddl", r"cddl(?: 1 [01])?|common development and distribution licen[cs]e"),
-    ("isc", "isc", r"(?:the )?isc licen[cs]e"),
-    ("zlib", "zlib", r"(?:the )?zlib(?: libpng)? licen[cs]e"),
+    ("lgpl", "library general", r"gnu library general public licen[cs]e(?: version 2)?"),
+    ("libpng", "libpng", r"libpng licen[cs]e(?: version 2)?"),
+    ("lppl", "latex project", r"latex project public licen[cs]e(?: version)?(?: 1 [0-3])?"),
+    ("mit", "mit lic", r"mit licen[cs]e"),
+    ("mit", "mit x11", r"mit x11(?: licen[cs]e)?"),
+    ("mit", "expat lic", r"expat licen[cs]e"),
+    ("mit", "identifier", r"(?<=identifier )mit|(?<=identifier [a-z0-9 ]{1,80} (?:or|and) )mit"),
+    ("mit-0", "mit no attribution", r"mit no attribution(?: licen[cs]e)?"),
+    ("mpl", "mozilla public", r"mozilla public licen[cs]e(?: version)?(?: v)?(?: [12] [01])?"),
+    ("mpl", "mpl", r"mpl [12] [01]"),
+    ("ms-pl", "microsoft public", r"microsoft public licen[cs]e"),
+    ("ms-pl", "ms pl", r"ms pl"),
+    ("ms-rl", "microsoft reciprocal", r"microsoft reciprocal licen[cs]e"),
+    ("ms-rl", "ms rl", r"ms rl"),
+    ("ncsa", "ncsa", r"(?:university of illinois )?ncsa open source licen[cs]e"),
+    ("odbl", "odbl", r"odbl(?: 1 0)?"),
+    ("odbl", "open database", r"open database licen[cs]e(?: odbl)?(?: 1 0)?"),
+    ("odc-by", "open data commons", r"open data commons attribution licen[cs]e(?: 1 0)?"),
+    ("ofl", "ofl", r"ofl 1 [01]"),
+    ("ofl", "open font", r"(?:sil )?open font licen[cs]e(?: version)?(?: 1 [01])?"),
+    ("openrail", "openrail", r"(?:bigscience |creativeml )?openrail(?: m)?(?: licen[cs]e)?"),
+    ("openssl", "openssl lic", r"openssl licen[cs]e"),
+    ("osl", "open software", r"open software licen[cs]e(?: v(?:ersion )?[123](?: [01])?)?"),
+    ("php", "php lic", r"php licen[cs]e(?: version)?(?: 3 0[01]?)?"),
+    ("postgresql", "postgresql lic", r"postgresql licen[cs]e"),
+    ("psf", "psf lic", r"psf licen[cs]e"),
+    ("psf", "python software", r"python software foundation licen[cs]e(?: version)?(?: 2)?"),
+    ("qpl", "q public", r"q public licen[cs]e(?: version)?(?: 1 0)?"),
+    ("ruby", "ruby lic", r"ruby licen[cs]e"),
+    ("sspl", "server side", r"server side public licen[cs]e(?: version)?(?: 1)?"),
+    ("unicode", "unicode lic", r"unicode licen[cs]e(?: v3| agreement)?"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
-    ("cc0", "cc0", r"(?:creative commons )?cc0(?: 1 0)?(?: universal)?"),
-    ("cc-by", "attribution", r"creative commons attribution(?: [234] [05])?(?: international| unported)?(?: licen[cs]e)?"),
-    ("cc-by-sa", "sharealike", r"creative commons attribution sharealike(?: [234] [05])?(?: international| unported)?(?: licen[cs]e)?"),
-    ("cc-by-nc", "noncommercial", r"creative commons attribution noncommercial(?: [234] [05])?(?: international| unported)?(?: licen[cs]e)?"),
-    ("artistic", "artistic", r"(?:perl )?artistic licen[cs]e(?: [12] 0)?"),
-    ("boost", "boost", r"boost software licen[cs]e(?: version)?(?: 1 0)?"),
-    ("psf", "python", r"python software foundation licen[cs]e(?: version)?(?: 2)?"),
+    ("upl", "universal permissive", r"universal permissive licen[cs]e(?: version)?(?: v?1 0)?"),
+    ("vim", "vim lic", r"vim licen[cs]e"),
+    ("w3c", "w3c software", r"w3c software(?: notice and)?(?: and document)? licen[cs]e"),
     ("wtfpl", "wtfpl", r"(?:the )?wtfpl(?: version 2)?"),
+    ("zlib", "zlib", r"(?:the )?zlib(?: libpng)? licen[cs]e"),
+    ("zpl", "zope public", r"zope public licen[cs]e(?: version)?(?: 2 [01])?"),
+]
+
+# label, keyword, sentence that stands in the license's own text or in the notice it asks for.
+SENTENCES = [
+    ("0bsd", "permission to use", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted(?! provided)"),
+    ("agpl", "interacting with it", r"interacting with it remotely through a computer network"),
+    ("apache-2.0", "you may not use this file", r"you may not use this file except in compliance with the licen[cs]e"),
+    ("artistic", "the copyright holder maintains", r"the copyright holder maintains some semblance of artistic control"),
+    ("beerware", "you can buy me a beer", r"you can buy me a beer in return"),
+    ("boost", "permission is hereby", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("bsd", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted(?: provided that the following conditions are met)?"),
+    ("bsd-3-clause", "neither the name", r"neither the names? of (?:[^ ]+ ){1,15}(?:nor the names of (?:its|other|the) contributors )?may be used to endorse or promote products"),
+    ("bsd-4-clause", "all advertising materials", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("cc0", "waives all", r"waives all copyright and related or neighboring rights"),
+    ("gfdl", "permission is granted to copy", r"permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation licen[cs]e"),
+    ("gpl", "everyone is permitted", r"everyone is permitted to copy and distribute verbatim copies of this licen[cs]e document but changing it is not allowed"),
+    ("isc", "permission to use", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that"),
+    ("mit", "permission is hereby", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mpl", "this source code form", r"this source code form is subject to the terms of the mozilla public licen[cs]e(?: v(?:ersion)? 2 0)?"),
+    ("ncsa", "permission is hereby", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software without restriction"),
+    ("ofl", "permission is hereby", r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("ofl", "this font software", r"this font software is licen[cs]ed under"),
+    ("unlicense", "this is free and unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "you just do what", r"you just do what the fuck you want to"),
+    ("zlib", "the origin of this software", r"the origin of this software must not be misrepresented"),
 ]
 
 # How a text refers to a license: pattern around its name, priority, confidence.
@@ -69,21 +159,33 @@ REFERENCES = [
 # The name on its own.
 NAMED = ("{}", 1, 0.6)
 
-# Base phrases have words that are keywords too.
-VOCABULARY = rf"(?i)(?<!{WORD})(?:{'|'.join(sorted({keyword for _, keyword, _ in LICENSES}))})"
+# Runs of characters that are in no word may stand between the words of a keyword.
+# Every base phrase holds a keyword too.
+KEYWORDS = sorted({keyword for _, keyword, _ in [*LICENSES, *SENTENCES]})
+VOCABULARY = rf"(?i)(?<!{WORD})(?:{'|'.join(KEYWORDS)})".replace(" ", WORD.replace("[", "[^") + "++")
 
 
-def signature_rules() -> list[tuple[str, str, str, int, float]]:
-    """(label, keyword, pattern, priority, confidence) of each way to refer to each license."""
-    return [
-        (label, keyword, rf"(?<= ){form.format(f'(?:{names})')}(?= )", priority, confidence)
-        for (label, keyword, names), (form, priority, confidence) in product(LICENSES, [*REFERENCES, NAMED])
-    ]
+def signature_rules() -> dict[tuple[str, str], list[tuple[str, str, int, float]]]:
+    """(keyword, pattern) -> (label, pattern, priority, confidence) of each rule that both must let through."""
+    whole = lambda pattern: rf"(?<= )(?:{pattern})(?= )"
+    named = {
+        (keyword, whole(names)): [(label, whole(form.format(f"(?:{names})")), priority, confidence) for form, priority, confidence in [*REFERENCES, NAMED]]
+        for label, keyword, names in LICENSES
+    }
+    return named | {(keyword, whole(sentence)): [(label, whole(sentence), 4, 1.0)] for label, keyword, sentence in SENTENCES}
 
 
-def _rule_table() -> Column:
-    fields = ("label", "keyword", "pattern", "priority", "confidence")
-    return F.array(*(F.struct(*map(lambda name, value: F.lit(value).alias(name), fields, rule)) for rule in signature_rules()))
+def _rules_for(text: Column) -> Column:
+    """The rules whose keyword and name occur in the text."""
+    fields = ("label", "pattern", "priority", "confidence")
+    groups = [
+        {"keyword": f" {keyword}", "name": name, "rules": [dict(zip(fields, rule)) for rule in rules]}
+        for (keyword, name), rules in signature_rules().items()
+    ]
+    # One constant; hundreds of expressions would take the planner minutes.
+    groups = F.from_json(F.lit(json.dumps(groups)), "array<struct<keyword:string,name:string,rules:array<struct<label:string,pattern:string,priority:int,confidence:double>>>>")
+    present = F.filter(F.filter(groups, lambda group: F.contains(text, group["keyword"])), lambda group: F.rlike(text, group["name"]))
+    return F.flatten(F.transform(present, lambda group: group["rules"]))
 
 
 def _detections(text: Column, rules: Column) -> Column:
@@ -184,7 +286,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     starts = {phrase: _phrase_starts(words, phrase) for phrase in BASE_PHRASES}
     placed = (
         counted.withColumn("_spaced", F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" ")))
-        .withColumn("_rules", F.when(spaced.isNotNull(), F.filter(_rule_table(), lambda rule: F.contains(spaced, F.concat(F.lit(" "), rule["keyword"])))))
+        .withColumn("_rules", F.when(spaced.isNotNull(), _rules_for(spaced)))
         .withColumn("_starts", F.struct(*(at.alias(BASE_PHRASES[phrase]) for phrase, at in starts.items())))
         .withColumn("_found", F.when(F.size("_rules") > 0, _unsuppressed(_detections(spaced, F.col("_rules")))))
     )

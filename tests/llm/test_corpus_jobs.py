@@ -152,6 +152,20 @@ def test_licenses_named_without_the_word_license(spark):
     assert all(bool(r["labels"]) == (r["score"] > 0) for r in found)
 
 
+def test_licenses_known_by_their_texts_and_short_names(spark):
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal": "mit",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:": "bsd",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products": "bsd-3-clause",
+        "SIL Open Font License 1.1": "ofl", "CC BY-SA 4.0": "cc-by-sa", "CC-BY-4.0": "cc-by", "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "SPDX-License-Identifier: (Apache-2.0 OR MIT)": "apache-2.0,mit", "under the EUPL-1.2 and the\nMozilla\tPublic License, v. 2.0": "eupl,mpl",
+        "This program is free software; redistribute it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3": "gpl,gpl-3.0",
+        "Er kommt mit dem Bus. He was given permission to use the library in general.": "", "": "",
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {list(texts)[r["doc_id"]]: r["labels"] for r in found} == texts
+
+
 def test_archives_hold_every_page(spark, root):
     pages = {r["page_id"]: (r["html"] or "").encode() for r in spark.read.parquet(os.path.join(root, "pages.parquet")).collect()}
     first = {}
