@@ -12,6 +12,7 @@ also reported as the plain GPL.
 from __future__ import annotations
 
 import json
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ LICENSES = [
     ("apache-2.0", "apache", r"apache(?: software)? licen[cs]e(?: version)? 2(?: 0)?|apache 2(?: 0)?(?: licen[cs]e)?"),
     ("apsl", "apple public", r"apple public source licen[cs]e(?: [12] [012])?"),
     ("artistic", "artistic", r"(?:perl )?artistic licen[cs]e(?: [12] 0)?|artistic [12] 0"),
-    ("beerware", "beer", r"beer ?ware licen[cs]e"),
+    ("beerware", "beerware", r"beerware licen[cs]e"),
     ("boost", "boost", r"boost software licen[cs]e(?: version)?(?: 1 0)?"),
     ("boost", "bsl", r"bsl 1 0"),
     ("bsd", "bsd", r"(?:the )?bsd(?: style)? licen[cs]e"),
@@ -98,7 +99,7 @@ LICENSES = [
     ("odbl", "odbl", r"odbl(?: 1 0)?"),
     ("odbl", "open database", r"open database licen[cs]e(?: odbl)?(?: 1 0)?"),
     ("odc-by", "open data commons", r"open data commons attribution licen[cs]e(?: 1 0)?"),
-    ("ofl", "ofl", r"ofl 1 [01]"),
+    ("ofl", "ofl 1", r"ofl 1 [01]"),
     ("ofl", "open font", r"(?:sil )?open font licen[cs]e(?: version)?(?: 1 [01])?"),
     ("openrail", "openrail", r"(?:bigscience |creativeml )?openrail(?: m)?(?: licen[cs]e)?"),
     ("openssl", "openssl lic", r"openssl licen[cs]e"),
@@ -162,7 +163,9 @@ NAMED = ("{}", 1, 0.6)
 # Runs of characters that are in no word may stand between the words of a keyword.
 # Every base phrase holds a keyword too.
 KEYWORDS = sorted({keyword for _, keyword, _ in [*LICENSES, *SENTENCES]})
-VOCABULARY = rf"(?i)(?<!{WORD})(?:{'|'.join(KEYWORDS)})".replace(" ", WORD.replace("[", "[^") + "++")
+# Keywords are grouped by first letter, so that most words are ruled out by one comparison each.
+_TAILS = {first: "|".join(keyword[1:] for keyword in group) for first, group in groupby(KEYWORDS, key=lambda keyword: keyword[0])}
+VOCABULARY = rf"(?i)(?<!{WORD})(?:{'|'.join(f'{first}(?:{tails})' for first, tails in _TAILS.items())})".replace(" ", WORD.replace("[", "[^") + "++")
 
 
 def signature_rules() -> dict[tuple[str, str], list[tuple[str, str, int, float]]]:
