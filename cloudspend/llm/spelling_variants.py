@@ -51,11 +51,14 @@ def _count(typo_every: int, min_letters: int) -> Callable[[Iterator[pd.DataFrame
                 words = Counter(text.encode("latin-1", "replace").translate(LOWERED).split())
                 if typo_every:
                     start = zlib.crc32(f"{doc_id}:".encode())
-                    for word in list(words):
+                    drawn = []
+                    for word in words:
                         hashed = zlib.crc32(word if word.isascii() else word.decode("latin-1").encode(), start)
                         if hashed % typo_every == 0:
-                            at = hashed % len(word)
-                            words[word[:at] + word[at + 1 :]] += words.pop(word)
+                            drawn.append((word, hashed % len(word)))
+                    # All drawn words are taken out first, as one may be another's misspelling.
+                    for word, at, n in [(word, at, words.pop(word)) for word, at in drawn]:
+                        words[word[:at] + word[at + 1 :]] += n
                 counts.update(words)
                 if len(counts) > COUNTED_WORDS:
                     yield from table()

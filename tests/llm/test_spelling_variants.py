@@ -69,6 +69,15 @@ def test_all_variants_are_found(spark, tmp_path, monkeypatch, half_words, block_
     assert any(row["root"] not in (row["word"], row["form"]) for row in rows)
 
 
+def test_a_misspelling_is_not_misspelled_again(spark, tmp_path):
+    # In this made-up document both words lose a letter, and "letterrs" becomes "letters".
+    texts = {11393: "letterrs letters " * 3}
+    spark.createDataFrame([(i, text, "a", "b") for i, text in texts.items()], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.word_variants(spark, str(tmp_path)).collect()
+    assert {row["word"]: (row["form"], row["root"], row["n"], row["n_near"], row["form_n"]) for row in rows} == expected(texts)
+    assert {row["word"]: row["n"] for row in rows}["letters"] == 3
+
+
 def test_repeated_rows_and_missing_ids(spark):
     rows = [(None, "Hello hello"), (None, "Hello hello"), (3, None)]
     words = spelling_variants.count_words(spark.createDataFrame(rows, "doc_id bigint, text string"))
