@@ -9,11 +9,9 @@ counts of all documents without any ids.
 from __future__ import annotations
 
 import os
-import re
 import sys
 import types
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +27,7 @@ END_ID = 0
 # Words whose ids a Python worker remembers, beside as many that it may soon forget.
 CACHED_WORDS = 400_000
 # Characters whose words are looked up together.
-PART_LETTERS = 1_000_000
+PART_LETTERS = 4_000_000
 
 WRITE_OPTIONS = {
     "parquet.writer.version": "PARQUET_2_0",
@@ -42,7 +40,29 @@ WRITE_OPTIONS = {
 }
 
 
-WORD = re.compile(r"\s*[^\W_]++(?=[^\w\s])|\s*\S+|\s+")
+SPACE, LETTER, SIGN, NO_LETTER = 1, 2, 4, 8
+# What a byte of UTF-8 says of the character that ends with it, one byte later or two bytes later.
+# Characters that begin with C2 or E1 to E3 may be white space. Those that begin with C3 to C9, D0
+# or D1 are letters but for two signs, which end with 97 and B7.
+ENDS, ENDS_NEXT, ENDS_SECOND = np.zeros((3, 256), np.uint8)
+ENDS[:128] = [SPACE if c in b" \t\n\v\f\r" else LETTER if chr(c).isalnum() else SIGN for c in range(128)]
+ENDS[[0x97, 0xB7]] = NO_LETTER
+ENDS_NEXT[0xC2], ENDS_NEXT[[*range(0xC3, 0xCA), 0xD0, 0xD1]] = SPACE, LETTER
+ENDS_SECOND[0xE1:0xE4] = SPACE
+SPACES = tuple(chr(c).encode() for c in range(0x3001) if chr(c).isspace())
+# Words that are encoded as one text.
+JOINED_WORDS = 100
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Whether a word starts at each byte of UTF-8 text."""
+    kind = ENDS[data]
+    kind[1:] |= ENDS_NEXT[data[:-1]]
+    kind[2:] |= ENDS_SECOND[data[:-2]]
+    before, here = kind[:-1], np.where(data[1:] < 128, kind[1:], 0)
+    starts = np.ones(len(data), bool)
+    starts[1:] = (here == SPACE) & (before & SPACE == 0) | (here == SIGN) & (before == LETTER)
+    return starts
 
 
 class WordEncoder:
@@ -51,8 +71,8 @@ class WordEncoder:
     The tokenizer never merges across the start of white space that follows another
     character, nor across the end of a run of letters and digits before another sign. So a
     text's ids are those of its words, each with the white space before it and without the
-    signs after it. Texts with the separators U+001C to U+001F, which Python alone counts as white
-    space, are encoded whole.
+    signs after it. New words are joined to longer texts for the tokenizer, and the ids are
+    dealt back to the words by the number of bytes that each id stands for.
     """
 
     def __init__(self, path: str):
@@ -61,25 +81,55 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.id_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         if len(self.known) > CACHED_WORDS:
             # Words that aren't used again until the cache is full once more are forgotten.
             self.known, self.older = {}, self.known
-        self.known |= {word: self.older[word] for word in words & self.older.keys()}
-        new = list(words - self.known.keys())
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = array("I", encoded.ids).tobytes()
+        joined, alone = [], []
+        for word in words:
+            if word in self.older:
+                self.known[word] = self.older[word]
+            elif word not in self.known:
+                (joined if ENDS[word[0]] == SPACE and not word.endswith(SPACES) else alone).append(word)
+        groups = [joined[k : k + JOINED_WORDS] for k in range(0, len(joined), JOINED_WORDS)] + [[word] for word in alone]
+        texts = [b"".join(group).decode() for group in groups]
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(encoded.ids, "<u4")
+            ends = np.searchsorted(np.cumsum(self.id_bytes[ids]), np.cumsum([len(word) for word in group])) + 1
+            found, start = ids.tobytes(), 0
+            for word, end in zip(group, (4 * ends).tolist()):
+                self.known[word] = found[start:end]
+                start = end
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = [[text] if re.search("[\x1c-\x1f]", text) else WORD.findall(text) for text in texts]
-        words = set().union(*split)
-        if not words <= self.known.keys():
-            self._learn(words)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        encoded = [text.encode() for text in texts]
+        data = b"".join(encoded)
+        if not data:
+            return encoded
+        text_ends = np.cumsum([len(text) for text in encoded])
+        starts = _word_starts(np.frombuffer(data, np.uint8))
+        starts[text_ends[text_ends < len(data)]] = True
+        bounds = np.append(np.flatnonzero(starts), len(data))
+        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
+        different, place = words.dictionary.to_pylist(), words.indices.to_numpy()
+        if not self.known.keys() >= set(different):
+            self._learn(different)
+        found = [self.known[word] for word in different]
+        sizes = np.array([len(ids) // 4 for ids in found])
+        counts = sizes[place]
+        ends = np.cumsum(counts)
+        # Each word's ids are copied from where they stand among those of the different words.
+        shift = (np.cumsum(sizes) - sizes)[place] - (ends - counts)
+        ids = np.frombuffer(b"".join(found), "<u4")[np.arange(ends[-1]) + np.repeat(shift, counts)].tobytes()
+        cuts = 4 * np.append(0, ends)[np.searchsorted(bounds, [0, *text_ends])]
+        return [ids[start:end] for start, end in zip(cuts[:-1], cuts[1:])]
 
 
 def worker_encoder(path: str) -> WordEncoder:

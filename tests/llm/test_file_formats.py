@@ -70,3 +70,28 @@ def test_storage_schemes(monkeypatch, path, uri):
 
     monkeypatch.setattr(web_archive.fs, "FileSystem", Store)
     assert web_archive.opened(path) == uri
+
+
+def test_new_words_are_encoded_together_and_known_ones_not_again():
+    from tokenizers import Tokenizer
+
+    class Counting:
+        """The tokenizer, counting the texts that it is given."""
+
+        def __init__(self, tokenizer):
+            self.tokenizer, self.texts = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER), random.Random(2)
+    encoder, tokenizer = token_files.WordEncoder(path), Tokenizer.from_file(path)
+    encoder.tokenizer = Counting(encoder.tokenizer)
+    words = ["".join(rng.choices("abcdeéßз×\u3000", k=12)) for _ in range(5000)]
+    text = " ".join(words)
+    expected = b"".join(i.to_bytes(4, "little") for i in tokenizer.encode(text, add_special_tokens=False).ids)
+    assert encoder([text, "", text]) == [expected, b"", expected]
+    assert encoder.tokenizer.texts < len(words) / 2
+    given = encoder.tokenizer.texts
+    assert encoder([text]) == [expected] and encoder.tokenizer.texts == given
