@@ -36,16 +36,20 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
         ),
         "export-lines", ("feed", "month"),
     )
-    splits = stored(placed.groupBy(*SPLIT).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")), "export-splits")
+    splits = placed.groupBy(*SPLIT).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
     earlier = lambda window: F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
-    # The window over all splits sorts one short row per split.
-    starts = splits.select(
-        *SPLIT, "first",
-        earlier(Window.partitionBy(*SPLIT[:3]).orderBy("file", "split_start")).alias("lines_before"),
-        earlier(Window.orderBy(*SPLIT)).alias("ids_before"),
+    # The window over all splits sorts one short row per split. Every reader of the lines joins
+    # the starts, so they are stored and not summed up again for each.
+    starts = stored(
+        splits.select(
+            *SPLIT, "first",
+            earlier(Window.partitionBy(*SPLIT[:3]).orderBy("file", "split_start")).alias("lines_before"),
+            earlier(Window.orderBy(*SPLIT)).alias("ids_before"),
+        ),
+        "export-splits",
     )
     position = F.col("place") - F.col("first") + 1
-    return placed.join(bounded_broadcast(starts, splits.count()), SPLIT).select(
+    return placed.join(bounded_broadcast(starts, starts.count()), SPLIT).select(
         "feed", "month", "object_key", (F.col("lines_before") + position).cast("int").alias("line_no"),
         (F.col("ids_before") + position).alias("line_id"), "line",
     )

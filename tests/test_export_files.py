@@ -32,6 +32,13 @@ def test_lines_are_numbered_within_their_object(spark, tmp_path, split_bytes):
     assert [r["line_id"] for r in sorted(rows)] == list(range(1, len(rows) + 1))
 
 
+def test_readers_of_the_lines_share_the_splits_line_counts(spark, tmp_path):
+    (folder := tmp_path / "feed=aws" / "month=2024-01" / "object_key=a.csv").mkdir(parents=True)
+    (folder / "part-0.csv").write_text("x\ny\n")
+    plan = export_files.read_export_files(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "Window" not in plan and "Aggregate" not in plan
+
+
 def test_accounts_come_from_object_keys(spark):
     rows = [("aws", "2024-01", "dbr/000000000012/x.csv", 1, 5, "l"), ("azure", "01-2024", "ea/00000034/x.csv", 1, 6, "m")]
     lines = spark.createDataFrame(rows, "feed string, month string, object_key string, line_no int, line_id bigint, line string")
