@@ -12,7 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cloudspend import jobs
+from cloudspend.operators import aws_analytics
 from cloudspend.operators import spend_analytics as spend
+from cloudspend.schemas import AWS_LINE_ITEMS_DDL
 
 
 @pytest.fixture(scope="module")
@@ -216,6 +218,29 @@ def test_repeated_record_ids(spark, mid_root, items):
     assert got == want
 
 
+def test_repeated_record_ids_differ_in_any_column(spark):
+    # Made-up rows: each record id comes twice, and the second row differs as named.
+    base = {"report_date": dt.date(2024, 1, 1), "usage_start_date": dt.datetime(2024, 1, 2), "operation": "a", "total_cost": Decimal("1.5")}
+    changes = {
+        "same": {}, "text": {"operation": "A"}, "null": {"operation": None}, "empty": {"operation": ""}, "moved": {"operation": None, "rate_id": "a"},
+        "instant": {"usage_start_date": dt.datetime(2024, 1, 2, 0, 0, 0, 1)}, "cost": {"total_cost": None}, "month": {"report_date": None}, None: {},
+    }
+    rows = [{**base, "record_id": key, "line_id": n, **change} for key, changed in changes.items() for n, change in enumerate(({}, changed))]
+    rows += [{"record_id": "free", "line_id": n} for n in range(3)]
+    schema = spark.createDataFrame([], AWS_LINE_ITEMS_DDL).schema
+    items = spark.createDataFrame([tuple(row.get(name) for name in schema.names) for row in rows], schema)
+    got = {(r["record_id"], r["report_date"]): (r["rows"], r["identical"], r["extra_cost"]) for r in aws_analytics.repeated_record_ids(items).collect()}
+    month = base["report_date"]
+    want = {(key, month): (2, False, None) for key in ("text", "null", "empty", "moved", "instant", "cost")}
+    assert got == want | {("same", month): (2, True, Decimal("1.5")), ("free", None): (3, True, None)}
+
+
+def test_repeated_record_ids_split_lines_once_and_group_few_columns(spark, mid_root):
+    plan = jobs.repeated_record_ids(spark, mid_root)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+    assert not any("taxation_address" in line for line in plan.splitlines() if "Aggregate" in line)
+
+
 _FIELD = r'(?:"[^"]*(?:""[^"]*)*"|[^",]*)'
 _LINE = re.compile(r"\A" + _FIELD + r"(?:," + _FIELD + r")*\Z")
 
